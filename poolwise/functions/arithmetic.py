@@ -92,3 +92,9 @@ def week_start(date_col: Column | str) -> Column:
     """The Monday on or before the date."""
     d = _col(date_col)
     return F.date_sub(d, F.weekday(d))
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal, built from its text so that
+    neither the Python nor the session time zone can shift it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -135,9 +135,11 @@ def exact_remainder_split(shifts: DataFrame, takings: DataFrame, settings: PoolS
 ROLE_WEIGHTS = {
     "bartender": Decimal("1.25"),
     "server": Decimal("1.00"),
+    "barback": Decimal("0.75"),
     "runner": Decimal("0.75"),
     "busser": Decimal("0.75"),
     "host": Decimal("0.50"),
+    "cook": Decimal("0.50"),
 }
 DEFAULT_ROLE_WEIGHT = Decimal("1.00")
 
