@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 WIDE = "decimal(38,0)"
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
-CENT = F.lit(Decimal("0.01"))
+CENT_TEXT = Decimal("0.01")
 
 
 def _col(c: Column | str) -> Column:
@@ -54,7 +54,7 @@ def prorate(amount: Column | str, weight: Column | str, total: Column | str) ->
 
 def cents_to_money(cents: Column) -> Column:
     """Whole cents (long) to DECIMAL(14,2)."""
-    return (cents.cast("decimal(20,0)") * CENT).cast("decimal(14,2)")
+    return (cents.cast("decimal(20,0)") * F.lit(CENT_TEXT)).cast("decimal(14,2)")
 
 
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
@@ -74,13 +74,13 @@ def whole_minutes(start: Column | str, end: Column | str) -> Column:
 def pay_hours(start: Column | str, end: Column | str) -> Column:
     """Whole minutes elapsed / 60, rounded half away from zero to 2 places, DECIMAL(10,2)."""
     hundredths = round_ratio(whole_minutes(start, end) * 100, F.lit(60))
-    return (hundredths.cast("decimal(20,0)") * CENT).cast("decimal(10,2)")
+    return (hundredths.cast("decimal(20,0)") * F.lit(CENT_TEXT)).cast("decimal(10,2)")
 
 
 def audit_hours(start: Column | str, end: Column | str) -> Column:
     """Elapsed time in hours from exact microseconds, rounded half away from zero to 2 places."""
     hundredths = round_ratio(elapsed_micros(start, end) * 100, F.lit(MICROS_PER_HOUR))
-    return (hundredths.cast("decimal(20,0)") * CENT).cast("decimal(10,2)")
+    return (hundredths.cast("decimal(20,0)") * F.lit(CENT_TEXT)).cast("decimal(10,2)")
 
 
 def month_start(date_col: Column | str) -> Column:

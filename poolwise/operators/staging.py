@@ -14,7 +14,10 @@ from poolwise.functions.arithmetic import pay_hours
 from poolwise.functions.text import strip_unicode
 from poolwise.settings import DEFAULT_SETTINGS, PoolSettings
 
-ZERO_MONEY = F.lit(0).cast("decimal(14,2)")
+
+
+def zero_money() -> F.Column:
+    return F.lit(0).cast("decimal(14,2)")
 
 
 def payable_hours() -> F.Column:
@@ -45,8 +48,8 @@ def stage_shifts(shifts: DataFrame) -> DataFrame:
 
 def _pool_columns(settings: PoolSettings) -> list[F.Column]:
     rate = F.lit(settings.auto_gratuity_rate)
-    cash = F.coalesce(F.col("cash_tips"), ZERO_MONEY)
-    credit = F.coalesce(F.col("credit_tips"), ZERO_MONEY)
+    cash = F.coalesce(F.col("cash_tips"), zero_money())
+    credit = F.coalesce(F.col("credit_tips"), zero_money())
     exact_gratuity = F.col("gross_sales") * rate
     return [
         cash.alias("cash_tips"),
