@@ -50,8 +50,9 @@ def parse_clock(col: Column | str) -> Column:
     month = F.when(ymd_hms | ymd_hm, part(1)).when(mdy_hm, part(0))
     day = F.when(ymd_hms | ymd_hm, part(2)).when(mdy_hm, part(1))
     second = F.when(ymd_hms, part(5)).otherwise(F.lit(0))
+    in_range = (part(3) <= 23) & (part(4) <= 59) & (second <= 59)
     return F.when(
-        ymd_hms | ymd_hm | mdy_hm,
+        (ymd_hms | ymd_hm | mdy_hm) & in_range,
         F.try_make_timestamp_ntz(year, month, day, part(3), part(4), second),
     )
 
