@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolwise.functions.parse import is_nan_text, parse_clock, parse_date, parse_decimal
-from poolwise.functions.text import flag_is_true, strip_unicode
+from poolwise.functions.parse import read_date, read_decimal, read_nan, with_clock, with_filter_column
+from poolwise.functions.text import FLAG_TRUE_WORDS, strip_unicode
 from poolwise.schemas import SHIFT_LINES, TIP_LINES
 
 LINE_KEYS = ("file_name", "line_no", "venue_id")
@@ -25,16 +25,26 @@ def _bad_fields(*checks: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks]))
 
 
+def _stripped(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return lines.select(*LINE_KEYS, *[strip_unicode(n).alias(f"_t_{n}") for n in names])
+
+
+SHIFT_TEXT = ("shift_date", "employee_name", "clock_in", "clock_out", "hours_worked", "is_mid_shift_clockout")
+
+
 def _shift_fields(lines: DataFrame) -> DataFrame:
-    return lines.select(
+    texts = with_clock(with_clock(_stripped(lines, SHIFT_TEXT), "_t_clock_in", "clock_in"), "_t_clock_out", "clock_out")
+    typed = texts.select(
         *LINE_KEYS,
-        parse_date("shift_date").alias("shift_date"),
-        strip_unicode("employee_name").alias("employee_name"),
-        parse_clock("clock_in").alias("clock_in"),
-        parse_clock("clock_out").alias("clock_out"),
-        parse_decimal("hours_worked", 10, 4).alias("hours_worked"),
-        flag_is_true("is_mid_shift_clockout").alias("is_mid_shift_clockout"),
-    ).withColumn(
+        read_date("_t_shift_date").alias("shift_date"),
+        F.col("_t_employee_name").alias("employee_name"),
+        "clock_in",
+        "clock_out",
+        read_decimal("_t_hours_worked", 10, 4).alias("hours_worked"),
+        F.coalesce(F.lower("_t_is_mid_shift_clockout").isin(*FLAG_TRUE_WORDS), F.lit(False)).alias("is_mid_shift_clockout"),
+    )
+    return with_filter_column(
+        typed,
         "bad_fields",
         _bad_fields(
             ("shift_date", F.col("shift_date").isNull()),
@@ -64,30 +74,41 @@ def rejected_shift_lines(lines: DataFrame) -> DataFrame:
     return _shift_fields(lines).where(F.size("bad_fields") > 0).select(*LINE_KEYS, "bad_fields")
 
 
-def _tip_amount(name: str) -> tuple[Column, Column]:
-    """(amount, failed) for an optional tip: NULL and NaN read as 0."""
-    raw = F.col(name)
-    value = parse_decimal(raw, 14, 2)
-    blank = raw.isNull() | is_nan_text(raw)
-    amount = F.when(blank, F.lit(0).cast("decimal(14,2)")).otherwise(value)
-    return amount, ~blank & value.isNull()
+TIP_TEXT = ("shift_date", "gross_sales", "cash_tips", "credit_tips")
 
 
 def _tip_fields(lines: DataFrame) -> DataFrame:
-    cash, cash_bad = _tip_amount("cash_tips")
-    credit, credit_bad = _tip_amount("credit_tips")
-    return lines.select(
+    typed = _stripped(lines, TIP_TEXT).select(
         *LINE_KEYS,
-        parse_date("shift_date").alias("shift_date"),
-        parse_decimal("gross_sales", 14, 2).alias("gross_sales"),
-        cash.alias("cash_tips"),
-        credit.alias("credit_tips"),
-        _bad_fields(
-            ("shift_date", parse_date("shift_date").isNull()),
-            ("gross_sales", parse_decimal("gross_sales", 14, 2).isNull()),
-            ("cash_tips", cash_bad),
-            ("credit_tips", credit_bad),
-        ).alias("bad_fields"),
+        read_date("_t_shift_date").alias("shift_date"),
+        read_decimal("_t_gross_sales", 14, 2).alias("gross_sales"),
+        *[
+            c
+            for tip in ("cash_tips", "credit_tips")
+            for c in (
+                (F.col(f"_t_{tip}").isNull() | read_nan(f"_t_{tip}")).alias(f"_blank_{tip}"),
+                read_decimal(f"_t_{tip}", 14, 2).alias(f"_value_{tip}"),
+            )
+        ],
+    )
+
+    def amount(tip: str) -> Column:
+        return F.when(F.col(f"_blank_{tip}"), F.lit(0).cast("decimal(14,2)")).otherwise(F.col(f"_value_{tip}"))
+
+    def failed(tip: str) -> Column:
+        return ~F.col(f"_blank_{tip}") & F.col(f"_value_{tip}").isNull()
+
+    bad = _bad_fields(
+        ("shift_date", F.col("shift_date").isNull()),
+        ("gross_sales", F.col("gross_sales").isNull()),
+        ("cash_tips", failed("cash_tips")),
+        ("credit_tips", failed("credit_tips")),
+    )
+    return with_filter_column(typed, "bad_fields", bad).select(
+        *LINE_KEYS, "shift_date", "gross_sales",
+        amount("cash_tips").alias("cash_tips"),
+        amount("credit_tips").alias("credit_tips"),
+        "bad_fields",
     )
 
 

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolwise.functions.parse import parse_clock, parse_date, parse_decimal
-from poolwise.functions.text import flag_is_true, strip_unicode
+from poolwise.functions.parse import read_date, read_decimal, with_clock, with_filter_column
+from poolwise.functions.text import FLAG_TRUE_WORDS, strip_unicode
 
 MAX_COLUMNS = 26
 SHIFTS_TAB = "Shifts"
@@ -76,24 +76,36 @@ def _bad_fields(*checks: tuple[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks]))
 
 
+def _field_texts(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The bound text of each field (`_v_`, NULL when absent) and its stripped form (`_t_`)."""
+    bound = rows.select("venue_id", *TAB_KEYS, "row_no", *[field_value(n).alias(f"_v_{n}") for n in names])
+    return bound.select("*", *[strip_unicode(f"_v_{n}").alias(f"_t_{n}") for n in names])
+
+
+def _blank(name: str) -> Column:
+    v = F.col(f"_v_{name}")
+    return v.isNull() | (v == "")
+
+
+SHIFT_FIELDS = ("shift_date", "employee_name", "clock_in", "clock_out", "hours_worked", "is_mid_shift_clockout")
+
+
 def _shift_fields(grid: DataFrame) -> DataFrame:
-    rows = _data_rows(grid, SHIFTS_TAB)
-    date_text, name_text = field_value("shift_date"), field_value("employee_name")
-    in_text, out_text, hours_text = field_value("clock_in"), field_value("clock_out"), field_value("hours_worked")
-    out_blank = out_text.isNull() | (out_text == "")
-    hours_blank = hours_text.isNull() | (hours_text == "")
-    typed = rows.select(
+    texts = _field_texts(_data_rows(grid, SHIFTS_TAB), SHIFT_FIELDS)
+    texts = with_clock(with_clock(texts, "_t_clock_in", "clock_in"), "_t_clock_out", "_read_clock_out")
+    typed = texts.select(
         "venue_id", *TAB_KEYS, "row_no",
-        parse_date(date_text).alias("shift_date"),
-        strip_unicode(name_text).alias("employee_name"),
-        parse_clock(in_text).alias("clock_in"),
-        F.when(~out_blank, parse_clock(out_text)).alias("clock_out"),
-        F.when(~hours_blank, parse_decimal(hours_text, 10, 4)).alias("hours_worked"),
-        flag_is_true(field_value("is_mid_shift_clockout")).alias("is_mid_shift_clockout"),
-        out_blank.alias("_out_blank"),
-        hours_blank.alias("_hours_blank"),
+        read_date("_t_shift_date").alias("shift_date"),
+        F.col("_t_employee_name").alias("employee_name"),
+        "clock_in",
+        F.when(~_blank("clock_out"), F.col("_read_clock_out")).alias("clock_out"),
+        F.when(~_blank("hours_worked"), read_decimal("_t_hours_worked", 10, 4)).alias("hours_worked"),
+        F.coalesce(F.lower("_t_is_mid_shift_clockout").isin(*FLAG_TRUE_WORDS), F.lit(False)).alias("is_mid_shift_clockout"),
+        _blank("clock_out").alias("_out_blank"),
+        _blank("hours_worked").alias("_hours_blank"),
     )
-    return typed.withColumn(
+    return with_filter_column(
+        typed,
         "bad_fields",
         _bad_fields(
             ("shift_date", F.col("shift_date").isNull()),
@@ -105,31 +117,35 @@ def _shift_fields(grid: DataFrame) -> DataFrame:
     )
 
 
-def _optional_amount(name: str) -> tuple[Column, Column]:
-    text = field_value(name)
-    blank = text.isNull() | (text == "")
-    value = parse_decimal(text, 14, 2)
-    return F.when(blank, F.lit(0).cast("decimal(14,2)")).otherwise(value), ~blank & value.isNull()
+TIP_FIELDS = ("shift_date", "gross_sales", "cash_tips", "credit_tips")
 
 
 def _tip_fields(grid: DataFrame) -> DataFrame:
-    rows = _data_rows(grid, TIPS_TAB)
-    cash, cash_bad = _optional_amount("cash_tips")
-    credit, credit_bad = _optional_amount("credit_tips")
-    sales = parse_decimal(field_value("gross_sales"), 14, 2)
-    date = parse_date(field_value("shift_date"))
-    return rows.select(
+    typed = _field_texts(_data_rows(grid, TIPS_TAB), TIP_FIELDS).select(
         "venue_id", *TAB_KEYS, "row_no",
-        date.alias("shift_date"),
-        sales.alias("gross_sales"),
-        cash.alias("cash_tips"),
-        credit.alias("credit_tips"),
-        _bad_fields(
-            ("shift_date", date.isNull()),
-            ("gross_sales", sales.isNull()),
-            ("cash_tips", cash_bad),
-            ("credit_tips", credit_bad),
-        ).alias("bad_fields"),
+        read_date("_t_shift_date").alias("shift_date"),
+        read_decimal("_t_gross_sales", 14, 2).alias("gross_sales"),
+        *[c for tip in ("cash_tips", "credit_tips") for c in (
+            _blank(tip).alias(f"_blank_{tip}"), read_decimal(f"_t_{tip}", 14, 2).alias(f"_value_{tip}"))],
+    )
+
+    def amount(tip: str) -> Column:
+        return F.when(F.col(f"_blank_{tip}"), F.lit(0).cast("decimal(14,2)")).otherwise(F.col(f"_value_{tip}"))
+
+    def failed(tip: str) -> Column:
+        return ~F.col(f"_blank_{tip}") & F.col(f"_value_{tip}").isNull()
+
+    bad = _bad_fields(
+        ("shift_date", F.col("shift_date").isNull()),
+        ("gross_sales", F.col("gross_sales").isNull()),
+        ("cash_tips", failed("cash_tips")),
+        ("credit_tips", failed("credit_tips")),
+    )
+    return with_filter_column(typed, "bad_fields", bad).select(
+        "venue_id", *TAB_KEYS, "row_no", "shift_date", "gross_sales",
+        amount("cash_tips").alias("cash_tips"),
+        amount("credit_tips").alias("credit_tips"),
+        "bad_fields",
     )
 
 

@@ -14,6 +14,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it yields fewer partitions.
+
+    A table stored as one small file is read by one task, which would leave the
+    per-row parsing that follows on a single core. Large tables already scan as
+    many partitions as there are cores (or more), and are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw relation, selecting its columns in the published order.
 
@@ -35,6 +48,12 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in TEXT_TABLES:
+            return spread(read_table(self.spark, self.folder, name))
         if name in RAW_TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+# Tables of raw text whose rows are parsed with regular expressions before any shuffle.
+TEXT_TABLES = ("shift_csv", "tip_csv", "sheet_grid", "staff_roster")
