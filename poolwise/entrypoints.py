@@ -54,13 +54,15 @@ def late_cutoff_of(t: Tables) -> dt.datetime:
     return latest - LATE_CUTOFF_LOOKBACK
 
 
-def open_workspace(spark: SparkSession, folder: str, label: str) -> Warehouse:
-    """A fresh warehouse holding the folder's shift, takings and audit tables."""
+RAW = ("shift_entries", "daily_takings", "clockout_log")
+
+
+def open_workspace(spark: SparkSession, folder: str, label: str, tables: tuple[str, ...] = RAW) -> Warehouse:
+    """A fresh warehouse holding the folder's rows of `tables` (the job's existing state)."""
     wh = Warehouse.open(spark, shared_root(spark, "poolwise-runs", f"{label}-{uuid.uuid4().hex[:12]}"))
     t = _t(spark, folder)
-    wh.append("shift_entries", t.shift_entries)
-    wh.append("daily_takings", t.daily_takings)
-    wh.append("clockout_log", t.clockout_log)
+    for name in tables:
+        wh.append(name, getattr(t, name))
     return wh
 
 
@@ -318,7 +320,7 @@ def extract_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_shifts_date(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    wh = open_workspace(spark, folder, "replace-shifts")
+    wh = open_workspace(spark, folder, "replace-shifts", ("shift_entries",))
     d = run_date_of(t)
     batch = jobs.extract_exports(wh, t.shift_csv, t.tip_csv, [d])
     jobs.replace_shift_dates(wh, batch, [d], jobs.utc_now())
@@ -327,7 +329,7 @@ def replace_shifts_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_tips_date(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    wh = open_workspace(spark, folder, "replace-tips")
+    wh = open_workspace(spark, folder, "replace-tips", ("daily_takings",))
     d = run_date_of(t)
     batch = jobs.extract_exports(wh, t.shift_csv, t.tip_csv, [d])
     jobs.replace_tip_dates(wh, batch, [d], jobs.utc_now())
@@ -336,14 +338,14 @@ def replace_tips_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_audit_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    wh = open_workspace(spark, folder, "capture-audit")
+    wh = open_workspace(spark, folder, "capture-audit", ("clockout_log",))
     batch = exports.for_dates(exports.conform_shift_lines(t.shift_csv), [run_date_of(t)])
     return jobs.capture_audit(wh, batch, jobs.utc_now())
 
 
 def append_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    wh = open_workspace(spark, folder, "append-audit")
+    wh = open_workspace(spark, folder, "append-audit", ("clockout_log",))
     batch = exports.for_dates(exports.conform_shift_lines(t.shift_csv), [run_date_of(t)])
     jobs.capture_audit(wh, batch, jobs.utc_now())
     return wh.table("clockout_log")
@@ -351,7 +353,7 @@ def append_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def idempotent_audit_append(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    wh = open_workspace(spark, folder, "idempotent-audit")
+    wh = open_workspace(spark, folder, "idempotent-audit", ("clockout_log",))
     batch = exports.for_dates(exports.conform_shift_lines(t.shift_csv), [run_date_of(t)])
     jobs.append_new_events(wh, batch, jobs.utc_now())
     return wh.table("clockout_log")
@@ -359,13 +361,13 @@ def idempotent_audit_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    wh = open_workspace(spark, folder, "load-raw")
+    wh = open_workspace(spark, folder, "load-raw", ("shift_entries", "daily_takings"))
     return jobs.load_raw_tables(wh, t.shift_csv, t.tip_csv, run_date_of(t), jobs.utc_now())
 
 
 def load_raw_tables_from_sheets(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    wh = open_workspace(spark, folder, "load-sheets")
+    wh = open_workspace(spark, folder, "load-sheets", ("shift_entries", "daily_takings"))
     d = grid.grid_shifts(t.sheet_grid).agg(F.max("shift_date")).first()[0]
     return jobs.load_from_sheets(wh, t.sheet_grid, d, jobs.utc_now())
 

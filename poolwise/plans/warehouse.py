@@ -111,6 +111,17 @@ class Warehouse:
         order = self.spark.table(self.name(table)).columns
         return df.select(*[F.col(c).cast(types[c]).alias(c) for c in order])
 
+    def _laid_out(self, table: str, df: DataFrame) -> DataFrame:
+        """Range-partition rows by date (and venue) before a write.
+
+        Each task then writes a contiguous run of dates, one file per date it
+        holds, instead of every task writing a file into every date. Range bounds
+        come from a sample, so a date much larger than the others is split over
+        several tasks rather than written by one.
+        """
+        keys = [TABLES[table][1]] + (["venue_id"] if "venue_id" in df.columns else [])
+        return df.repartitionByRange(*keys)
+
     @contextmanager
     def _overwrite_mode(self, mode: str):
         key = "spark.sql.sources.partitionOverwriteMode"
@@ -133,12 +144,12 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Insert rows; existing rows and files are untouched."""
-        self._in_table_order(table, df).write.insertInto(self.name(table), overwrite=False)
+        self._laid_out(table, self._in_table_order(table, df)).write.insertInto(self.name(table), overwrite=False)
 
     def rebuild(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with `df`."""
         with self._overwrite_mode("static"):
-            self._in_table_order(table, df).write.insertInto(self.name(table), overwrite=True)
+            self._laid_out(table, self._in_table_order(table, df)).write.insertInto(self.name(table), overwrite=True)
 
     def replace_dates(self, table: str, content: DataFrame, dates: list[dt.date]) -> None:
         """Make `content` the complete new rows of each date in `dates`.
@@ -150,7 +161,7 @@ class Warehouse:
         if not dates:
             return
         part = TABLES[table][1]
-        staged = self.stage(self._in_table_order(table, content.where(F.col(part).isin(dates))), table)
+        staged = self.stage(self._laid_out(table, self._in_table_order(table, content.where(F.col(part).isin(dates)))), table)
         present = {r[0] for r in staged.select(part).distinct().collect()}
         staged.createOrReplaceTempView("_poolwise_replacement")
         with self._overwrite_mode("dynamic"):
