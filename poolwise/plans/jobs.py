@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from poolwise.functions.arithmetic import ntz_literal
 from poolwise.operators.audit import audit_snapshots, new_events
-from poolwise.operators.checks import DEFAULT_TOLERANCE, check_suite, raise_on_failures
+from poolwise.operators.checks import DEFAULT_TOLERANCE, DataCheckFailed, check_suite, raise_on_failures
 from poolwise.operators.payouts import daily_staff_hours, employee_daily_hours, employee_payouts
 from poolwise.operators.staging import stage_audit_log, stage_shifts, stage_tips, tip_pool
 from poolwise.plans.warehouse import RUN_LOG, Warehouse

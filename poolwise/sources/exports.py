@@ -159,7 +159,7 @@ def read_export_files(spark: SparkSession, paths: list[str] | str, kind: str = "
     """
     schema = SHIFT_LINES if kind == "shifts" else TIP_LINES
     fields = [f.name for f in schema.fields if f.name not in LINE_KEYS]
-    files = spark.read.option("wholetext", True).text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("path"), F.col("value").alias("text")
     )
     lines = files.select(
