@@ -43,8 +43,15 @@ def daily_staff_hours(staged_shifts: DataFrame) -> DataFrame:
 
 
 def _venue_days(hours: DataFrame, pools: DataFrame, weight: str = "hours_worked", total: str = "total_hours_all_staff") -> DataFrame:
-    totals = hours.groupBy(*DAY_KEYS).agg(F.sum(weight).alias(total))
-    return totals.join(pools, list(DAY_KEYS), "inner")
+    """Venue-day totals of `weight` over the employee-day rows, paired with the pool rows.
+
+    The totals also count the day's shifts and keep days with at least one, which
+    every venue-day has. That keeps both of the employee-day aggregate's results in
+    use on this side, so its plan matches the employee-day side exactly and Spark
+    reuses one scan and one shuffle for both.
+    """
+    totals = hours.groupBy(*DAY_KEYS).agg(F.sum(weight).alias(total), F.sum("shift_count").alias("_day_shifts"))
+    return totals.where(F.col("_day_shifts") > 0).drop("_day_shifts").join(pools, list(DAY_KEYS), "inner")
 
 
 def split_pools(hours: DataFrame, pools: DataFrame) -> DataFrame:
