@@ -92,12 +92,14 @@ def parse_decimal(col: Column | str, precision: int, scale: int) -> Column:
     return read_decimal(strip_unicode(_c(col)), precision, scale)
 
 
-def with_filter_column(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add `value` as column `name` through a one-row generator.
+def fence(df: DataFrame) -> DataFrame:
+    """Return the same rows, emitted by a one-row generator so later filters stay above it.
 
     Catalyst pushes a filter below the projections it reads by substituting each
-    projected column with its expression, which would repeat every parse the
-    column depends on inside the filter. A filter on a generated column stays
-    above the generator, so the parsing projections under it run once per row.
+    projected column with its expression. Over parsed text that would repeat every
+    strip, regular expression and split inside the filter, and can grow the
+    generated code past the JVM's method size limit. Columns produced by a
+    generator cannot be substituted, so filters written after the fence (quarantine
+    splits, date selections, audit rules) run on the parsed values.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -180,6 +180,7 @@ def role_weighted_split(
     hours = employee_daily_hours(stage_shifts(shifts)).join(per_person, ["venue_id", "employee_name"], "left").select(
         *EMPLOYEE_DAY_KEYS,
         "hours_worked",
+        "shift_count",
         F.coalesce("role", F.lit("server")).alias("role"),
         F.coalesce("role_weight", _weight_of(F.lit("server"), weights)).alias("role_weight"),
     ).withColumn("weighted_hours", (F.col("hours_worked") * F.col("role_weight")).cast("decimal(26,6)"))

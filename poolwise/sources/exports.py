@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolwise.functions.parse import read_date, read_decimal, read_nan, with_clock, with_filter_column
+from poolwise.functions.parse import read_date, read_decimal, read_nan, fence, with_clock
 from poolwise.functions.text import FLAG_TRUE_WORDS, strip_unicode
 from poolwise.schemas import SHIFT_LINES, TIP_LINES
 
@@ -43,15 +43,12 @@ def _shift_fields(lines: DataFrame) -> DataFrame:
         read_decimal("_t_hours_worked", 10, 4).alias("hours_worked"),
         F.coalesce(F.lower("_t_is_mid_shift_clockout").isin(*FLAG_TRUE_WORDS), F.lit(False)).alias("is_mid_shift_clockout"),
     )
-    return with_filter_column(
-        typed,
-        "bad_fields",
-        _bad_fields(
-            ("shift_date", F.col("shift_date").isNull()),
-            ("employee_name", F.col("employee_name").isNull()),
-            ("clock_in", F.col("clock_in").isNull()),
-        ),
+    bad = _bad_fields(
+        ("shift_date", F.col("shift_date").isNull()),
+        ("employee_name", F.col("employee_name").isNull()),
+        ("clock_in", F.col("clock_in").isNull()),
     )
+    return fence(typed.withColumn("bad_fields", bad))
 
 
 SHIFT_OUTPUT = (
@@ -104,12 +101,12 @@ def _tip_fields(lines: DataFrame) -> DataFrame:
         ("cash_tips", failed("cash_tips")),
         ("credit_tips", failed("credit_tips")),
     )
-    return with_filter_column(typed, "bad_fields", bad).select(
+    return fence(typed.select(
         *LINE_KEYS, "shift_date", "gross_sales",
         amount("cash_tips").alias("cash_tips"),
         amount("credit_tips").alias("credit_tips"),
-        "bad_fields",
-    )
+        bad.alias("bad_fields"),
+    ))
 
 
 TIP_OUTPUT = ("file_name", "line_no", "venue_id", "shift_date", "gross_sales", "cash_tips", "credit_tips")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolwise.functions.parse import read_date, read_decimal, with_clock, with_filter_column
+from poolwise.functions.parse import read_date, read_decimal, fence, with_clock
 from poolwise.functions.text import FLAG_TRUE_WORDS, strip_unicode
 
 MAX_COLUMNS = 26
@@ -104,17 +104,14 @@ def _shift_fields(grid: DataFrame) -> DataFrame:
         _blank("clock_out").alias("_out_blank"),
         _blank("hours_worked").alias("_hours_blank"),
     )
-    return with_filter_column(
-        typed,
-        "bad_fields",
-        _bad_fields(
-            ("shift_date", F.col("shift_date").isNull()),
-            ("employee_name", F.col("employee_name").isNull()),
-            ("clock_in", F.col("clock_in").isNull()),
-            ("clock_out", ~F.col("_out_blank") & F.col("clock_out").isNull()),
-            ("hours_worked", ~F.col("_hours_blank") & F.col("hours_worked").isNull()),
-        ),
+    bad = _bad_fields(
+        ("shift_date", F.col("shift_date").isNull()),
+        ("employee_name", F.col("employee_name").isNull()),
+        ("clock_in", F.col("clock_in").isNull()),
+        ("clock_out", ~F.col("_out_blank") & F.col("clock_out").isNull()),
+        ("hours_worked", ~F.col("_hours_blank") & F.col("hours_worked").isNull()),
     )
+    return fence(typed.withColumn("bad_fields", bad))
 
 
 TIP_FIELDS = ("shift_date", "gross_sales", "cash_tips", "credit_tips")
@@ -141,12 +138,12 @@ def _tip_fields(grid: DataFrame) -> DataFrame:
         ("cash_tips", failed("cash_tips")),
         ("credit_tips", failed("credit_tips")),
     )
-    return with_filter_column(typed, "bad_fields", bad).select(
+    return fence(typed.select(
         "venue_id", *TAB_KEYS, "row_no", "shift_date", "gross_sales",
         amount("cash_tips").alias("cash_tips"),
         amount("credit_tips").alias("credit_tips"),
-        "bad_fields",
-    )
+        bad.alias("bad_fields"),
+    ))
 
 
 GRID_SHIFT_COLUMNS = (

@@ -18,6 +18,7 @@ from poolwise.plans.jobs import utc_now
 from poolwise.schemas import AUDIT_LOG, SHIFT_LINES
 from poolwise.settings import DEFAULT_SETTINGS, PoolSettings
 from poolwise.sources.exports import conform_shift_lines, rejected_shift_lines
+from poolwise.sources.tables import spread
 
 
 def start_audit_capture(
@@ -41,9 +42,14 @@ def start_audit_capture(
     lines = reader.parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshots = audit_snapshots(conform_shift_lines(batch), utc_now(), settings=settings)
-        snapshots.write.mode("overwrite").parquet(f"{audit_folder}/batch={batch_id}")
-        rejected_shift_lines(batch).write.mode("overwrite").parquet(f"{quarantine_folder}/batch={batch_id}")
+        # The micro-batch feeds two writes; keep it for the second instead of reading the files again.
+        batch = spread(batch).persist()
+        try:
+            snapshots = audit_snapshots(conform_shift_lines(batch), utc_now(), settings=settings)
+            snapshots.write.mode("overwrite").parquet(f"{audit_folder}/batch={batch_id}")
+            rejected_shift_lines(batch).write.mode("overwrite").parquet(f"{quarantine_folder}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if run_until_drained else writer.trigger(processingTime="1 minute")
