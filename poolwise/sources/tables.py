@@ -41,19 +41,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The raw relations of one folder, read lazily by name."""
+    """The raw relations of one folder, read lazily by name and spread over the cores."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TEXT_TABLES:
-            return spread(read_table(self.spark, self.folder, name))
         if name in RAW_TABLES:
-            return read_table(self.spark, self.folder, name)
+            return spread(read_table(self.spark, self.folder, name))
         raise AttributeError(name)
-
-
-# Tables of raw text whose rows are parsed with regular expressions before any shuffle.
-TEXT_TABLES = ("shift_csv", "tip_csv", "sheet_grid", "staff_roster")

@@ -116,3 +116,19 @@ def test_exact_remainder_adds_up(spark):
     for r in got:
         quota = r.total_tip_pool * r.hours_worked / r.total_hours_all_staff
         assert abs(r.total_payout - quota) < Decimal("0.01")
+
+
+def test_role_weights_split_the_whole_pool(spark):
+    from poolwise.schemas import ROSTER
+
+    # Made-up roster: a bartender listed twice (the higher weight counts) and an unlisted runner.
+    roster = spark.createDataFrame(
+        [(7, "Ana", "Bartender", "yes"), (7, " Ana ", "host", "yes"), (7, "Bo", "server", None)], ROSTER
+    )
+    rows = [shift(D, "Ana", "10:00:00", 4), shift(D, "Bo", "10:00:00", 4), shift(D, "Cy", "10:00:00", 2)]
+    tips = takings_df(spark, [takings(D, 0, 100, 0)])
+    got = {r.employee_name: r for r in payouts.role_weighted_split(shifts_df(spark, rows), tips, roster).collect()}
+    assert (got["Ana"].role, str(got["Ana"].role_weight)) == ("bartender", "1.25")
+    assert (got["Cy"].role, str(got["Cy"].role_weight)) == ("server", "1.00")
+    assert got["Ana"].total_weighted_hours == Decimal("11")
+    assert [str(got[n].total_payout) for n in ("Ana", "Bo", "Cy")] == ["45.45", "36.36", "18.18"]
