@@ -105,27 +105,59 @@ def check_reconciliation(pools: DataFrame, payouts: DataFrame, tolerance: Decima
     return out.where(F.col("payout_diff") > F.lit(tolerance))
 
 
+def _profile(relation: DataFrame, null_columns: tuple[str, ...], key: list[F.Column] | None = None,
+             ignore_null_key: bool = True) -> DataFrame:
+    """One row: the NULL count of each column and, with a key, how many key values repeat.
+
+    With a key the relation is grouped once by it (partial aggregation before the
+    shuffle), and the same pass counts the NULLs, so a relation is read once for
+    all of its checks.
+    """
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in null_columns]
+    if key is None:
+        return relation.agg(*nulls)
+    grouped = relation.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(key)]).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+    repeated = F.col("_rows") > 1
+    if ignore_null_key:
+        for i in range(len(key)):
+            repeated = repeated & F.col(f"_k{i}").isNotNull()
+    return grouped.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in null_columns],
+        F.count_if(repeated).alias("_repeated"),
+    )
+
+
+def _rows(profile: DataFrame, rows: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Stack (check, relation, columns, profile column) into check rows."""
+    items = ", ".join(f"'{c}', '{r}', '{cols}', CAST(`{src}` AS BIGINT)" for c, r, cols, src in rows)
+    return profile.select(F.expr(f"stack({len(rows)}, {items}) as (check, relation, columns, failures)"))
+
+
 def check_suite(relations: dict[str, DataFrame], pools: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
-    """All fifteen checks, one row each: check, relation, checked columns and failures."""
+    """All fifteen checks, one row each: check, relation, checked columns and failures.
+
+    Each relation is profiled in one pass: its NULL counts and its repeated keys
+    (unique values of the takings key and the audit id, the mart's grain) come from
+    the same grouped aggregate. Reconciliation joins day totals of pools and payouts.
+    """
+    not_null = dict(NOT_NULL_CHECKS)
+    shifts = _profile(relations["staged_shifts"], not_null["staged_shifts"])
+    tips = _profile(relations["staged_tips"], not_null["staged_tips"], [_unique_key(UNIQUE_CHECKS[0][1])])
+    log = _profile(relations["staged_audit_log"], not_null["staged_audit_log"], [F.col("audit_id")])
+    payouts = relations["employee_payouts"]
+    mart = _profile(payouts, not_null["employee_payouts"], [F.col(k) for k in GRAIN_KEYS], ignore_null_key=False)
     parts = [
-        check_not_null(relations).select(
-            F.lit("not_null").alias("check"), "relation", F.col("column_name").alias("columns"), "failures"
-        )
+        _rows(shifts, [("not_null", "staged_shifts", c, c) for c in not_null["staged_shifts"]]),
+        _rows(tips, [("not_null", "staged_tips", c, c) for c in not_null["staged_tips"]]
+              + [("unique", "staged_tips", ",".join(UNIQUE_CHECKS[0][1]), "_repeated")]),
+        _rows(log, [("not_null", "staged_audit_log", "audit_id", "audit_id"), ("unique", "staged_audit_log", "audit_id", "_repeated")]),
+        _rows(mart, [("not_null", "employee_payouts", c, c) for c in not_null["employee_payouts"]]
+              + [("grain", "employee_payouts", ",".join(GRAIN_KEYS), "_repeated")]),
+        check_reconciliation(pools, payouts, tolerance).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit("reconciliation").alias("check"), F.lit("employee_payouts").alias("relation"),
+            F.lit("total_payout").alias("columns"), F.col("n").alias("failures"),
+        ),
     ]
-    for name, columns in UNIQUE_CHECKS:
-        failures = duplicated_values(relations[name], columns).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(failures.select(
-            F.lit("unique").alias("check"), F.lit(name).alias("relation"), F.lit(",".join(columns)).alias("columns"), "failures"
-        ))
-    payouts = relations["employee_payouts"]
-    parts.append(check_grain(payouts).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("grain").alias("check"), F.lit("employee_payouts").alias("relation"),
-        F.lit(",".join(GRAIN_KEYS)).alias("columns"), "failures",
-    ))
-    parts.append(check_reconciliation(pools, payouts, tolerance).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("reconciliation").alias("check"), F.lit("employee_payouts").alias("relation"),
-        F.lit("total_payout").alias("columns"), "failures",
-    ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
