@@ -286,7 +286,7 @@ def daily_run(
     """Load and audit a date (yesterday by default), rebuild the mart, run all checks.
 
     The mart is published before the checks; a failing check then fails the run
-    without withdrawing it. With `resume`, an unfinished run of the same date is
+    (DataCheckFailed) without withdrawing it. With `resume`, an unfinished run of the same date is
     completed with its original batch time, and steps it already finished are not
     repeated (the audit append in particular is not idempotent).
     """

@@ -124,6 +124,11 @@ class Warehouse:
 
     @contextmanager
     def _overwrite_mode(self, mode: str):
+        """Set the session's partition overwrite mode for one statement.
+
+        Catalog inserts take the mode from the session, not from a writer option,
+        so writes from one session should not run concurrently on other threads.
+        """
         key = "spark.sql.sources.partitionOverwriteMode"
         before = self.spark.conf.get(key)
         self.spark.conf.set(key, mode)
@@ -163,9 +168,10 @@ class Warehouse:
         part = TABLES[table][1]
         staged = self.stage(self._laid_out(table, self._in_table_order(table, content.where(F.col(part).isin(dates)))), table)
         present = {r[0] for r in staged.select(part).distinct().collect()}
-        staged.createOrReplaceTempView("_poolwise_replacement")
+        view = f"_replacement_{uuid.uuid4().hex}"
+        staged.createOrReplaceTempView(view)
         with self._overwrite_mode("dynamic"):
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM _poolwise_replacement")
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {view}")
         types = {f.name: f.dataType.simpleString() for f in TABLES[table][0].fields}
         keep = [c for c in self.spark.table(self.name(table)).columns if c != part]
         nothing = ", ".join(f"CAST(NULL AS {types[c]}) AS `{c}`" for c in keep)
@@ -175,7 +181,7 @@ class Warehouse:
                     f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (`{part}` = DATE'{d.isoformat()}') "
                     f"SELECT {nothing} WHERE false"
                 )
-        self.spark.catalog.dropTempView("_poolwise_replacement")
+        self.spark.catalog.dropTempView(view)
 
     def replace_venue_dates(self, table: str, batch: DataFrame, dates: list[dt.date], venues: DataFrame) -> None:
         """Replace the rows of `venues` on `dates` with `batch`; other venues' rows stay.
