@@ -53,6 +53,9 @@ TABLES = {
     "run_log": (RUN_LOG, "run_date"),
 }
 
+# Tables written a few rows at a time, where a range layout would cost more than it saves.
+SMALL_TABLES = ("run_log",)
+
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory (spark.checkpoint.dir)."""
@@ -119,6 +122,8 @@ class Warehouse:
         come from a sample, so a date much larger than the others is split over
         several tasks rather than written by one.
         """
+        if table in SMALL_TABLES:
+            return df
         keys = [TABLES[table][1]] + (["venue_id"] if "venue_id" in df.columns else [])
         return df.repartitionByRange(*keys)
 
