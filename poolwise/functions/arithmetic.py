@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 WIDE = "decimal(38,0)"
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
 CENT_TEXT = Decimal("0.01")
 
 
@@ -57,13 +58,24 @@ def cents_to_money(cents: Column) -> Column:
     return (cents.cast("decimal(20,0)") * F.lit(CENT_TEXT)).cast("decimal(14,2)")
 
 
+def _micros_of_day(ts: Column) -> Column:
+    return (
+        F.hour(ts).cast("long") * MICROS_PER_HOUR
+        + F.minute(ts).cast("long") * MICROS_PER_MINUTE
+        + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    )
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Microseconds from start to end of TIMESTAMP_NTZ values; negative when end is earlier.
 
-    timestamp_diff on TIMESTAMP_NTZ works on wall-clock values, so no time zone or
-    daylight-saving rule changes the result.
+    Computed from the calendar days between the two dates and the wall-clock time
+    of day of each, so neither the session time zone nor a daylight-saving gap can
+    change it (timestamp_diff places NTZ values in the session zone first).
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    s, e = _col(start), _col(end)
+    days = F.date_diff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * MICROS_PER_DAY + _micros_of_day(e) - _micros_of_day(s)
 
 
 def whole_minutes(start: Column | str, end: Column | str) -> Column:

@@ -132,3 +132,17 @@ def test_role_weights_split_the_whole_pool(spark):
     assert (got["Cy"].role, str(got["Cy"].role_weight)) == ("server", "1.00")
     assert got["Ana"].total_weighted_hours == Decimal("11")
     assert [str(got[n].total_payout) for n in ("Ana", "Bo", "Cy")] == ["45.45", "36.36", "18.18"]
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    # 02:26 on 9 March 2025 does not exist in New York (clocks skip an hour); wall-clock hours still count.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = shift("2025-03-08", "Ana", "20:11:00", out=dt.datetime(2025, 3, 9, 2, 26), stated=False)
+        staged = staging.stage_shifts(shifts_df(spark, [row])).first()
+        logged = audit.early_clockouts(shifts_df(spark, [row])).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert staged.hours_worked == Decimal("6.25")
+    assert logged.audit_hours == Decimal("6.25")
