@@ -119,13 +119,14 @@ class Warehouse:
 
         Each task then writes a contiguous run of dates, one file per date it
         holds, instead of every task writing a file into every date. Range bounds
-        come from a sample, so a date much larger than the others is split over
-        several tasks rather than written by one.
+        come from a sample, and a hash of the whole row is the last key, so even a
+        single venue-day holding a large share of the rows is split over several
+        tasks rather than written by one.
         """
         if table in SMALL_TABLES:
             return df
-        keys = [TABLES[table][1]] + (["venue_id"] if "venue_id" in df.columns else [])
-        return df.repartitionByRange(*keys)
+        keys = [F.col(TABLES[table][1])] + ([F.col("venue_id")] if "venue_id" in df.columns else [])
+        return df.repartitionByRange(*keys, F.xxhash64(*[F.col(c) for c in df.columns]))
 
     @contextmanager
     def _overwrite_mode(self, mode: str):
