@@ -64,12 +64,17 @@ def field_value(name: str) -> Column:
 
 
 def grid_records(grid: DataFrame) -> DataFrame:
-    """One row per data row and distinct header name, with the cell text bound to it."""
-    return _data_rows(grid).select(
-        "venue_id", *TAB_KEYS, "row_no", "cells", F.explode("fields").alias("f")
-    ).select(
-        "venue_id", *TAB_KEYS, "row_no", F.col("f.field").alias("field"), _cell(F.col("f.pos")).alias("value")
+    """One row per data row and distinct header name, with the cell text bound to it.
+
+    Values are bound inside each row first, so the explode emits small
+    (field, value) pairs instead of repeating the row's whole cell array.
+    """
+    bound = F.transform(
+        "fields", lambda f: F.struct(f["field"].alias("field"), F.coalesce(F.get("cells", f["pos"] - 1), F.lit("")).alias("value"))
     )
+    return _data_rows(grid).select(
+        "venue_id", *TAB_KEYS, "row_no", F.explode(bound).alias("f")
+    ).select("venue_id", *TAB_KEYS, "row_no", "f.field", "f.value")
 
 
 def _bad_fields(*checks: tuple[str, Column]) -> Column:
