@@ -141,3 +141,23 @@ def test_refresh_dates_equals_full_rebuild(spark):
     refreshed = _rows(wh.table("payout_mart"))
     jobs.build_payout_mart(wh)
     assert refreshed == _rows(wh.table("payout_mart"))
+
+
+def test_sheet_load_blocks_venues_with_bad_rows(spark):
+    from poolwise.schemas import SHEET_GRID
+
+    shift_header = ["shift_date", "employee_name", "clock_in", "clock_out"]
+    tip_header = ["shift_date", "gross_sales"]
+    # Made-up sheets: venue 1 is clean, venue 2 has one unreadable clock on another date.
+    grid_rows = [
+        (1, "A" * 44, "Shifts", 0, shift_header), (1, "A" * 44, "Shifts", 1, ["2025-03-02", "Nia", "2025-03-02 10:00", "2025-03-02 15:00"]),
+        (1, "A" * 44, "DailyTips", 0, tip_header), (1, "A" * 44, "DailyTips", 1, ["2025-03-02", "300"]),
+        (2, "B" * 44, "Shifts", 0, shift_header), (2, "B" * 44, "Shifts", 1, ["2025-03-02", "Ola", "2025-03-02 10:00", "2025-03-02 12:00"]),
+        (2, "B" * 44, "Shifts", 2, ["2025-03-01", "Ola", "9.30am", ""]),
+        (2, "B" * 44, "DailyTips", 0, tip_header),
+    ]
+    wh = _warehouse(spark)
+    status = jobs.load_from_sheets(wh, spark.createDataFrame(grid_rows, SHEET_GRID), D2, T1)
+    assert sorted(tuple(r) for r in status.collect()) == [(1, True, 1, 1), (2, False, 0, 0)]
+    on_d2 = sorted((r.venue_id, r.employee_name) for r in wh.table("shift_entries").collect() if r.shift_date == D2)
+    assert on_d2 == [(1, "Nia"), (2, "Keep"), (2, "Old")]
