@@ -45,3 +45,14 @@ def test_date_filter_prunes_table_partitions(spark):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(shift_date" in plan or "PartitionFilters: [(shift_date" in plan, plan
     assert df.count() == 1
+
+
+def test_payouts_read_and_shuffle_the_shift_table_once(spark, small_folder):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(entrypoints.employee_payouts(spark, small_folder))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert "ReusedExchange" in plan
+    assert plan.count("shift_entries.parquet") == 1, plan
