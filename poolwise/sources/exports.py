@@ -2,8 +2,10 @@
 
 An export line table has one row per data line of an export file: `file_name`,
 `venue_id`, `line_no` and the file's fields as raw text (see `read_export_files`
-for building one from CSV files). Conforming is a single projection, so it
-fuses with the scan into one whole-stage-codegen stage and never shuffles.
+for building one from CSV files). Conforming is a chain of projections (strip
+each field once, read it once) ending in a one-row generator, so it runs in the
+scan's stages without a shuffle, and the split into accepted and refused lines
+filters parsed values instead of re-parsing them.
 """
 
 from __future__ import annotations
