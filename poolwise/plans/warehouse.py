@@ -11,7 +11,7 @@ the data outlives any executor. Writes are:
   those dates change. A date whose new content is empty is cleared with a
   static-partition overwrite, which empty dynamic writes cannot do;
 * full rebuild (mart): a static overwrite of the whole table.
-Each is one Spark job per table and is safe to re-run with the same inputs.
+Each write is safe to re-run with the same inputs.
 """
 
 from __future__ import annotations
