@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolwise.llm.exact_dedup import exact_copies
 from poolwise.llm.frames import read_table
+from poolwise.llm.packing import pack_documents
+from poolwise.llm.quality import judge_quality
 from poolwise.llm.secret_scan import secrets_in_documents
+from poolwise.llm.simhash import near_copies
 from poolwise.llm.url_filter import judge_urls
 
 
@@ -23,3 +26,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and keys in every document."""
     return secrets_in_documents(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in training sequences."""
+    return pack_documents(read_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same words."""
+    return near_copies(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores learnt from the labelled documents."""
+    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
