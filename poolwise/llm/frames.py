@@ -22,16 +22,17 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the shared checkpoint folder, where it survives lost executors.
-
-    The session's own folder (spark.checkpoint.dir) is used; a single-machine session without one gets a
-    new temporary folder.
-    """
-    context = frame.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share (spark.checkpoint.dir); a single machine without one gets a new folder."""
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="corpus-checkpoints-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the shared folder, where it survives lost executors."""
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from poolwise.llm.decontamination import contaminated
 from poolwise.llm.exact_dedup import exact_copies
 from poolwise.llm.frames import read_table
 from poolwise.llm.packing import pack_documents
@@ -41,3 +42,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores learnt from the labelled documents."""
     return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items."""
+    return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
