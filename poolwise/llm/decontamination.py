@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from poolwise.llm.frames import id_and_text, without_ids
 from poolwise.llm.words import text_groups, word_hashes
 
-TERMS = 1 << 16
+TERMS = 1 << 18
 HITS = "doc_id long, item_id long, cosine double, overlap double, first_word long, words long"
 
 
@@ -74,48 +74,36 @@ def _hashes(text: str) -> np.ndarray:
     return word_hashes(data, np.array([0, data.size]))[0]
 
 
-def _item_terms(words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    columns = [terms(np.frombuffer(item, np.uint64)) for item in words]
-    row = np.repeat(np.arange(len(columns)), [c.size for c in columns])
-    column = np.concatenate(columns)
-    return row, column, weights[column]
+def latent_space(
+    docs: DataFrame, items: list[Item], weights: np.ndarray, rank: int = 64, passes: int = 2
+) -> tuple[np.ndarray, np.ndarray]:
+    """The items' terms and their rows of right singular vectors, by randomised subspace iteration.
 
-
-def latent_space(docs: DataFrame, items: list[Item], weights: np.ndarray, rank: int = 64, passes: int = 2) -> np.ndarray:
-    """Right singular vectors (TERMS x rank) of the items' TF-IDF rows, by randomised subspace iteration.
-
-    Each pass multiplies a narrow matrix by the items' Gram matrix, the items being spread over the executors. What
-    comes back are at most eight partial products, whose size the number of terms and the rank bound.
+    Each pass multiplies a narrow matrix by the Gram matrix of the items' TF-IDF rows, the items being spread over
+    the executors. What comes back are at most eight partial products, whose size the items' terms and the rank bound.
     """
-    spark = docs.sparkSession
-    rows = spark.createDataFrame([(item.words.tobytes(),) for item in items], "words binary")
+    used = np.unique(np.concatenate([terms(item.words) for item in items]))
+    rows = docs.sparkSession.createDataFrame([(item.words.tobytes(),) for item in items], "words binary")
     rows = rows.repartition(min(8, 1 + len(items) // 500))
-    rank = min(rank, len(items))
-    basis = np.random.default_rng(11).standard_normal((TERMS, rank)).astype(np.float32)
+    basis = np.random.default_rng(11).standard_normal((used.size, min(rank, len(items), used.size))).astype(np.float32)
 
     def product(basis: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(basis.shape, np.float32)
             for batch in batches:
-                if batch.num_rows:
-                    row, column, value = _item_terms(batch["words"].to_pylist(), weights)
-                    projected = np.zeros((batch.num_rows, basis.shape[1]))
-                    np.add.at(projected, row, value[:, None] * basis[column])
-                    used, place = np.unique(column, return_inverse=True)
-                    back = np.zeros((used.size, basis.shape[1]))
-                    np.add.at(back, place, value[:, None] * projected[row])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([used.tobytes()]), pa.array([back.tobytes()])], names=["terms", "rows"]
-                    )
-
-        total = np.zeros(basis.shape)
-        for used, back in rows.mapInArrow(part, "terms binary, rows binary").collect():
-            total[np.frombuffer(used, np.int64)] += np.frombuffer(back).reshape(-1, basis.shape[1])
-        return total
+                for words in batch["words"].to_pylist():
+                    column = terms(np.frombuffer(words, np.uint64))
+                    place, value = np.searchsorted(used, column), weights[column, None].astype(np.float32)
+                    np.add.at(total, place, value * (value * basis[place]).sum(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["product"])
+
+        parts = rows.mapInArrow(part, "product binary").collect()
+        return sum(np.frombuffer(product, np.float32).reshape(basis.shape) for (product,) in parts)
 
     for _ in range(passes):
         basis = np.linalg.qr(product(basis))[0]
     _, rotation = np.linalg.eigh(basis.T @ product(basis))
-    return (basis @ rotation[:, ::-1]).astype(np.float32)
+    return used, basis @ rotation[:, ::-1]
 
 
 def common_subsequence(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -137,15 +125,16 @@ def _masks(words: np.ndarray) -> dict[int, int]:
 
 
 def _retrieved(
-    items: list[Item], weights: np.ndarray, space: np.ndarray, least_cosine: float, least_overlap: float
+    items: list[Item],
+    weights: np.ndarray,
+    space: tuple[np.ndarray, np.ndarray],
+    least_cosine: float,
+    least_overlap: float,
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    known = np.zeros(TERMS, bool)
-    for item in items:
-        known[terms(item.words)] = True
-    used = np.flatnonzero(known)
-    vectors = (space[used] * weights[used, None]).astype(np.float32)  # only terms of the items have a place in it
-    place = np.zeros(TERMS, np.int32)
-    place[used] = np.arange(used.size)
+    used, singular = space
+    vectors = (singular * weights[used, None]).astype(np.float32)  # other terms have no part in the latent space
+    known, place = np.zeros(TERMS, bool), np.zeros(TERMS, np.int32)
+    known[used], place[used] = True, np.arange(used.size)
 
     # Passages are as long as the items they are compared with: lengths grow by a quarter from class to class.
     classes: dict[int, list[int]] = {}
@@ -212,9 +201,9 @@ def _retrieved(
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
-    least_cosine: float = 0.6,
+    least_cosine: float = 0.7,
     least_overlap: float = 0.8,
-    items_at_once: int = 10_000,
+    items_at_once: int = 2_000,
 ) -> DataFrame:
     """Documents that hold a benchmark item: one row per document and item.
 
