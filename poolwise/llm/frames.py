@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,24 @@ def parts_for(docs: DataFrame, bytes_per_part: int, column: str = "text") -> int
     return max(1, math.ceil(total / bytes_per_part))
 
 
+def in_blocks(docs: DataFrame, bytes_per_block: int) -> tuple[DataFrame, int]:
+    """doc_id, text and block, and how many blocks there are.
+
+    Blocks hold about `bytes_per_block` of text each. The texts are shuffled by block, and every use of the frame in
+    one plan shares that shuffle.
+    """
+    texts = id_and_text(docs)
+    blocks = parts_for(texts, bytes_per_block)
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+    return texts.withColumn("block", block).repartition(blocks, "block"), blocks
+
+
+def ordered_block(block: pa.Table) -> tuple[pa.Array, pa.Array]:
+    """Ids and texts of a block in an order that does not depend on how its rows arrived."""
+    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return block["doc_id"].combine_chunks(), block["text"].combine_chunks()
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Rows of `docs`, all columns kept, whose id is not in the one-column frame `ids`."""
     gone = ids.toDF("__gone_id")

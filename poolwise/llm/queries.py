@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolwise.llm.decontamination import contaminated
 from poolwise.llm.exact_dedup import exact_copies
 from poolwise.llm.frames import read_table
+from poolwise.llm.language_model import score_documents
 from poolwise.llm.packing import pack_documents
 from poolwise.llm.quality import judge_quality
 from poolwise.llm.secret_scan import secrets_in_documents
 from poolwise.llm.simhash import near_copies
+from poolwise.llm.substring_dedup import remove_repeated_passages
 from poolwise.llm.url_filter import judge_urls
 
 
@@ -47,3 +50,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items."""
     return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once passages that occur earlier in the corpus are removed."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is from all others."""
+    return score_documents(read_table(spark, folder, "documents"))

@@ -20,7 +20,8 @@ LOWER[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int, base: int) -> np.ndarray:
+def powers(size: int, base: int) -> np.ndarray:
+    """base to the power 0, 1, ... modulo 2**64."""
     out = np.full(size, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -48,8 +49,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     closes[bounds[1:][bounds[1:] > 0] - 1] = True
     ends = np.flatnonzero(inside & closes) + 1
     size = 1 << max(20, int(data.size).bit_length())
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(letters * _powers(size, BASE)[: data.size], dtype=np.uint64)])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers(size, pow(BASE, -1, WORD_SIZE))[starts])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(letters * powers(size, BASE)[: data.size], dtype=np.uint64)])
+    hashes = mixed((sums[ends] - sums[starts]) * powers(size, pow(BASE, -1, WORD_SIZE))[starts])
     return hashes, np.searchsorted(starts, bounds)
 
 
