@@ -22,6 +22,7 @@ from poolwise.llm.words import BASE, WORD_SIZE, mixed, powers, text_groups
 
 ANCHOR = 32
 BLOCK_BYTES = 8 << 20
+TRANSFORM_BYTES = 1 << 17
 
 #: A run of windows with one anchor: hashes of the anchor and of the whole text, and its first occurrence.
 SEGMENT = np.dtype(
@@ -241,6 +242,20 @@ def repeated_windows(found: np.ndarray, text: np.ndarray, length: int) -> np.nda
     return repeated
 
 
+def _by_anchor(found: np.ndarray, text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Segments in groups of whole anchors, with their texts; groups are small enough for a processor's cache."""
+    sizes = found["windows"].astype(np.int64) + length - 1
+    begins = np.cumsum(sizes) - sizes
+    order = np.argsort(found["anchor"], kind="stable")
+    anchor, before = found["anchor"][order], np.cumsum(sizes[order]) - sizes[order]
+    new = np.append(True, anchor[1:] != anchor[:-1])
+    group = np.maximum.accumulate(np.where(new, before, 0)) // TRANSFORM_BYTES
+    for members in np.split(order, np.flatnonzero(np.diff(group)) + 1):
+        own = sizes[members]
+        places = np.repeat(begins[members] - np.cumsum(own) + own, own) + np.arange(own.sum())
+        yield members, text[places]
+
+
 def _transform(length: int) -> Callable[[pa.Table], pa.Table]:
     """A bucket of anchors finds the windows that its different segment texts share."""
 
@@ -248,20 +263,27 @@ def _transform(length: int) -> Callable[[pa.Table], pa.Table]:
         rows = [(0, block, "span", data, b"") for block, data, _ in _received(messages, "span", SPAN)]
         received = list(_received(messages, "text", SEGMENT))
         if received:
-            found = np.concatenate([data for _, data, _ in received])
+            segment = np.concatenate([data for _, data, _ in received])
             block = np.repeat([block for block, _, _ in received], [data.size for _, data, _ in received])
             text = np.frombuffer(b"".join(text for _, _, text in received), np.uint8)
-            repeated = np.concatenate([[False], repeated_windows(found, text, length), [False]])
-            starts, ends = np.flatnonzero(repeated[1:] & ~repeated[:-1]), np.flatnonzero(repeated[:-1] & ~repeated[1:])
-            sizes = found["windows"].astype(np.int64) + length - 1
-            begins = np.cumsum(sizes) - sizes
-            owner = np.searchsorted(begins, starts, side="right") - 1
-            spans = np.empty(starts.size, SPAN)
-            spans["row"] = found["row"][owner]
-            spans["start"] = found["start"][owner] + starts - begins[owner]
-            spans["end"] = spans["start"] + (ends - starts) + length - 1
-            for number in np.unique(block[owner]).tolist():
-                rows.append((0, number, "span", spans[block[owner] == number], b""))
+            spans, places = [], []
+            for members, part in _by_anchor(segment, text, length):
+                found = segment[members]
+                repeated = np.concatenate([[False], repeated_windows(found, part, length), [False]])
+                starts = np.flatnonzero(repeated[1:] & ~repeated[:-1])
+                ends = np.flatnonzero(repeated[:-1] & ~repeated[1:])
+                sizes = found["windows"].astype(np.int64) + length - 1
+                begins = np.cumsum(sizes) - sizes
+                owner = np.searchsorted(begins, starts, side="right") - 1
+                span = np.empty(starts.size, SPAN)
+                span["row"] = found["row"][owner]
+                span["start"] = found["start"][owner] + starts - begins[owner]
+                span["end"] = span["start"] + (ends - starts) + length - 1
+                spans.append(span)
+                places.append(block[members][owner])
+            span, place = np.concatenate(spans), np.concatenate(places)
+            for number in np.unique(place).tolist():
+                rows.append((0, number, "span", span[place == number], b""))
         return _messages(rows)
 
     return run
