@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolwise.operators import audit, checks, diagnostics, payouts, reports, staging
+from poolwise.operators import audit, checks, diagnostics, payouts, payroll, reports, staging
 from poolwise.plans import jobs
 from poolwise.plans.warehouse import Warehouse, shared_root
 from poolwise.sources import exports, grid, roster
@@ -394,3 +394,31 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     wh = open_workspace(spark, folder, "daily-run")
     return jobs.daily_run(wh, t.shift_csv, t.tip_csv, run_date_of(t), jobs.utc_now(), fail_on_check=False)
+
+
+# Payroll documents.
+
+def _exported(frame: DataFrame, label: str, *partitions: str) -> DataFrame:
+    """Write a result to its own shared folder for other tools, split by columns, and read it back."""
+    place = shared_root(frame.sparkSession, "poolwise-exports", f"{label}-{uuid.uuid4().hex[:12]}")
+    writer = frame.repartition(*partitions) if partitions else frame
+    writer.write.partitionBy(*partitions).parquet(place)
+    return frame.sparkSession.read.schema(frame.schema).parquet(place).select(*frame.columns)
+
+
+def venue_payout_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The payroll register, exported by venue and pay period."""
+    t = _t(spark, folder)
+    return _exported(payroll.payout_register(_payouts(t), t.pay_periods), "register", "venue_id", "period_start")
+
+
+def payout_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every employee's daily pay, to settle disputes."""
+    t = _t(spark, folder)
+    return payroll.payout_statement(t.shift_entries, t.daily_takings)
+
+
+def payout_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the payout mart by venue, month and weekday, written for a dashboard."""
+    t = _t(spark, folder)
+    return _exported(payroll.payout_dashboard(_payouts(t), staging.tip_pool(t.daily_takings)), "dashboard")

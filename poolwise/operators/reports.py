@@ -77,14 +77,16 @@ def employee_tip_rate(monthly: DataFrame) -> DataFrame:
     return monthly.select("venue_id", "employee_name", "month", "hours", "total_payout", rate.alias("payout_per_hour"))
 
 
-def approx_staff_per_venue_month(shifts: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct staff with payable shifts per venue and month (HyperLogLog++).
+def approx_staff_per_venue_month(shifts: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct staff with payable shifts per venue and month.
 
-    The sketch is merged across partitions, so a venue with a third of all rows
-    still aggregates in parallel; relative standard error is `relative_error`.
+    The sketch keeps small groups exactly and is within 5 % for large ones. It is merged across partitions, so a
+    venue with a third of all rows still aggregates in parallel.
     """
+    # The sketch skips empty strings, which count as a name here.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "employee_name"), log2_buckets)
     return stage_shifts(shifts).groupBy("venue_id", month_start("shift_date").alias("month")).agg(
-        F.approx_count_distinct("employee_name", relative_error).cast("double").alias("staff_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("staff_estimate")
     )
 
 

@@ -76,6 +76,12 @@ ROSTER = _struct(
     ("is_active", T.StringType()),
 )
 
+PAY_PERIODS = _struct(
+    ("venue_id", T.LongType()),
+    ("period_start", T.DateType()),
+    ("period_end", T.DateType()),
+)
+
 SHEET_GRID = _struct(
     ("venue_id", T.LongType()),
     ("sheet_id", T.StringType()),
@@ -119,4 +125,5 @@ RAW_TABLES = {
     "tip_csv": TIP_LINES,
     "staff_roster": ROSTER,
     "sheet_grid": SHEET_GRID,
+    "pay_periods": PAY_PERIODS,
 }

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from poolwise.functions.parse import read_date, read_decimal, read_nan, fence, with_clock
 from poolwise.functions.text import FLAG_TRUE_WORDS, strip_unicode
-from poolwise.schemas import SHIFT_LINES, TIP_LINES
+from poolwise.schemas import ROSTER, SHIFT_LINES, TIP_LINES
 
 LINE_KEYS = ("file_name", "line_no", "venue_id")
 
@@ -138,43 +138,42 @@ def export_venues(*line_tables: DataFrame) -> DataFrame:
     return venues.distinct()
 
 
-MAX_CSV_COLUMNS = 26
-_CSV_ROW = ", ".join(f"c{i} string" for i in range(MAX_CSV_COLUMNS))
+FILE_SCHEMAS = {"shifts": SHIFT_LINES, "tips": TIP_LINES, "roster": ROSTER}
 
 
-def _csv_cells(line: Column) -> Column:
-    """The quoted-CSV fields of one line as an array of up to 26 strings."""
-    row = F.from_csv(line, _CSV_ROW)
-    return F.array(*[row[f"c{i}"] for i in range(MAX_CSV_COLUMNS)])
+def _widest_header(spark: SparkSession, paths: list[str] | str, fields: list[str]) -> int:
+    """At least as many columns as any header has: the most commas in a line that names one of the fields."""
+    lines = spark.read.text(paths).where(F.col("value").rlike("|".join(fields)))
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    return 1 + (lines.agg(F.max(commas)).first()[0] or 0)
 
 
 def read_export_files(spark: SparkSession, paths: list[str] | str, kind: str = "shifts") -> DataFrame:
-    """Build an export line table from CSV files laid out as `venue=<id>/<name>.csv`.
+    """The records of CSV files laid out as `venue=<id>/<name>.csv`: a line table, or roster rows.
 
-    Each file is read as one text (a file is one day's or one week's export, so
-    its size is bounded), split into lines and numbered from 1 for the header.
-    Fields are parsed with Spark's CSV reader and bound by header name; columns a
-    file lacks and empty cells are NULL. The venue comes from the path.
+    Files may have any number of columns in any order. Fields are bound by each file's own header; columns a file
+    lacks and empty cells are NULL. Quoted cells may hold commas, quotes and line breaks. Files are streamed record by
+    record, and `line_no` counts records from 1 for the header. The venue comes from the path.
     """
-    schema = SHIFT_LINES if kind == "shifts" else TIP_LINES
+    schema = FILE_SCHEMAS[kind]
     fields = [f.name for f in schema.fields if f.name not in LINE_KEYS]
-    files = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("path"), F.col("value").alias("text")
+    columns = [f"c{i}" for i in range(_widest_header(spark, paths, fields))]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in columns))
+    records = reader.csv(paths, header=False, multiLine=True, escape='"').select(
+        F.input_file_name().alias("path"), F.monotonically_increasing_id().alias("record"), F.array(*columns).alias("cells")
     )
-    lines = files.select(
-        "path",
-        F.posexplode(F.split(F.regexp_replace("text", r"(\r?\n)+\z", ""), r"\r?\n")).alias("pos", "line"),
-    ).withColumn("cells", _csv_cells(F.col("line")))
-    header = lines.where(F.col("pos") == 0).select(
-        "path", F.transform("cells", lambda n: F.trim(n)).alias("names")
+    header = records.groupBy("path").agg(
+        F.min("record").alias("first"), F.transform(F.min_by("cells", "record"), lambda n: F.trim(n)).alias("names")
     )
-    body = lines.where(F.col("pos") > 0).join(header, "path")
-    out = [
-        F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
-        F.regexp_extract("path", r"venue=([0-9]+)", 1).cast("long").alias("venue_id"),
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-    ]
-    for name in fields:
+    keys = {
+        "file_name": F.regexp_extract("path", r"([^/]+/[^/]+)$", 1),
+        "venue_id": F.regexp_extract("path", r"venue=([0-9]+)", 1).cast("long"),
+        "line_no": (F.col("record") - F.col("first") + 1).cast("int"),
+    }
+
+    def cell(name: str) -> Column:
         position = F.array_position("names", F.lit(name))
-        out.append(F.when(position > 0, F.get("cells", (position - 1).cast("int"))).alias(name))
-    return body.select(*out)
+        return F.when(position > 0, F.nullif(F.get("cells", (position - 1).cast("int")), F.lit("")))
+
+    body = records.join(header, "path").where(F.col("record") > F.col("first"))
+    return body.select(*(keys.get(name, cell(name)).alias(name) for name in schema.fieldNames()))

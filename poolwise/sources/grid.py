@@ -31,7 +31,7 @@ def headers(grid: DataFrame) -> DataFrame:
     """One row per sheet tab: the stripped names of its first 26 header cells and
     `positions`, a map from each distinct name to the 1-based position of its last
     occurrence (the last duplicate wins)."""
-    names = F.transform(F.slice("cells", 1, MAX_COLUMNS), lambda c: strip_unicode(c))
+    names = F.transform(F.slice("cells", 1, MAX_COLUMNS), lambda c: F.coalesce(strip_unicode(c), F.lit("")))
     head = grid.where(F.col("row_no") == 0).select(
         *TAB_KEYS, F.col("venue_id").alias("header_venue_id"), names.alias("names"), F.size("cells").alias("header_cells")
     )
@@ -48,7 +48,8 @@ def _data_rows(grid: DataFrame, tab: str | None = None) -> DataFrame:
     rows = grid.where(F.col("row_no") > 0)
     if tab is not None:
         rows = rows.where(F.col("tab") == tab)
-    return rows.join(headers(grid).drop("header_venue_id"), list(TAB_KEYS), "inner")
+    # Rows of a tab without a header row stay; they have no fields, so they are refused.
+    return rows.join(headers(grid).drop("header_venue_id"), list(TAB_KEYS), "left")
 
 
 def _cell(pos: Column) -> Column:

@@ -18,7 +18,6 @@ from poolwise.plans.jobs import utc_now
 from poolwise.schemas import AUDIT_LOG, SHIFT_LINES
 from poolwise.settings import DEFAULT_SETTINGS, PoolSettings
 from poolwise.sources.exports import conform_shift_lines, rejected_shift_lines
-from poolwise.sources.tables import spread
 
 
 def start_audit_capture(
@@ -43,7 +42,7 @@ def start_audit_capture(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch feeds two writes; keep it for the second instead of reading the files again.
-        batch = spread(batch).persist()
+        batch = batch.persist()
         try:
             snapshots = audit_snapshots(conform_shift_lines(batch), utc_now(), settings=settings)
             snapshots.write.mode("overwrite").parquet(f"{audit_folder}/batch={batch_id}")

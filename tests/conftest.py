@@ -32,12 +32,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    # Tests run on one machine, so a fresh local folder stands in for shared storage.
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="poolwise-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a fresh local folder stands in for shared storage.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="poolwise-tests-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
     session.stop()
 

@@ -43,20 +43,16 @@ def empty_log(spark):
     return spark.createDataFrame([], AUDIT_LOG)
 
 
-# Five made-up business days of one venue, with three employees.
-FIVE_DAY_SHIFTS = [
-    shift("2025-06-01", "Alex", "10:00:00", 8), shift("2025-06-01", "Jordan", "11:00:00", 6),
-    shift("2025-06-01", "Sam", "12:00:00", 6),
-    shift("2025-06-02", "Alex", "10:00:00", 4, flag=True), shift("2025-06-02", "Alex", "16:00:00", 6),
-    shift("2025-06-02", "Jordan", "11:00:00", 8), shift("2025-06-02", "Sam", "12:00:00", 0),
-    shift("2025-06-03", "Alex", "10:00:00", 8), shift("2025-06-03", "Jordan", "11:00:00", 6.5),
-    shift("2025-06-03", "Sam", "12:00:00", 8),
-    shift("2025-06-04", "Alex", "10:00:00", 8), shift("2025-06-04", "Jordan", "11:00:00", 8),
-    shift("2025-06-05", "Alex", "10:00:00", 3, flag=True), shift("2025-06-05", "Jordan", "11:00:00", 8),
-    shift("2025-06-05", "Sam", "12:00:00", 8),
+# Four made-up business days of one venue: a day split 3 to 1, one with a split and a zero-hour shift, and two shared
+# equally by three people, where cents get lost in rounding.
+SHIFT_ROWS = [
+    shift("2025-09-12", "Noor", "07:30:00", 9), shift("2025-09-12", "Ines", "18:15:00", 3),
+    shift("2025-09-13", "Tomasz", "06:45:00", 2.5, flag=True), shift("2025-09-13", "Tomasz", "15:00:00", 5.5),
+    shift("2025-09-13", "Noor", "13:00:00", 8), shift("2025-09-13", "Ines", "17:00:00", 0),
+    *(shift("2025-09-14", name, "16:30:00", 5) for name in ("Noor", "Ines", "Tomasz")),
+    *(shift("2025-09-15", name, "09:00:00", 4) for name in ("Kofi", "Ines", "Noor")),
 ]
-FIVE_DAY_TAKINGS = [
-    takings("2025-06-01", 2500, 120, 180), takings("2025-06-02", 3100, 250, 90),
-    takings("2025-06-03", 2800, 80, 220), takings("2025-06-04", 1900, 60, 140),
-    takings("2025-06-05", 3200, 300, 150),
+TAKINGS_ROWS = [
+    takings("2025-09-12", 1200, 60, 36), takings("2025-09-13", 2000, 100, 20),
+    takings("2025-09-14", 1000, 50, 10), takings("2025-09-15", 100, 1, 1),
 ]

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from poolwise import entrypoints
 from poolwise.functions.arithmetic import month_start
+from poolwise.operators import reports
+from tests.rows import shift, shifts_df
 
 
 def test_staff_estimates_within_five_percent(spark, medium_folder):
@@ -32,3 +34,11 @@ def test_quantiles_within_rank_error(spark, medium_folder):
             assert v in vals
             assert sum(1 for x in vals if x <= v) >= (level - 0.01) * n
             assert sum(1 for x in vals if x >= v) >= (1 - level - 0.01) * n
+
+
+def test_small_groups_are_estimated_closely(spark):
+    shifts = shifts_df(spark, [shift("2025-09-12", "x", "09:00:00", 4)]).drop("venue_id", "employee_name")
+    people = spark.range(3_000).selectExpr("id as venue_id").crossJoin(spark.range(12).selectExpr("id as n"))
+    named = people.selectExpr("venue_id", "concat(venue_id, '/', n) as employee_name").crossJoin(shifts)
+    estimates = reports.approx_staff_per_venue_month(named)
+    assert estimates.where("abs(staff_estimate - 12) > 0.6").count() == 0

@@ -1,4 +1,4 @@
-"""The five-day scenario worked out by hand: pools, payouts and audit rows."""
+"""The four-day scenario worked out by hand: pools, payouts and audit rows."""
 
 from __future__ import annotations
 
@@ -6,35 +6,28 @@ import datetime as dt
 from decimal import Decimal
 
 from poolwise.operators import audit, checks, payouts, staging
-from tests.rows import FIVE_DAY_SHIFTS, FIVE_DAY_TAKINGS, shifts_df, takings_df
+from tests.rows import SHIFT_ROWS, TAKINGS_ROWS, shifts_df, takings_df
 
 # date, employee, hours, shifts, day hours, auto share, cash share, credit share, total
 EXPECTED_PAYOUTS = [
-    ("2025-06-01", "Alex", "8", 1, "20", "190.00", "48.00", "72.00", "310.00"),
-    ("2025-06-01", "Jordan", "6", 1, "20", "142.50", "36.00", "54.00", "232.50"),
-    ("2025-06-01", "Sam", "6", 1, "20", "142.50", "36.00", "54.00", "232.50"),
-    ("2025-06-02", "Alex", "10", 2, "18", "327.22", "138.89", "50.00", "516.11"),
-    ("2025-06-02", "Jordan", "8", 1, "18", "261.78", "111.11", "40.00", "412.89"),
-    ("2025-06-03", "Alex", "8", 1, "22.5", "189.16", "28.44", "78.22", "295.82"),
-    ("2025-06-03", "Jordan", "6.5", 1, "22.5", "153.69", "23.11", "63.56", "240.36"),
-    ("2025-06-03", "Sam", "8", 1, "22.5", "189.16", "28.44", "78.22", "295.82"),
-    ("2025-06-04", "Alex", "8", 1, "16", "180.50", "30.00", "70.00", "280.50"),
-    ("2025-06-04", "Jordan", "8", 1, "16", "180.50", "30.00", "70.00", "280.50"),
-    ("2025-06-05", "Alex", "3", 1, "19", "96.00", "47.37", "23.68", "167.05"),
-    ("2025-06-05", "Jordan", "8", 1, "19", "256.00", "126.32", "63.16", "445.47"),
-    ("2025-06-05", "Sam", "8", 1, "19", "256.00", "126.32", "63.16", "445.47"),
+    ("2025-09-12", "Noor", "9", 1, "12", "171.00", "45.00", "27.00", "243.00"),
+    ("2025-09-12", "Ines", "3", 1, "12", "57.00", "15.00", "9.00", "81.00"),
+    ("2025-09-13", "Tomasz", "8", 2, "16", "190.00", "50.00", "10.00", "250.00"),
+    ("2025-09-13", "Noor", "8", 1, "16", "190.00", "50.00", "10.00", "250.00"),
+    *(("2025-09-14", name, "5", 1, "15", "63.33", "16.67", "3.33", "83.33") for name in ("Noor", "Ines", "Tomasz")),
+    *(("2025-09-15", name, "4", 1, "12", "6.33", "0.33", "0.33", "7.00") for name in ("Kofi", "Ines", "Noor")),
 ]
 
 
 def test_pools(spark):
-    pools = staging.tip_pool(takings_df(spark, FIVE_DAY_TAKINGS)).orderBy("shift_date").collect()
+    pools = staging.tip_pool(takings_df(spark, TAKINGS_ROWS)).orderBy("shift_date").collect()
     assert [(str(r.auto_gratuity_amount), str(r.total_tip_pool)) for r in pools] == [
-        ("475.00", "775.00"), ("589.00", "929.00"), ("532.00", "832.00"), ("361.00", "561.00"), ("608.00", "1058.00"),
+        ("228.00", "324.00"), ("380.00", "500.00"), ("190.00", "250.00"), ("19.00", "21.00"),
     ]
 
 
 def test_payouts(spark):
-    rows = payouts.employee_payouts(shifts_df(spark, FIVE_DAY_SHIFTS), takings_df(spark, FIVE_DAY_TAKINGS))
+    rows = payouts.employee_payouts(shifts_df(spark, SHIFT_ROWS), takings_df(spark, TAKINGS_ROWS))
     got = sorted(
         (r.shift_date.isoformat(), r.employee_name, r.hours_worked.normalize(), r.shift_count,
          r.total_hours_all_staff.normalize(), str(r.auto_gratuity_share), str(r.cash_share), str(r.credit_share),
@@ -49,31 +42,31 @@ def test_payouts(spark):
 
 
 def test_rounding_misses_are_kept(spark):
-    rows = payouts.employee_payouts(shifts_df(spark, FIVE_DAY_SHIFTS), takings_df(spark, FIVE_DAY_TAKINGS))
-    june5 = [r for r in rows.collect() if r.shift_date == dt.date(2025, 6, 5)]
-    assert sum(r.total_payout for r in june5) == Decimal("1057.99")
-    jordan = next(r for r in june5 if r.employee_name == "Jordan")
-    assert jordan.auto_gratuity_share + jordan.cash_share + jordan.credit_share == Decimal("445.48")
+    rows = payouts.employee_payouts(shifts_df(spark, SHIFT_ROWS), takings_df(spark, TAKINGS_ROWS))
+    by_day = {}
+    for row in rows.collect():
+        by_day.setdefault(row.shift_date.day, []).append(row)
+    assert sum(r.total_payout for r in by_day[14]) == Decimal("249.99")
+    assert all(r.auto_gratuity_share + r.cash_share + r.credit_share == Decimal("6.99") for r in by_day[15])
 
 
 def test_audit_rows(spark):
-    got = audit.early_clockouts(shifts_df(spark, FIVE_DAY_SHIFTS)).collect()
+    got = audit.early_clockouts(shifts_df(spark, SHIFT_ROWS)).collect()
     assert sorted((r.shift_date.isoformat(), r.employee_name, r.clock_in.strftime("%H:%M"), r.audit_hours.normalize(), r.reason) for r in got) == sorted([
-        ("2025-06-01", "Jordan", "11:00", Decimal("6"), "short"),
-        ("2025-06-01", "Sam", "12:00", Decimal("6"), "short"),
-        ("2025-06-02", "Alex", "10:00", Decimal("4"), "flagged"),
-        ("2025-06-02", "Alex", "16:00", Decimal("6"), "short"),
-        ("2025-06-03", "Jordan", "11:00", Decimal("6.5"), "short"),
-        ("2025-06-05", "Alex", "10:00", Decimal("3"), "flagged"),
+        ("2025-09-12", "Ines", "18:15", Decimal("3"), "short"),
+        ("2025-09-13", "Tomasz", "06:45", Decimal("2.5"), "flagged"),
+        ("2025-09-13", "Tomasz", "15:00", Decimal("5.5"), "short"),
+        *(("2025-09-14", name, "16:30", Decimal("5"), "short") for name in ("Noor", "Ines", "Tomasz")),
+        *(("2025-09-15", name, "09:00", Decimal("4"), "short") for name in ("Kofi", "Ines", "Noor")),
     ])
 
 
 def test_all_checks_pass(spark):
-    shifts, tips = shifts_df(spark, FIVE_DAY_SHIFTS), takings_df(spark, FIVE_DAY_TAKINGS)
+    shifts, tips = shifts_df(spark, SHIFT_ROWS), takings_df(spark, TAKINGS_ROWS)
     relations = {
         "staged_shifts": staging.stage_shifts(shifts),
         "staged_tips": staging.stage_tips(tips),
-        "staged_audit_log": staging.stage_audit_log(audit.audit_snapshots(shifts, dt.datetime(2025, 6, 6, 3, 0))),
+        "staged_audit_log": staging.stage_audit_log(audit.audit_snapshots(shifts, dt.datetime(2025, 9, 16, 3, 0))),
         "employee_payouts": payouts.employee_payouts(shifts, tips),
     }
     suite = checks.check_suite(relations, staging.tip_pool(tips)).collect()

@@ -115,6 +115,45 @@ def test_read_export_files_round_trip(spark):
     assert exports.conform_shift_lines(lines).count() == 2
 
 
+def test_read_export_files_of_any_width(spark):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    os.makedirs(os.path.join(folder, "venue=13"))
+    spare = ",".join(f"extra{i}" for i in range(37))
+    with open(os.path.join(folder, "venue=13", "wide.csv"), "w") as fh:
+        fh.write(f"{spare},employee_name,shift_date,clock_in\n")
+        fh.write("," * 37 + '"Ana\nMaria ""A""",2024-03-07,2024-03-07 09:00\n')
+    with open(os.path.join(folder, "venue=13", "narrow.csv"), "w") as fh:
+        fh.write("shift_date,clock_in,employee_name\n2024-03-08,2024-03-08 10:00,Bo\n")
+    lines = exports.read_export_files(spark, os.path.join(folder, "venue=*", "*.csv"), "shifts")
+    got = sorted((r.file_name, r.line_no, r.employee_name, r.shift_date, r.clock_in) for r in lines.collect())
+    assert got == [
+        ("venue=13/narrow.csv", 2, "Bo", "2024-03-08", "2024-03-08 10:00"),
+        ("venue=13/wide.csv", 2, 'Ana\nMaria "A"', "2024-03-07", "2024-03-07 09:00"),
+    ]
+
+
+def test_read_roster_files(spark):
+    folder = tempfile.mkdtemp(prefix="rosters-")
+    os.makedirs(os.path.join(folder, "venue=14"))
+    with open(os.path.join(folder, "venue=14", "roster.csv"), "w") as fh:
+        fh.write("is_active,employee_name\nyes,Ana\n,Bo\n")
+    lines = exports.read_export_files(spark, os.path.join(folder, "venue=*", "*.csv"), "roster")
+    assert sorted(map(tuple, lines.collect()), key=str) == [(14, "Ana", None, "yes"), (14, "Bo", None, None)]
+
+
+def test_rows_without_a_header_are_refused_and_a_missing_header_cell_is_no_name(spark):
+    data = [
+        (1, "A" * 44, "Shifts", 1, ["2024-03-07", "Ana", "2024-03-07 09:00"]),
+        (2, "B" * 44, "Shifts", 0, ["shift_date", None, "employee_name", "clock_in"]),
+        (2, "B" * 44, "Shifts", 1, ["2024-03-07", "x", "Bo", "2024-03-07 09:00"]),
+    ]
+    g = spark.createDataFrame(data, SHEET_GRID)
+    assert [(r.venue_id, r.bad_fields) for r in grid.rejected_grid_rows(g).collect()] == [
+        (1, ["shift_date", "employee_name", "clock_in"])
+    ]
+    assert [r.employee_name for r in grid.grid_shifts(g).collect()] == ["Bo"]
+
+
 def test_both_sources_give_the_same_rows(spark):
     from poolwise.sources.extract import extract_shifts, extract_takings
 

@@ -14,7 +14,7 @@ from poolwise.schemas import SHIFT_LINES
 from poolwise.sources.exports import conform_shift_lines
 from poolwise.streaming.audit_capture import read_captured, start_audit_capture
 from poolwise.streaming.payout_mart import read_mart, start_payout_mart
-from tests.rows import FIVE_DAY_SHIFTS, FIVE_DAY_TAKINGS, shift, shifts_df, takings, takings_df
+from tests.rows import SHIFT_ROWS, TAKINGS_ROWS, shift, shifts_df, takings, takings_df
 
 
 def _lines(spark, start, rows):
@@ -56,21 +56,21 @@ def test_audit_capture_resumes_without_relogging(spark):
 
 def test_payout_mart_stays_equal_to_batch_with_late_rows(spark):
     root = shared_root(spark, "tests", "stream-" + uuid.uuid4().hex)
-    shifts_df(spark, FIVE_DAY_SHIFTS[:8]).write.parquet(f"{root}/shifts/a1")
-    takings_df(spark, FIVE_DAY_TAKINGS[:2]).write.parquet(f"{root}/takings/a1")
+    shifts_df(spark, SHIFT_ROWS[:6]).write.parquet(f"{root}/shifts/a1")
+    takings_df(spark, TAKINGS_ROWS[:2]).write.parquet(f"{root}/takings/a1")
 
     def run():
         q = start_payout_mart(spark, f"{root}/shifts/*", f"{root}/takings/*", f"{root}/state", f"{root}/mart", f"{root}/ck", files_per_batch=1)
         q.awaitTermination()
 
     run()
-    late_shifts = FIVE_DAY_SHIFTS[8:] + [shift("2025-06-01", "Late", "18:00:00", 2)]
-    late_takings = FIVE_DAY_TAKINGS[2:] + [takings("2025-06-02", 10, 0, 0)]
+    late_shifts = SHIFT_ROWS[6:] + [shift("2025-09-12", "Late", "18:00:00", 2)]
+    late_takings = TAKINGS_ROWS[2:] + [takings("2025-09-13", 10, 0, 0)]
     shifts_df(spark, late_shifts).write.parquet(f"{root}/shifts/a2")
     takings_df(spark, late_takings).write.parquet(f"{root}/takings/a2")
     run()
     expected = payouts.employee_payouts(
-        shifts_df(spark, FIVE_DAY_SHIFTS + late_shifts[-1:]), takings_df(spark, FIVE_DAY_TAKINGS + late_takings[-1:])
+        shifts_df(spark, SHIFT_ROWS + late_shifts[-1:]), takings_df(spark, TAKINGS_ROWS + late_takings[-1:])
     )
     got = read_mart(spark, f"{root}/mart")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
