@@ -173,15 +173,14 @@ def solve_configurations(demand: np.ndarray, capacity: int, rounds: int = 10) ->
     The covering program (fewest sequences so that every length is served as often as it occurs) is solved by
     multiplicative weights: a length's weight falls exponentially with the share of it already served. Each round
     prices all sequences by one dynamic program and adds, for every length, the best sequence that holds it.
-    Rounding uses each configuration a whole number of times, as far as pieces are left, and best fit on the
-    histogram places the remainder.
+    Of several ways to round the solution to whole sequences, the one with the fewest is taken.
     """
-    left = demand.astype(np.int64).copy()
-    present = np.flatnonzero(left)
+    demand = demand.astype(np.int64)
+    present = np.flatnonzero(demand)
     if not present.size:
         return []
-    lengths = np.arange(left.size)
-    served = np.zeros(left.size)
+    lengths = np.arange(demand.size)
+    served = np.zeros(demand.size)
     amounts: dict[tuple[tuple[int, int], ...], float] = {}
     for _ in range(rounds):
         share = served / np.maximum(demand, 1)
@@ -200,7 +199,19 @@ def solve_configurations(demand: np.ndarray, capacity: int, rounds: int = 10) ->
                 served[piece] += step * n
             key = tuple(sorted(counts.items()))
             amounts[key] = amounts.get(key, 0.0) + step
-
+    full = {key: amount for key, amount in amounts.items() if sum(length * n for length, n in key) == capacity}
+    plans = [_rounded(full, demand, capacity, rounding) for rounding in (np.ceil, np.round, np.floor, np.zeros_like)]
+    return min(plans, key=lambda plan: sum(configuration.times for configuration in plan))
+
+
+def _rounded(
+    amounts: dict[tuple[tuple[int, int], ...], float],
+    demand: np.ndarray,
+    capacity: int,
+    rounding: Callable[[float], float],
+) -> list[Configuration]:
+    """Use each configuration a whole number of times, as far as pieces are left, and place the rest by best fit."""
+    left = demand.copy()
     plan: list[Configuration] = []
 
     def use(counts: dict[int, int], most: float) -> None:
@@ -211,8 +222,7 @@ def solve_configurations(demand: np.ndarray, capacity: int, rounds: int = 10) ->
             plan.append(Configuration(tuple(used.tolist()), tuple(copies.tolist()), times))
 
     for key, amount in sorted(amounts.items(), key=lambda x: -x[1]):
-        if sum(length * n for length, n in key) == capacity:
-            use(dict(key), np.ceil(amount))
+        use(dict(key), float(rounding(amount)))
     while left.any():
         room, longest, counts = capacity, capacity, {}
         while (fitting := np.flatnonzero(left[: min(room, longest) + 1])).size:
