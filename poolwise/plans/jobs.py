@@ -288,7 +288,8 @@ def daily_run(
     The mart is published before the checks; a failing check then fails the run
     (DataCheckFailed) without withdrawing it. With `resume`, an unfinished run of the same date is
     completed with its original batch time, and steps it already finished are not
-    repeated (the audit append in particular is not idempotent).
+    repeated (the audit append in particular is not idempotent). A run stays unfinished until its checks pass, so a
+    retry after failed checks only repeats the checks.
     """
     run_date = run_date or (dt.date.today() - dt.timedelta(days=1))
     done: set[str] = set()
@@ -314,7 +315,8 @@ def daily_run(
         build_payout_mart(wh, settings)
         record_step(wh, run_date, batch_time, "mart")
     rows = run_checks(wh, tolerance, settings).collect()
-    record_step(wh, run_date, batch_time, "checks")
+    if all(row.failures == 0 for row in rows):
+        record_step(wh, run_date, batch_time, "checks")
     result = wh.spark.createDataFrame(rows, "check string, relation string, columns string, failures bigint")
     if fail_on_check:
         raise_on_failures(rows)

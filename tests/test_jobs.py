@@ -133,6 +133,17 @@ def test_daily_run_fails_on_checks_after_publishing(spark):
     assert wh.table("payout_mart").count() > 0
 
 
+def test_retry_after_failed_checks_repeats_only_the_checks(spark):
+    wh = _warehouse(spark)
+    lines = _shift_lines(spark, SHIFT_EXPORT)
+    repeated = _tip_lines(spark, [(1, "2025-03-02", "200", "10", None), (1, "2025-03-02", "300", "10", None)])
+    first = jobs.daily_run(wh, lines, repeated, D2, T1, fail_on_check=False).collect()
+    audited = wh.table("clockout_log").count()
+    assert any(r.failures for r in first) and audited > 0
+    jobs.daily_run(wh, lines, repeated, D2, T2, fail_on_check=False, resume=True)
+    assert wh.table("clockout_log").count() == audited
+
+
 def test_refresh_dates_equals_full_rebuild(spark):
     wh = _warehouse(spark)
     jobs.build_payout_mart(wh)
