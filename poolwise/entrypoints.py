@@ -422,3 +422,15 @@ def payout_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Totals of the payout mart by venue, month and weekday, written for a dashboard."""
     t = _t(spark, folder)
     return _exported(payroll.payout_dashboard(_payouts(t), staging.tip_pool(t.daily_takings)), "dashboard")
+
+
+def pay_period_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """What payroll owes each employee at every period close."""
+    t = _t(spark, folder)
+    return payroll.pay_period_settlement(t.shift_entries, t.daily_takings, t.pay_periods)
+
+
+def role_weight_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly gains and losses under each venue's own role weights."""
+    t = _t(spark, folder)
+    return payroll.role_weight_impact(t.shift_entries, t.daily_takings, t.staff_roster, t.role_weights)

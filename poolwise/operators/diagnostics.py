@@ -2,8 +2,8 @@
 
 Most are a filter and a projection (one codegen stage, no shuffle); the rest are
 one or two hash aggregates with partial aggregation before the shuffle. Overlap
-detection sorts only within an employee-day and compares each shift with its
-neighbours, never emitting pairs.
+detection sorts the distinct clock-ins of an employee-day and compares each with
+its neighbours, never emitting pairs.
 """
 
 from __future__ import annotations
@@ -65,25 +65,26 @@ def duplicate_shift_rows(shifts: DataFrame) -> DataFrame:
 def overlapping_shifts(shifts: DataFrame) -> DataFrame:
     """Employee-days with shifts whose [clock_in, clock_out) intervals overlap.
 
-    Sorted by clock-in within the employee-day, a shift overlaps an earlier one
-    when the latest earlier clock-out is after its clock-in, and a later one when
-    the next clock-in is before its clock-out; that covers every pair without
-    building pairs.
+    Shifts that start together always overlap, so they are first merged into one row per start. A start then overlaps an
+    earlier one when the latest earlier clock-out is after it, and a later one when its own clock-out is after the next
+    start. The sorted window holds distinct clock times only, however many rows an employee-day has.
     """
-    rows = shifts.where(F.col("clock_out") > F.col("clock_in")).select(
-        "venue_id", "shift_date", _stripped_name(), "clock_in", "clock_out"
+    keys = ["venue_id", "shift_date", "employee_name"]
+    starts = (
+        shifts.where(F.col("clock_out") > F.col("clock_in"))
+        .groupBy("venue_id", "shift_date", _stripped_name(), "clock_in")
+        .agg(F.max("clock_out").alias("clock_out"), F.count(F.lit(1)).alias("rows"))
     )
-    day = Window.partitionBy("venue_id", "shift_date", "employee_name").orderBy("clock_in", "clock_out")
+    day = Window.partitionBy(*keys).orderBy("clock_in")
     before = day.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = rows.select(
-        "venue_id", "shift_date", "employee_name",
-        (
-            F.coalesce(F.max("clock_out").over(before) > F.col("clock_in"), F.lit(False))
-            | F.coalesce(F.lead("clock_in").over(day) < F.col("clock_out"), F.lit(False))
-        ).alias("overlaps"),
+    overlaps = (
+        (F.col("rows") > 1)
+        | F.coalesce(F.max("clock_out").over(before) > F.col("clock_in"), F.lit(False))
+        | F.coalesce(F.lead("clock_in").over(day) < F.col("clock_out"), F.lit(False))
     )
-    return flagged.groupBy("venue_id", "shift_date", "employee_name").agg(
-        F.count_if("overlaps").alias("overlapping_rows"), F.count(F.lit(1)).alias("shift_rows")
+    # Of several shifts with one start, all count; of a single one, its own clock-out decides.
+    return starts.withColumn("overlapping", F.when(overlaps, F.col("rows")).otherwise(0)).groupBy(*keys).agg(
+        F.sum("overlapping").alias("overlapping_rows"), F.sum("rows").alias("shift_rows")
     ).where(F.col("overlapping_rows") > 0)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolwise.functions.arithmetic import WIDE, cents_to_money, int_div, prorate, round_ratio
-from poolwise.operators.staging import stage_shifts, tip_pool
+from poolwise.operators.staging import stage_shifts, stage_tips, tip_pool
 from poolwise.schemas import PAYOUT_COLUMNS
 from poolwise.settings import DEFAULT_SETTINGS, PoolSettings
 from poolwise.sources.roster import roster_entries
@@ -89,6 +89,24 @@ def employee_payouts(shifts: DataFrame, takings: DataFrame, settings: PoolSettin
     return split_pools(hours, tip_pool(takings, settings)).select(*PAYOUT_COLUMNS)
 
 
+def payouts_by_version(shifts: DataFrame, takings: DataFrame, settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Total payout per employee-day in several versions of the raw tables at once.
+
+    A raw row comes once per version that it is part of, with the version in place of its `loaded_at`. Each version of a
+    venue-day is split by itself, so comparing versions takes one pass over the tables instead of one per version.
+    """
+    day = [*DAY_KEYS, "version"]
+    hours = stage_shifts(shifts).withColumnRenamed("loaded_at", "version").groupBy(*day, "employee_name").agg(
+        F.sum("hours_worked").cast("decimal(20,4)").alias("hours_worked")
+    )
+    staff = hours.groupBy(*day).agg(F.sum("hours_worked").cast("decimal(20,4)").alias("total_hours_all_staff"))
+    pools = stage_tips(takings, settings).withColumnRenamed("loaded_at", "version").select(*day, "total_tip_pool")
+    payout = prorate("total_tip_pool", "hours_worked", "total_hours_all_staff")
+    return hours.join(staff.join(pools, day), day).groupBy(*day, "employee_name").agg(
+        F.sum(payout).cast("decimal(20,2)").alias("total_payout")
+    )
+
+
 def payout_report(payouts: DataFrame) -> DataFrame:
     """Every payout row ordered by date, venue and employee name (binary order)."""
     return payouts.orderBy("shift_date", "venue_id", "employee_name")

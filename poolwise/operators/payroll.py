@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolwise.functions.arithmetic import WIDE, cents_to_money, month_start, prorate, round_ratio
 from poolwise.functions.text import strip_unicode
-from poolwise.operators.payouts import DAY_KEYS, employee_payouts
-from poolwise.operators.staging import payable_hours, tip_pool
+from poolwise.operators.payouts import DAY_KEYS, EMPLOYEE_DAY_KEYS, employee_daily_hours, employee_payouts, payouts_by_version
+from poolwise.operators.staging import payable_hours, stage_shifts, tip_pool
+from poolwise.sources.roster import roster_entries
 
 SHARES = ("auto_gratuity_share", "cash_share", "credit_share", "total_payout")
 
@@ -91,3 +93,88 @@ def payout_dashboard(payouts: DataFrame, pools: DataFrame) -> DataFrame:
     return staff.alias("s").join(pool.alias("p"), same).select(
         *(f"s.{key}" for key in keys), "staff", "venue_days", "hours", "pool", "paid"
     )
+
+
+def pay_period_settlement(shifts: DataFrame, takings: DataFrame, periods: DataFrame, grace_days: int = 2) -> DataFrame:
+    """What payroll owes each employee at every period close, with corrections to periods already settled.
+
+    A close counts the rows loaded up to `grace_days` after it. Each raw row therefore belongs to all closes from the
+    first that knows it. A venue-day only changes at closes that bring it new rows, so it is split once per such close,
+    and the differences between consecutive splits are the amounts to settle.
+    """
+    by_close = Window.partitionBy("venue_id").orderBy("period_end")
+    closes = periods.select("venue_id", "period_end").distinct().select(
+        F.col("venue_id").alias("close_venue"), F.col("period_end").alias("close"),
+        F.lag("period_end").over(by_close).alias("close_before"),
+    )
+
+    def first_close(rows: DataFrame, day: Column) -> DataFrame:
+        """The rows with the first close of their venue on or after `day`."""
+        in_time = (day <= F.col("close")) & (F.col("close_before").isNull() | (day > F.col("close_before")))
+        return rows.join(closes, (F.col("venue_id") == F.col("close_venue")) & in_time).drop("close_venue", "close_before")
+
+    # greatest() passes over a missing load time.
+    known = F.greatest(F.col("shift_date"), F.date_sub(F.to_date("loaded_at"), grace_days))
+    known_shifts, known_takings = first_close(shifts, known), first_close(takings, known)
+    versions = known_shifts.select(*DAY_KEYS, "close").union(known_takings.select(*DAY_KEYS, "close")).distinct()
+    versions = versions.withColumnRenamed("close", "version")
+
+    def in_versions(rows: DataFrame) -> DataFrame:
+        part_of = rows.join(versions, list(DAY_KEYS)).where(F.col("close") <= F.col("version"))
+        return part_of.drop("loaded_at", "close").withColumnRenamed("version", "loaded_at")
+
+    totals = payouts_by_version(in_versions(known_shifts), in_versions(known_takings))
+    history = Window.partitionBy(*DAY_KEYS, "employee_name").orderBy("version")
+    change = F.col("total_payout") - F.coalesce(F.lag("total_payout").over(history), F.lit(0))
+    settled = first_close(totals.withColumn("change", change), F.col("shift_date"))
+    in_period = F.col("version") == F.col("close")
+
+    def amount(when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col("change"))), F.lit(0)).cast("decimal(20,2)")
+
+    return (
+        settled.groupBy("venue_id", F.col("version").alias("period_end"), "employee_name")
+        .agg(
+            amount(in_period).alias("current_payout"), amount(~in_period).alias("adjustment"),
+            F.sum("change").cast("decimal(20,2)").alias("amount_due"), F.bool_or(in_period).alias("paid"),
+        )
+        .where(F.col("paid") | (F.col("adjustment") != 0))
+        .drop("paid")
+    )
+
+
+def role_weight_impact(shifts: DataFrame, takings: DataFrame, roster: DataFrame, role_weights: DataFrame) -> DataFrame:
+    """Each employee's monthly gain or loss if their venue split its pools by hours times its own role weights.
+
+    A role weighs what its latest entry says on the business date. Of several roles the heaviest counts, and an employee
+    without a weighted role weighs 1.
+    """
+    def role() -> Column:
+        return F.lower(strip_unicode("role")).alias("role")
+
+    by_date = Window.partitionBy("venue_id", "role").orderBy("valid_from")
+    spans = role_weights.groupBy("venue_id", role(), "valid_from").agg(F.max("weight").alias("weight")).withColumn(
+        "valid_to", F.lead("valid_from").over(by_date)
+    )
+    roles = roster_entries(roster).where("is_active").select("venue_id", "employee_name", role()).distinct()
+    weights = roles.join(spans, ["venue_id", "role"]).select(
+        F.col("venue_id").alias("w_venue"), F.col("employee_name").alias("w_name"), "valid_from", "valid_to", "weight"
+    )
+    day = F.col("shift_date")
+    holds = (
+        (F.col("venue_id") == F.col("w_venue")) & (F.col("employee_name") == F.col("w_name"))
+        & (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    )
+    worked = employee_daily_hours(stage_shifts(shifts)).join(weights, holds, "left").groupBy(*EMPLOYEE_DAY_KEYS, "hours_worked").agg(
+        (F.col("hours_worked") * F.coalesce(F.max("weight"), F.lit(1).cast("decimal(5,2)"))).cast("decimal(26,6)").alias("weighted")
+    )
+    staff = worked.groupBy(*DAY_KEYS).agg(
+        F.sum("hours_worked").cast("decimal(20,4)").alias("all_hours"), F.sum("weighted").cast("decimal(26,6)").alias("all_weighted")
+    )
+    paired = worked.join(staff.join(tip_pool(takings), list(DAY_KEYS)).select(*DAY_KEYS, "all_hours", "all_weighted", "total_tip_pool"), list(DAY_KEYS))
+    product = (F.col("total_tip_pool") * 100).cast(WIDE) * (F.col("weighted") * 1_000_000).cast(WIDE)
+    weighted_payout = cents_to_money(round_ratio(product.cast(WIDE), (F.col("all_weighted") * 1_000_000).cast(WIDE)))
+    return paired.groupBy("venue_id", "employee_name", month_start("shift_date").alias("month")).agg(
+        F.sum(prorate("total_tip_pool", "hours_worked", "all_hours")).cast("decimal(20,2)").alias("hours_payout"),
+        F.sum(weighted_payout).cast("decimal(20,2)").alias("weighted_payout"),
+    ).withColumn("change", (F.col("weighted_payout") - F.col("hours_payout")).cast("decimal(20,2)"))

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolwise.functions.arithmetic import month_start, ntz_literal, week_start
-from poolwise.operators.payouts import employee_payouts
+from poolwise.operators.payouts import payouts_by_version
 from poolwise.operators.staging import stage_shifts
 from poolwise.settings import DEFAULT_SETTINGS, PoolSettings
 
@@ -127,29 +127,26 @@ def payout_corrections(
 ) -> DataFrame:
     """Per employee-day payout totals before and after the rows loaded since `cutoff`.
 
-    Pools are per venue-day, so only venue-days touched by a late row can change;
-    both marts are computed for those venue-days only (a semi join on the late
-    keys), which keeps the work proportional to the late data.
+    Pools are per venue-day, so only venue-days with a late row can change. Their rows are split in both versions in one
+    pass, which keeps the work proportional to the late data.
     """
+    days = ["venue_id", "shift_date"]
     touched = late_venue_days(shifts, takings, cutoff)
-    s = shifts.join(touched, ["venue_id", "shift_date"], "left_semi")
-    t = takings.join(touched, ["venue_id", "shift_date"], "left_semi")
-    keys = ["venue_id", "shift_date", "employee_name"]
-
-    def totals(sh: DataFrame, tk: DataFrame, name: str) -> DataFrame:
-        return employee_payouts(sh, tk, settings).groupBy(*keys).agg(
-            F.sum("total_payout").cast("decimal(20,2)").alias(name)
-        )
-
-    before = totals(loaded_by(s, cutoff), loaded_by(t, cutoff), "before_total")
-    after = totals(s, t, "after_total")
-    both = before.join(after, keys, "full_outer")
-    change = (F.coalesce("after_total", F.lit(0)) - F.coalesce("before_total", F.lit(0))).cast("decimal(20,2)")
-    return both.where(~F.col("before_total").eqNullSafe(F.col("after_total"))).select(
-        *keys, "before_total", "after_total", change.alias("change")
-    )
 
+    def versions(rows: DataFrame) -> DataFrame:
+        late = F.coalesce(F.col("loaded_at") > ntz_literal(cutoff), F.lit(False))
+        parts = F.when(late, F.array(F.lit("after"))).otherwise(F.array(F.lit("before"), F.lit("after")))
+        others = [name for name in rows.columns if name != "loaded_at"]
+        return rows.join(touched, days, "left_semi").select(*others, F.explode(parts).alias("loaded_at"))
+
+    def total(version: str) -> Column:
+        return F.sum(F.when(F.col("version") == version, F.col("total_payout"))).cast("decimal(20,2)").alias(f"{version}_total")
 
+    both = payouts_by_version(versions(shifts), versions(takings), settings).groupBy(*days, "employee_name").agg(
+        total("before"), total("after")
+    )
+    change = (F.coalesce("after_total", F.lit(0)) - F.coalesce("before_total", F.lit(0))).cast("decimal(20,2)")
+    return both.where(~F.col("before_total").eqNullSafe(F.col("after_total"))).withColumn("change", change)
 
 
 def load_counts(shifts: DataFrame, takings: DataFrame, log: DataFrame) -> DataFrame:

@@ -82,6 +82,20 @@ PAY_PERIODS = _struct(
     ("period_end", T.DateType()),
 )
 
+ROLE_WEIGHTS = _struct(
+    ("venue_id", T.LongType()),
+    ("role", T.StringType()),
+    ("weight", T.DecimalType(5, 2)),
+    ("valid_from", T.DateType()),
+)
+
+EMPLOYEES = _struct(
+    ("venue_id", T.LongType()),
+    ("employee_name", T.StringType()),
+    ("role", T.StringType()),
+    ("is_active", T.BooleanType()),
+)
+
 SHEET_GRID = _struct(
     ("venue_id", T.LongType()),
     ("sheet_id", T.StringType()),
@@ -126,4 +140,5 @@ RAW_TABLES = {
     "staff_roster": ROSTER,
     "sheet_grid": SHEET_GRID,
     "pay_periods": PAY_PERIODS,
+    "role_weights": ROLE_WEIGHTS,
 }

@@ -9,7 +9,9 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("shift_entries", "daily_takings", "clockout_log", "shift_csv", "tip_csv", "staff_roster", "sheet_grid")
+TABLES = (
+    "shift_entries", "daily_takings", "clockout_log", "shift_csv", "tip_csv", "staff_roster", "sheet_grid", "pay_periods", "role_weights",
+)
 
 
 def _norm(v):
