@@ -16,8 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolwise.operators import audit, checks, diagnostics, payouts, payroll, reports, staging
-from poolwise.plans import jobs
+from poolwise.operators import audit, backfill, checks, diagnostics, payouts, payroll, reports, staging
+from poolwise.plans import jobs, layers
 from poolwise.plans.warehouse import Warehouse, shared_root
 from poolwise.sources import exports, grid, roster
 from poolwise.sources.tables import Tables
@@ -321,18 +321,14 @@ def extract_counts(spark: SparkSession, folder: str) -> DataFrame:
 def replace_shifts_date(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     wh = open_workspace(spark, folder, "replace-shifts", ("shift_entries",))
-    d = run_date_of(t)
-    batch = jobs.extract_exports(wh, t.shift_csv, t.tip_csv, [d])
-    jobs.replace_shift_dates(wh, batch, [d], jobs.utc_now())
+    jobs.replace_shift_dates(wh, jobs.extract_batch(wh, [run_date_of(t)], shift_lines=t.shift_csv), jobs.utc_now())
     return wh.table("shift_entries")
 
 
 def replace_tips_date(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     wh = open_workspace(spark, folder, "replace-tips", ("daily_takings",))
-    d = run_date_of(t)
-    batch = jobs.extract_exports(wh, t.shift_csv, t.tip_csv, [d])
-    jobs.replace_tip_dates(wh, batch, [d], jobs.utc_now())
+    jobs.replace_tip_dates(wh, jobs.extract_batch(wh, [run_date_of(t)], tip_lines=t.tip_csv), jobs.utc_now())
     return wh.table("daily_takings")
 
 
@@ -434,3 +430,30 @@ def role_weight_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly gains and losses under each venue's own role weights."""
     t = _t(spark, folder)
     return payroll.role_weight_impact(t.shift_entries, t.daily_takings, t.staff_roster, t.role_weights)
+
+
+def backfill_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue-dates whose raw tables no longer match their sources."""
+    t = _t(spark, folder)
+    return backfill.backfill_candidates(t.shift_csv, t.tip_csv, t.sheet_grid, t.shift_entries, t.daily_takings)
+
+
+def daily_run_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, audit and pay out every venue and date from the venue's own source."""
+    t = _t(spark, folder)
+    wh = open_workspace(spark, folder, "all-sources")
+    return jobs.run_all_sources(wh, t.shift_csv, t.tip_csv, t.sheet_grid, jobs.utc_now(), fail_on_check=False)
+
+
+def load_roster_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the employees of every venue with those of its roster file."""
+    t = _t(spark, folder)
+    return jobs.load_roster(open_workspace(spark, folder, "roster", ()), t.staff_roster, jobs.utc_now().date())
+
+
+def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the views and the mart, and list what a later session finds under their names."""
+    wh = open_workspace(spark, folder, "layers")
+    jobs.build_payout_mart(wh)
+    found = layers.published_layers(spark.newSession(), wh)
+    return spark.createDataFrame(found.collect(), found.schema)

@@ -92,14 +92,16 @@ def parse_decimal(col: Column | str, precision: int, scale: int) -> Column:
     return read_decimal(strip_unicode(_c(col)), precision, scale)
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Return the same rows, emitted by a one-row generator so later filters stay above it.
+def fence(df: DataFrame, *keys: str) -> DataFrame:
+    """Return the same rows, their parsed columns emitted by a one-row generator so later filters stay above it.
 
     Catalyst pushes a filter below the projections it reads by substituting each
     projected column with its expression. Over parsed text that would repeat every
     strip, regular expression and split inside the filter, and can grow the
     generated code past the JVM's method size limit. Columns produced by a
     generator cannot be substituted, so filters written after the fence (quarantine
-    splits, date selections, audit rules) run on the parsed values.
+    splits, date selections, audit rules) run on the parsed values. The `keys` are passed on outside the generator, so
+    filters on them still reach the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    parsed = [F.col(c) for c in df.columns if c not in keys]
+    return df.select(*keys, F.inline(F.array(F.struct(*parsed))))

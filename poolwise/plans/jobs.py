@@ -10,7 +10,7 @@ log so that a restarted run neither repeats the append nor skips a step.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -19,25 +19,14 @@ from pyspark.sql import functions as F
 from poolwise.functions.arithmetic import ntz_literal
 from poolwise.operators.audit import audit_snapshots, new_events
 from poolwise.operators.checks import DEFAULT_TOLERANCE, DataCheckFailed, check_suite, raise_on_failures
-from poolwise.operators.payouts import daily_staff_hours, employee_daily_hours, employee_payouts
+from poolwise.operators.payouts import employee_payouts
 from poolwise.operators.staging import stage_audit_log, stage_shifts, stage_tips, tip_pool
+from poolwise.plans.layers import publish_views
 from poolwise.plans.warehouse import RUN_LOG, Warehouse
 from poolwise.settings import DEFAULT_SETTINGS, PoolSettings
-from poolwise.sources.exports import (
-    conform_shift_lines,
-    conform_tip_lines,
-    export_venues,
-    for_dates,
-    rejected_shift_lines,
-    rejected_tip_lines,
-)
-from poolwise.sources.grid import grid_shifts, grid_tips, rejected_grid_rows
-
-SHIFT_TABLE_COLUMNS = (
-    "shift_date", "venue_id", "employee_name", "clock_in", "clock_out", "hours_worked", "is_mid_shift_clockout",
-)
-TIP_TABLE_COLUMNS = ("shift_date", "venue_id", "gross_sales", "cash_tips", "credit_tips")
-
+from poolwise.sources.exports import conform_shift_lines, conform_tip_lines, export_venues, for_dates, stated_dates
+from poolwise.sources.extract import SHIFT_COLUMNS, TAKINGS_COLUMNS, accepted, read_rows, source_venues
+from poolwise.sources.roster import read_roster_lines
 
 def utc_now() -> dt.datetime:
     """The current UTC time as a naive datetime, truncated to microseconds."""
@@ -46,56 +35,65 @@ def utc_now() -> dt.datetime:
 
 def latest_export_date(shift_lines: DataFrame, tip_lines: DataFrame) -> dt.date | None:
     """The latest business date any conforming export line states (one scalar)."""
-    dates = conform_shift_lines(shift_lines).select("shift_date").unionByName(
-        conform_tip_lines(tip_lines).select("shift_date")
-    )
-    return dates.agg(F.max("shift_date")).first()[0]
+    return stated_dates(shift_lines, tip_lines).agg(F.max("shift_date")).first()[0]
 
 
 @dataclass
-class ExportBatch:
-    """One extract of the export files for some business dates, staged once."""
+class Batch:
+    """One extract of the sources for some business dates: every source is parsed once and kept in typed form."""
 
-    shifts: DataFrame
-    tips: DataFrame
-    shift_venues: DataFrame
-    tip_venues: DataFrame
+    dates: list[dt.date]
+    shifts: DataFrame | None
+    tips: DataFrame | None
+    venues: DataFrame
+    blocked: DataFrame
 
-    @property
-    def venues(self) -> DataFrame:
-        return self.shift_venues.unionByName(self.tip_venues).distinct()
 
+def quarantine(wh: Warehouse, refused: DataFrame, sources: list[str], run_date: dt.date) -> None:
+    """Record refused lines under the run's date, in place of earlier ones from the same sources."""
+    earlier = wh.table("quarantine").where((F.col("run_date") == F.lit(run_date)) & ~F.col("source").isin(sources))
+    fresh = refused.select("source", "file_name", "line_no", "venue_id", "bad_fields", F.lit(run_date).alias("run_date"))
+    wh.replace_dates("quarantine", earlier.unionByName(fresh), [run_date])
 
-def extract_exports(
-    wh: Warehouse, shift_lines: DataFrame, tip_lines: DataFrame, dates: list[dt.date], quarantine_date: dt.date | None = None
-) -> ExportBatch:
-    """Conform the export lines of `dates` and quarantine refused lines, before any write.
 
-    Refused lines cannot be placed on a date (their date may be unreadable), so all
-    of them are recorded in the quarantine table under the run's date.
+def extract_batch(
+    wh: Warehouse,
+    dates: list[dt.date] | None,
+    shift_lines: DataFrame | None = None,
+    tip_lines: DataFrame | None = None,
+    sheets: DataFrame | None = None,
+) -> Batch:
+    """Parse the given sources once, before any write, and quarantine what they refuse.
+
+    Without `dates`, all dates that the sources hold are taken. Refused rows may have no readable date, so all of them
+    are recorded under the last date. Export lines of venues with a spreadsheet are left out.
     """
-    batch = ExportBatch(
-        shifts=wh.stage(for_dates(conform_shift_lines(shift_lines), dates), "shift_batch"),
-        tips=wh.stage(for_dates(conform_tip_lines(tip_lines), dates), "tip_batch"),
-        shift_venues=wh.stage(export_venues(shift_lines), "shift_venues"),
-        tip_venues=wh.stage(export_venues(tip_lines), "tip_venues"),
-    )
-    run_date = quarantine_date or max(dates)
-    rejected = rejected_shift_lines(shift_lines).withColumn("source", F.lit("shift_csv")).unionByName(
-        rejected_tip_lines(tip_lines).withColumn("source", F.lit("tip_csv"))
-    ).withColumn("run_date", F.lit(run_date))
-    wh.replace_dates("quarantine", rejected, [run_date])
-    return batch
+    given = {"shifts": shift_lines, "takings": tip_lines}
+    staged = {
+        kind: wh.stage(read_rows(kind, lines, sheets), f"{kind}_rows")
+        for kind, lines in given.items() if lines is not None or sheets is not None
+    }
+    typed = {kind: accepted(rows) for kind, rows in staged.items()}
+    if dates is None:
+        dates = sorted({row[0] for rows in typed.values() for row in rows.select("shift_date").distinct().collect()})
+    refused = None
+    for rows in staged.values():
+        bad = rows.where(F.size("bad_fields") > 0)
+        refused = bad if refused is None else refused.unionByName(bad, allowMissingColumns=True)
+    quarantine(wh, refused, ["shift_csv", "tip_csv", "sheet_grid"], max(dates, default=utc_now().date()))
+    batch = {kind: for_dates(rows, dates) for kind, rows in typed.items()}
+    venues = wh.stage(source_venues(sheets, *(staged[kind] for kind, lines in given.items() if lines is not None)), "venues")
+    return Batch(dates, batch.get("shifts"), batch.get("takings"), venues, refused.select("venue_id").distinct())
 
 
 def shift_rows(typed_shifts: DataFrame, batch_time: dt.datetime) -> DataFrame:
     """Typed shift rows as raw-table rows loaded at `batch_time`."""
-    return typed_shifts.select(*SHIFT_TABLE_COLUMNS, ntz_literal(batch_time).alias("loaded_at"))
+    return typed_shifts.select(*SHIFT_COLUMNS, ntz_literal(batch_time).alias("loaded_at"))
 
 
 def takings_rows(typed_tips: DataFrame, batch_time: dt.datetime) -> DataFrame:
     """Typed takings rows as raw-table rows loaded at `batch_time`."""
-    return typed_tips.select(*TIP_TABLE_COLUMNS, ntz_literal(batch_time).alias("loaded_at"))
+    return typed_tips.select(*TAKINGS_COLUMNS, ntz_literal(batch_time).alias("loaded_at"))
 
 
 def _count_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -109,18 +107,14 @@ def _with_counts(base: DataFrame, keys: list[str], **counted: DataFrame) -> Data
     return out
 
 
-def replace_shift_dates(wh: Warehouse, batch: ExportBatch, dates: list[dt.date], batch_time: dt.datetime, venues: DataFrame | None = None) -> None:
-    """Replace `dates` of the batch's venues in the shift table with the batch rows."""
-    wh.replace_venue_dates(
-        "shift_entries", shift_rows(batch.shifts, batch_time), dates, batch.shift_venues if venues is None else venues
-    )
+def replace_shift_dates(wh: Warehouse, batch: Batch, batch_time: dt.datetime) -> None:
+    """Replace the batch's dates in the shift table, for the batch's venues, with its rows."""
+    wh.replace_venue_dates("shift_entries", shift_rows(batch.shifts, batch_time), batch.dates, batch.venues)
 
 
-def replace_tip_dates(wh: Warehouse, batch: ExportBatch, dates: list[dt.date], batch_time: dt.datetime, venues: DataFrame | None = None) -> None:
-    """Replace `dates` of the batch's venues in the takings table with the batch rows."""
-    wh.replace_venue_dates(
-        "daily_takings", takings_rows(batch.tips, batch_time), dates, batch.tip_venues if venues is None else venues
-    )
+def replace_tip_dates(wh: Warehouse, batch: Batch, batch_time: dt.datetime) -> None:
+    """Replace the batch's dates in the takings table, for the batch's venues, with its rows."""
+    wh.replace_venue_dates("daily_takings", takings_rows(batch.tips, batch_time), batch.dates, batch.venues)
 
 
 def capture_audit(wh: Warehouse, typed_shifts: DataFrame, batch_time: dt.datetime, settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -144,37 +138,88 @@ def append_new_events(wh: Warehouse, typed_shifts: DataFrame, batch_time: dt.dat
 
 def load_raw_tables(wh: Warehouse, shift_lines: DataFrame, tip_lines: DataFrame, run_date: dt.date, batch_time: dt.datetime) -> DataFrame:
     """Replace `run_date` of every export venue in both raw tables; counts per venue."""
-    batch = extract_exports(wh, shift_lines, tip_lines, [run_date])
-    venues = wh.stage(batch.venues, "venues")
-    replace_shift_dates(wh, batch, [run_date], batch_time, venues)
-    replace_tip_dates(wh, batch, [run_date], batch_time, venues)
-    return _with_counts(venues, ["venue_id"], shifts_loaded=batch.shifts, tips_loaded=batch.tips)
+    batch = extract_batch(wh, [run_date], shift_lines, tip_lines)
+    replace_shift_dates(wh, batch, batch_time)
+    replace_tip_dates(wh, batch, batch_time)
+    return _with_counts(batch.venues.select("venue_id"), ["venue_id"], shifts_loaded=batch.shifts, tips_loaded=batch.tips)
 
 
 def load_and_audit(wh: Warehouse, shift_lines: DataFrame, tip_lines: DataFrame, run_date: dt.date, batch_time: dt.datetime,
-                   settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
+                   settings: PoolSettings = DEFAULT_SETTINGS, sheets: DataFrame | None = None) -> DataFrame:
     """One extract feeds the raw-table load and the audit append; counts per venue."""
-    return backfill(wh, shift_lines, tip_lines, [run_date], batch_time, settings).drop("shift_date")
+    return backfill(wh, shift_lines, tip_lines, [run_date], batch_time, settings, sheets).drop("shift_date")
+
+
+def _load_and_audit_dates(wh: Warehouse, batch: Batch, batch_time: dt.datetime, settings: PoolSettings) -> DataFrame:
+    """Load and audit a batch; counts per venue, source and date."""
+    replace_shift_dates(wh, batch, batch_time)
+    replace_tip_dates(wh, batch, batch_time)
+    audited = capture_audit(wh, batch.shifts, batch_time, settings)
+    days = F.array(*[F.lit(d) for d in batch.dates]).cast("array<date>")
+    return _with_counts(
+        batch.venues.select("venue_id", F.explode(days).alias("shift_date"), "source"), ["venue_id", "shift_date"],
+        shifts_loaded=batch.shifts, tips_loaded=batch.tips, audits_appended=audited,
+    )
 
 
 def backfill(wh: Warehouse, shift_lines: DataFrame, tip_lines: DataFrame, dates: list[dt.date], batch_time: dt.datetime,
-             settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Load and audit a list of dates in one job; counts per export venue and date.
+             settings: PoolSettings = DEFAULT_SETTINGS, sheets: DataFrame | None = None) -> DataFrame:
+    """Load and audit a list of dates in one job; counts per venue and date.
 
     All dates are replaced in one partition overwrite per table, and a requested
     date with no lines is cleared. Re-running after a stop rebuilds the same raw
     tables; audit rows of re-run dates are appended again, as a fresh run would.
+    Venues with rows in `sheets` are read from there.
     """
-    dates = sorted(set(dates))
-    batch = extract_exports(wh, shift_lines, tip_lines, dates)
-    venues = wh.stage(batch.venues, "venues")
-    replace_shift_dates(wh, batch, dates, batch_time, venues)
-    replace_tip_dates(wh, batch, dates, batch_time, venues)
-    audited = capture_audit(wh, batch.shifts, batch_time, settings)
-    grid = venues.select("venue_id", F.explode(F.array(*[F.lit(d) for d in dates])).alias("shift_date"))
-    return _with_counts(
-        grid, ["venue_id", "shift_date"],
-        shifts_loaded=batch.shifts, tips_loaded=batch.tips, audits_appended=audited,
+    batch = extract_batch(wh, sorted(set(dates)), shift_lines, tip_lines, sheets)
+    return _load_and_audit_dates(wh, batch, batch_time, settings).drop("source")
+
+
+def run_all_sources(
+    wh: Warehouse,
+    shift_lines: DataFrame,
+    tip_lines: DataFrame,
+    sheets: DataFrame,
+    batch_time: dt.datetime,
+    dates: list[dt.date] | None = None,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    fail_on_check: bool = True,
+    settings: PoolSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Load, audit and pay out every venue from its own source, then run all checks.
+
+    Takes all dates that the sources hold unless `dates` names some. Returns what each venue and date brought and what
+    it pays. The mart is published before the checks, whose failures fail the run.
+    """
+    batch = extract_batch(wh, dates, shift_lines, tip_lines, sheets)
+    loaded = _load_and_audit_dates(wh, batch, batch_time, settings)
+    paid = build_payout_mart(wh, settings).groupBy("venue_id", "shift_date").agg(
+        F.count("*").alias("payout_rows"), F.sum("total_payout").alias("paid")
+    )
+    failures = run_checks(wh, tolerance, settings).collect()
+    if fail_on_check:
+        raise_on_failures(failures)
+    return loaded.join(paid, ["venue_id", "shift_date"], "left").select(
+        *loaded.columns, F.coalesce("payout_rows", F.lit(0)).alias("payout_rows"),
+        F.coalesce("paid", F.lit(0)).cast("decimal(20,2)").alias("paid"),
+    )
+
+
+def load_roster(wh: Warehouse, roster_lines: DataFrame, run_date: dt.date) -> DataFrame:
+    """Replace the employees of every venue that sent roster lines, and quarantine refused lines; counts per venue."""
+    lines = wh.stage(read_roster_lines(roster_lines), "roster_lines")
+    fits = F.size("bad_fields") == 0
+    refused = lines.where(~fits).select(
+        F.lit("staff_roster").alias("source"), F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"), "venue_id", "bad_fields",
+    )
+    quarantine(wh, refused, ["staff_roster"], run_date)
+    others = wh.table("employees").join(lines.select("venue_id").distinct(), "venue_id", "left_anti")
+    employees = others.unionByName(lines.where(fits).drop("bad_fields"))
+    wh.rebuild("employees", wh.stage(employees, "employees"))
+    return lines.groupBy("venue_id").agg(
+        F.count("*").alias("lines_read"), F.count_if(fits).alias("employees_loaded"),
+        F.count_if(fits & F.col("is_active")).alias("active_loaded"), F.count_if(~fits).alias("lines_rejected"),
     )
 
 
@@ -194,18 +239,20 @@ def load_from_sheets(wh: Warehouse, grid: DataFrame, run_date: dt.date, batch_ti
     A venue whose sheet has any refused data row, on any date, is blocked and
     keeps its rows; the others are replaced, an empty batch clearing the date.
     """
-    sheet_venues = grid.select("venue_id").distinct()
-    blocked = rejected_grid_rows(grid).select("venue_id").distinct().withColumn("blocked", F.lit(True))
+    batch = extract_batch(wh, [run_date], sheets=grid)
+    blocked = batch.blocked.withColumn("blocked", F.lit(True))
     status = wh.stage(
-        sheet_venues.join(blocked, "venue_id", "left").select("venue_id", F.col("blocked").isNull().alias("loaded")),
+        batch.venues.join(blocked, "venue_id", "left").select("venue_id", F.col("blocked").isNull().alias("loaded")),
         "sheet_venues",
     )
     loaded = status.where("loaded").select("venue_id")
-    shifts = wh.stage(grid_shifts(grid).where(F.col("shift_date") == F.lit(run_date)).join(loaded, "venue_id", "left_semi"), "sheet_shifts")
-    tips = wh.stage(grid_tips(grid).where(F.col("shift_date") == F.lit(run_date)).join(loaded, "venue_id", "left_semi"), "sheet_tips")
-    wh.replace_venue_dates("shift_entries", shift_rows(shifts, batch_time), [run_date], loaded)
-    wh.replace_venue_dates("daily_takings", takings_rows(tips, batch_time), [run_date], loaded)
-    return _with_counts(status, ["venue_id"], shifts_loaded=shifts, tips_loaded=tips)
+    free = replace(
+        batch, venues=loaded, shifts=batch.shifts.join(loaded, "venue_id", "left_semi"),
+        tips=batch.tips.join(loaded, "venue_id", "left_semi"),
+    )
+    replace_shift_dates(wh, free, batch_time)
+    replace_tip_dates(wh, free, batch_time)
+    return _with_counts(status, ["venue_id"], shifts_loaded=free.shifts, tips_loaded=free.tips)
 
 
 def staged_relations(wh: Warehouse, settings: PoolSettings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
@@ -218,24 +265,6 @@ def staged_relations(wh: Warehouse, settings: PoolSettings = DEFAULT_SETTINGS) -
     }
 
 
-def publish_views(wh: Warehouse, settings: PoolSettings = DEFAULT_SETTINGS) -> dict[str, str]:
-    """Register the staged and intermediate relations as views named after the database."""
-    shifts = stage_shifts(wh.table("shift_entries"))
-    views = {
-        "staged_shifts": shifts,
-        "staged_tips": stage_tips(wh.table("daily_takings"), settings),
-        "staged_audit_log": stage_audit_log(wh.table("clockout_log")),
-        "employee_daily_hours": employee_daily_hours(shifts),
-        "daily_staff_hours": daily_staff_hours(shifts),
-        "daily_tip_pool": tip_pool(wh.table("daily_takings"), settings),
-    }
-    names = {}
-    for name, df in views.items():
-        names[name] = f"{wh.database}_{name}"
-        df.createOrReplaceTempView(names[name])
-    return names
-
-
 def build_payout_mart(wh: Warehouse, settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Publish the views and rebuild the payout mart in full from the raw tables."""
     publish_views(wh, settings)
@@ -282,6 +311,7 @@ def daily_run(
     fail_on_check: bool = True,
     resume: bool = False,
     settings: PoolSettings = DEFAULT_SETTINGS,
+    sheets: DataFrame | None = None,
 ) -> DataFrame:
     """Load and audit a date (yesterday by default), rebuild the mart, run all checks.
 
@@ -301,15 +331,13 @@ def daily_run(
     if "started" not in done:
         record_step(wh, run_date, batch_time, "started")
     if not {"load", "audit"} <= done:
-        batch = extract_exports(wh, shift_lines, tip_lines, [run_date])
+        batch = extract_batch(wh, [run_date], shift_lines, tip_lines, sheets)
         if "load" not in done:
-            venues = wh.stage(batch.venues, "venues")
-            replace_shift_dates(wh, batch, [run_date], batch_time, venues)
-            replace_tip_dates(wh, batch, [run_date], batch_time, venues)
+            replace_shift_dates(wh, batch, batch_time)
+            replace_tip_dates(wh, batch, batch_time)
             record_step(wh, run_date, batch_time, "load")
-        if "audit" not in done and not _audit_landed(wh, run_date, batch_time):
-            capture_audit(wh, batch.shifts, batch_time, settings)
         if "audit" not in done:
+            _complete_audit(wh, batch.shifts, run_date, batch_time, settings)
             record_step(wh, run_date, batch_time, "audit")
     if "mart" not in done:
         build_payout_mart(wh, settings)
@@ -323,9 +351,14 @@ def daily_run(
     return result
 
 
-def _audit_landed(wh: Warehouse, run_date: dt.date, batch_time: dt.datetime) -> bool:
-    """True when this run's audit rows are already in the log (a stop right after the append)."""
-    landed = wh.table("clockout_log").where(
-        (F.col("shift_date") == F.lit(run_date)) & (F.col("snapshot_timestamp") == ntz_literal(batch_time))
-    )
-    return landed.limit(1).count() > 0
+def _complete_audit(wh: Warehouse, shifts: DataFrame, run_date: dt.date, batch_time: dt.datetime, settings: PoolSettings) -> None:
+    """Append this run's audit rows unless an earlier try did; what a stopped append left behind is replaced."""
+    logged = wh.table("clockout_log").where(F.col("shift_date") == F.lit(run_date))
+    own = F.col("snapshot_timestamp").eqNullSafe(ntz_literal(batch_time))
+    landed = logged.where(own).count()
+    if not landed:
+        capture_audit(wh, shifts, batch_time, settings)
+        return
+    snapshots = audit_snapshots(shifts, batch_time, settings=settings)
+    if landed != snapshots.count():
+        wh.replace_dates("clockout_log", logged.where(~own).unionByName(snapshots), [run_date])

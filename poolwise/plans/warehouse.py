@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from poolwise.schemas import AUDIT_LOG, PAYOUTS, SHIFTS, TAKINGS
+from poolwise.schemas import AUDIT_LOG, EMPLOYEES, PAYOUTS, SHIFTS, TAKINGS
 
 QUARANTINE = T.StructType([
     T.StructField("source", T.StringType()),
@@ -43,7 +43,7 @@ RUN_LOG = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
 ])
 
-# Table name -> (schema, partition column).
+# Table name -> (schema, partition column, if any).
 TABLES = {
     "shift_entries": (SHIFTS, "shift_date"),
     "daily_takings": (TAKINGS, "shift_date"),
@@ -51,10 +51,11 @@ TABLES = {
     "payout_mart": (PAYOUTS, "shift_date"),
     "quarantine": (QUARANTINE, "run_date"),
     "run_log": (RUN_LOG, "run_date"),
+    "employees": (EMPLOYEES, None),
 }
 
 # Tables written a few rows at a time, where a range layout would cost more than it saves.
-SMALL_TABLES = ("run_log",)
+SMALL_TABLES = ("run_log", "employees")
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
@@ -85,9 +86,9 @@ class Warehouse:
         for name, (schema, part) in TABLES.items():
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {wh.name(name)} ({_ddl(schema)}) USING parquet "
-                f"PARTITIONED BY (`{part}`) LOCATION '{wh.location(name)}'"
+                + (f"PARTITIONED BY (`{part}`) " if part else "") + f"LOCATION '{wh.location(name)}'"
             )
-            if wh._exists(wh.location(name)):
+            if part and wh._exists(wh.location(name)):
                 spark.sql(f"ALTER TABLE {wh.name(name)} RECOVER PARTITIONS")
         return wh
 

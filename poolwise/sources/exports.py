@@ -34,7 +34,8 @@ def _stripped(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
 SHIFT_TEXT = ("shift_date", "employee_name", "clock_in", "clock_out", "hours_worked", "is_mid_shift_clockout")
 
 
-def _shift_fields(lines: DataFrame) -> DataFrame:
+def read_shift_lines(lines: DataFrame) -> DataFrame:
+    """Every line as a typed shift row, with the required fields that it fails in `bad_fields`."""
     texts = with_clock(with_clock(_stripped(lines, SHIFT_TEXT), "_t_clock_in", "clock_in"), "_t_clock_out", "clock_out")
     typed = texts.select(
         *LINE_KEYS,
@@ -50,7 +51,7 @@ def _shift_fields(lines: DataFrame) -> DataFrame:
         ("employee_name", F.col("employee_name").isNull()),
         ("clock_in", F.col("clock_in").isNull()),
     )
-    return fence(typed.withColumn("bad_fields", bad))
+    return fence(typed.withColumn("bad_fields", bad), *LINE_KEYS)
 
 
 SHIFT_OUTPUT = (
@@ -65,18 +66,19 @@ def conform_shift_lines(lines: DataFrame) -> DataFrame:
     A line conforms when its date and clock-in read and its name is present. An
     unreadable clock-out or hours become NULL, and the flag is lenient.
     """
-    return _shift_fields(lines).where(F.size("bad_fields") == 0).select(*SHIFT_OUTPUT)
+    return read_shift_lines(lines).where(F.size("bad_fields") == 0).select(*SHIFT_OUTPUT)
 
 
 def rejected_shift_lines(lines: DataFrame) -> DataFrame:
     """Lines refused by `conform_shift_lines`, with the failing required fields."""
-    return _shift_fields(lines).where(F.size("bad_fields") > 0).select(*LINE_KEYS, "bad_fields")
+    return read_shift_lines(lines).where(F.size("bad_fields") > 0).select(*LINE_KEYS, "bad_fields")
 
 
 TIP_TEXT = ("shift_date", "gross_sales", "cash_tips", "credit_tips")
 
 
-def _tip_fields(lines: DataFrame) -> DataFrame:
+def read_tip_lines(lines: DataFrame) -> DataFrame:
+    """Every line as a typed takings row, with the fields that it fails in `bad_fields`."""
     typed = _stripped(lines, TIP_TEXT).select(
         *LINE_KEYS,
         read_date("_t_shift_date").alias("shift_date"),
@@ -108,7 +110,7 @@ def _tip_fields(lines: DataFrame) -> DataFrame:
         amount("cash_tips").alias("cash_tips"),
         amount("credit_tips").alias("credit_tips"),
         bad.alias("bad_fields"),
-    ))
+    ), *LINE_KEYS)
 
 
 TIP_OUTPUT = ("file_name", "line_no", "venue_id", "shift_date", "gross_sales", "cash_tips", "credit_tips")
@@ -116,12 +118,20 @@ TIP_OUTPUT = ("file_name", "line_no", "venue_id", "shift_date", "gross_sales", "
 
 def conform_tip_lines(lines: DataFrame) -> DataFrame:
     """Typed takings rows of every conforming tips line; NULL and NaN tips become 0."""
-    return _tip_fields(lines).where(F.size("bad_fields") == 0).select(*TIP_OUTPUT)
+    return read_tip_lines(lines).where(F.size("bad_fields") == 0).select(*TIP_OUTPUT)
 
 
 def rejected_tip_lines(lines: DataFrame) -> DataFrame:
     """Tips lines refused by `conform_tip_lines`, with the failing fields."""
-    return _tip_fields(lines).where(F.size("bad_fields") > 0).select(*LINE_KEYS, "bad_fields")
+    return read_tip_lines(lines).where(F.size("bad_fields") > 0).select(*LINE_KEYS, "bad_fields")
+
+
+def stated_dates(shift_lines: DataFrame, tip_lines: DataFrame) -> DataFrame:
+    """The business date of every line, NULL where the line does not conform; only the required fields are read."""
+    texts = with_clock(_stripped(shift_lines, ("shift_date", "employee_name", "clock_in")), "_t_clock_in", "clock_in")
+    conforms = F.col("_t_employee_name").isNotNull() & F.col("clock_in").isNotNull()
+    shifts = texts.select(F.when(conforms, read_date("_t_shift_date")).alias("shift_date"))
+    return shifts.unionByName(conform_tip_lines(tip_lines).select("shift_date"))
 
 
 def for_dates(conformed: DataFrame, dates: list[dt.date] | tuple[dt.date, ...]) -> DataFrame:

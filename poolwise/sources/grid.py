@@ -96,7 +96,8 @@ def _blank(name: str) -> Column:
 SHIFT_FIELDS = ("shift_date", "employee_name", "clock_in", "clock_out", "hours_worked", "is_mid_shift_clockout")
 
 
-def _shift_fields(grid: DataFrame) -> DataFrame:
+def read_shift_rows(grid: DataFrame) -> DataFrame:
+    """Every Shifts-tab data row as a typed shift row, with the fields that it fails in `bad_fields`."""
     texts = _field_texts(_data_rows(grid, SHIFTS_TAB), SHIFT_FIELDS)
     texts = with_clock(with_clock(texts, "_t_clock_in", "clock_in"), "_t_clock_out", "_read_clock_out")
     typed = texts.select(
@@ -117,13 +118,14 @@ def _shift_fields(grid: DataFrame) -> DataFrame:
         ("clock_out", ~F.col("_out_blank") & F.col("clock_out").isNull()),
         ("hours_worked", ~F.col("_hours_blank") & F.col("hours_worked").isNull()),
     )
-    return fence(typed.withColumn("bad_fields", bad))
+    return fence(typed.withColumn("bad_fields", bad), "venue_id", *TAB_KEYS, "row_no")
 
 
 TIP_FIELDS = ("shift_date", "gross_sales", "cash_tips", "credit_tips")
 
 
-def _tip_fields(grid: DataFrame) -> DataFrame:
+def read_tip_rows(grid: DataFrame) -> DataFrame:
+    """Every DailyTips-tab data row as a typed takings row, with the fields that it fails in `bad_fields`."""
     typed = _field_texts(_data_rows(grid, TIPS_TAB), TIP_FIELDS).select(
         "venue_id", *TAB_KEYS, "row_no",
         read_date("_t_shift_date").alias("shift_date"),
@@ -149,7 +151,7 @@ def _tip_fields(grid: DataFrame) -> DataFrame:
         amount("cash_tips").alias("cash_tips"),
         amount("credit_tips").alias("credit_tips"),
         bad.alias("bad_fields"),
-    ))
+    ), "venue_id", *TAB_KEYS, "row_no")
 
 
 GRID_SHIFT_COLUMNS = (
@@ -161,19 +163,19 @@ GRID_TIP_COLUMNS = ("venue_id", "sheet_id", "row_no", "shift_date", "gross_sales
 
 def grid_shifts(grid: DataFrame) -> DataFrame:
     """Typed shift rows of every conforming Shifts-tab data row."""
-    return _shift_fields(grid).where(F.size("bad_fields") == 0).select(*GRID_SHIFT_COLUMNS)
+    return read_shift_rows(grid).where(F.size("bad_fields") == 0).select(*GRID_SHIFT_COLUMNS)
 
 
 def grid_tips(grid: DataFrame) -> DataFrame:
     """Typed takings rows of every conforming DailyTips-tab data row."""
-    return _tip_fields(grid).where(F.size("bad_fields") == 0).select(*GRID_TIP_COLUMNS)
+    return read_tip_rows(grid).where(F.size("bad_fields") == 0).select(*GRID_TIP_COLUMNS)
 
 
 def rejected_grid_rows(grid: DataFrame) -> DataFrame:
     """Data rows of either tab refused by `grid_shifts` or `grid_tips`, with failing fields."""
     cols = ["venue_id", *TAB_KEYS, "row_no", "bad_fields"]
-    shifts = _shift_fields(grid).where(F.size("bad_fields") > 0).select(*cols)
-    tips = _tip_fields(grid).where(F.size("bad_fields") > 0).select(*cols)
+    shifts = read_shift_rows(grid).where(F.size("bad_fields") > 0).select(*cols)
+    tips = read_tip_rows(grid).where(F.size("bad_fields") > 0).select(*cols)
     return shifts.unionByName(tips)
 
 

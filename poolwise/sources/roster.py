@@ -20,6 +20,13 @@ def _roster_fields(roster: DataFrame) -> DataFrame:
     )
 
 
+def read_roster_lines(roster: DataFrame) -> DataFrame:
+    """Every roster line as a typed employee row, with the fields that it fails in `bad_fields`."""
+    required = ("employee_name", "is_active")
+    bad = F.array_compact(F.array(*(F.when(F.col(name).isNull(), F.lit(name)) for name in required)))
+    return _roster_fields(roster).withColumn("bad_fields", bad)
+
+
 def conform_roster(roster: DataFrame) -> DataFrame:
     """One typed row per accepted roster line; repeats kept.
 

@@ -155,14 +155,16 @@ def test_rows_without_a_header_are_refused_and_a_missing_header_cell_is_no_name(
 
 
 def test_both_sources_give_the_same_rows(spark):
-    from poolwise.sources.extract import extract_shifts, extract_takings
+    from poolwise.sources.extract import SHIFT_COLUMNS, TAKINGS_COLUMNS, read_rows
 
     csv_lines = _lines(spark, [("2024-03-07", " Ana ", "3/7/2024 9:05", "2024-03-07 13:05", "4", "y")])
     sheet = _grid(spark, ["shift_date", "employee_name", "clock_in", "clock_out", "hours_worked", "is_mid_shift_clockout"],
                   [["2024-03-07", "Ana", "2024-03-07 09:05", "2024-03-07 13:05:00", "4.0", "Yes"]])
-    a = [tuple(r)[0:1] + tuple(r)[2:] for r in extract_shifts("csv", csv_lines, [dt.date(2024, 3, 7)]).collect()]
-    b = [tuple(r)[0:1] + tuple(r)[2:] for r in extract_shifts("sheets", sheet).collect()]
-    assert a == b
     tip_lines = spark.createDataFrame([("venue=9/t.csv", 9, 2, "2024-03-07", "100", None, None)], TIP_LINES)
     tip_sheet = _grid(spark, ["shift_date", "gross_sales", "cash_tips"], [["2024-03-07", "100.00", ""]], tab="DailyTips")
-    assert [tuple(r) for r in extract_takings("csv", tip_lines).collect()] == [tuple(r) for r in extract_takings("sheets", tip_sheet).collect()]
+    for kind, columns, lines, grid_rows in (
+        ("shifts", SHIFT_COLUMNS, csv_lines, sheet), ("takings", TAKINGS_COLUMNS, tip_lines, tip_sheet)
+    ):
+        values = [name for name in columns if name != "venue_id"]
+        from_lines = read_rows(kind, lines=lines).select(values).collect()
+        assert from_lines == read_rows(kind, sheets=grid_rows).select(values).collect() and len(from_lines) == 1

@@ -114,7 +114,7 @@ def test_daily_run_resume_does_not_repeat_the_audit(spark):
     lines, tips = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, TIP_EXPORT)
     wh = _warehouse(spark)
     jobs.record_step(wh, D3, T1, "started")
-    batch = jobs.extract_exports(wh, lines, tips, [D3])
+    batch = jobs.extract_batch(wh, [D3], lines, tips)
     jobs.capture_audit(wh, batch.shifts, T1)
     audited = wh.table("clockout_log").count()
     rows = jobs.daily_run(wh, lines, tips, D3, fail_on_check=False, resume=True).collect()
@@ -172,3 +172,95 @@ def test_sheet_load_blocks_venues_with_bad_rows(spark):
     assert sorted(tuple(r) for r in status.collect()) == [(1, True, 1, 1), (2, False, 0, 0)]
     on_d2 = sorted((r.venue_id, r.employee_name) for r in wh.table("shift_entries").collect() if r.shift_date == D2)
     assert on_d2 == [(1, "Nia"), (2, "Keep"), (2, "Old")]
+
+
+def test_half_written_audit_rows_are_completed(spark):
+    wh = _warehouse(spark)
+    lines, tips = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, TIP_EXPORT)
+    jobs.record_step(wh, D2, T1, "started")
+    batch = jobs.extract_batch(wh, [D2], lines, tips)
+    wh.append("clockout_log", jobs.audit_snapshots(batch.shifts, T1).limit(1))
+    jobs.daily_run(wh, lines, tips, D2, fail_on_check=False, resume=True)
+    assert wh.table("clockout_log").count() == 2
+
+
+def _sheets(spark):
+    from poolwise.schemas import SHEET_GRID
+
+    # Made-up sheets of venue 2, with one unreadable clock.
+    return spark.createDataFrame([
+        (2, "B" * 44, "Shifts", 0, ["shift_date", "employee_name", "clock_in", "clock_out"]),
+        (2, "B" * 44, "Shifts", 1, ["2025-03-02", "Ola", "2025-03-02 10:00", "2025-03-02 12:00"]),
+        (2, "B" * 44, "Shifts", 2, ["2025-03-02", "Ola", "9.30am", ""]),
+        (2, "B" * 44, "DailyTips", 0, ["shift_date", "gross_sales"]),
+        (2, "B" * 44, "DailyTips", 1, ["2025-03-02", "100"]),
+    ], SHEET_GRID)
+
+
+def test_every_venue_is_loaded_from_its_own_source(spark):
+    wh = _warehouse(spark)
+    shift_export = [*SHIFT_EXPORT, (2, "2025-03-02", "Ignored", "2025-03-02 10:00", "2025-03-02 13:00", None, "no")]
+    out = jobs.run_all_sources(
+        wh, _shift_lines(spark, shift_export), _tip_lines(spark, TIP_EXPORT), _sheets(spark), T1, fail_on_check=False
+    )
+    assert out.columns == [
+        "venue_id", "shift_date", "source", "shifts_loaded", "tips_loaded", "audits_appended", "payout_rows", "paid"
+    ]
+    # 19 % of the sales of 200 and 100, with 10 of cash tips at venue 1.
+    assert sorted(tuple(map(str, r)) for r in out.collect()) == [
+        ("1", "2025-03-02", "csv", "2", "1", "2", "1", "48.00"), ("1", "2025-03-03", "csv", "1", "1", "1", "1", "9.50"),
+        ("2", "2025-03-02", "sheets", "1", "1", "1", "1", "19.00"), ("2", "2025-03-03", "sheets", "0", "0", "0", "0", "0.00"),
+    ]
+    refused = {(r.source, r.venue_id, tuple(r.bad_fields)) for r in wh.table("quarantine").collect()}
+    assert refused == {("shift_csv", 1, ("shift_date",)), ("sheet_grid", 2, ("clock_in",))}
+
+
+def test_rosters_replace_the_employees_of_their_venues(spark):
+    from poolwise.schemas import ROSTER
+
+    wh = _warehouse(spark)
+    jobs.load_roster(wh, spark.createDataFrame([(1, "Old", "cook", "yes"), (3, "Kept", None, None)], ROSTER), D1)
+    roster = spark.createDataFrame([(1, "Nia", None, "off"), (1, "Nia", None, "off"), (1, None, "host", "?"), (2, "Bo", "host", "?")], ROSTER)
+    counts = jobs.load_roster(wh, roster, D1)
+    assert sorted(map(tuple, counts.collect())) == [(1, 3, 2, 0, 1), (2, 1, 0, 0, 1)]
+    assert sorted(map(tuple, wh.table("employees").collect())) == [
+        (1, "Nia", "server", False), (1, "Nia", "server", False), (3, "Kept", "server", True)
+    ]
+    assert sorted(r.bad_fields for r in wh.table("quarantine").collect()) == [["employee_name", "is_active"], ["is_active"]]
+
+
+def test_other_sessions_read_the_published_views(spark):
+    from poolwise.operators import payouts, staging
+
+    wh = _warehouse(spark)
+    names = jobs.publish_views(wh)
+    odd_clocks = [shift("2025-03-05", "\u3000Ana\t", "10:00:59", out=dt.datetime(2025, 3, 6, 1, 7, 58)), shift("2025-03-05", "Bo", "10:00:00")]
+    wh.append("shift_entries", shifts_df(spark, odd_clocks))
+    other = spark.newSession()
+    shifts = staging.stage_shifts(wh.table("shift_entries"))
+    expected = {
+        "staged_shifts": shifts, "staged_tips": staging.stage_tips(wh.table("daily_takings")),
+        "staged_audit_log": staging.stage_audit_log(wh.table("clockout_log")),
+        "employee_daily_hours": payouts.employee_daily_hours(shifts), "tip_pool": staging.tip_pool(wh.table("daily_takings")),
+    }
+    for view, relation in expected.items():
+        published = other.table(names[view])
+        assert published.dtypes == relation.dtypes and _rows(published) == _rows(relation), view
+
+
+def test_backfill_candidates_count_differing_copies(spark):
+    from poolwise.operators.backfill import backfill_candidates
+
+    wh = _warehouse(spark)
+    lines, tips, sheets = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, TIP_EXPORT), _sheets(spark)
+
+    def candidates():
+        found = backfill_candidates(lines, tips, sheets, wh.table("shift_entries"), wh.table("daily_takings"))
+        return sorted(map(tuple, found.where(f"shift_date = date'{D2}'").collect()))
+
+    assert candidates() == [
+        (1, D2, "daily_takings", 1, 1, 1, 1), (1, D2, "shift_entries", 2, 2, 2, 2),
+        (2, D2, "daily_takings", 1, 1, 1, 1), (2, D2, "shift_entries", 1, 2, 1, 2),
+    ]
+    jobs.backfill(wh, lines, tips, [D2], T1, sheets=sheets)
+    assert candidates() == []

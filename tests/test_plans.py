@@ -56,3 +56,14 @@ def test_payouts_read_and_shuffle_the_shift_table_once(spark, small_folder):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert "ReusedExchange" in plan
     assert plan.count("shift_entries.parquet") == 1, plan
+
+
+def test_venue_filters_and_needed_columns_reach_the_export_scan(spark, small_folder):
+    plan = _plan(entrypoints.csv_shifts(spark, small_folder).where("venue_id = 1001"))
+    assert "EqualTo(venue_id,1001)" in plan, plan
+    from poolwise.sources.exports import stated_dates
+    from poolwise.sources.tables import Tables
+
+    tables = Tables(spark, small_folder)
+    plan = _plan(stated_dates(tables.shift_csv, tables.tip_csv))
+    assert "ReadSchema: struct<shift_date:string,employee_name:string,clock_in:string>" in plan, plan
