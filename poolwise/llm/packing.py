@@ -41,7 +41,7 @@ class WordTokenizer:
     one after the other. Plain words go straight to the merge model; all others take the tokenizer's full path.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
