@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, also lightly reworded ones, by latent semantic retrieval.
 
 Benchmark items and document passages are TF-IDF vectors. A randomised singular value decomposition of the items
-gives a small latent space, where passages are compared with all items by cosine. Candidates are then checked word by
-word: the item's words must appear in order, and so must those of its answer.
+gives a latent space that holds every item, where passages are compared with all items. A passage is a candidate if its
+product with an item reaches what a copy must add to it, so no words around a copy can hide it. Candidates are then
+checked word by word: the item's words must appear in order, and so must those of its answer.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from poolwise.llm.frames import id_and_text, without_ids
 from poolwise.llm.words import text_groups, word_hashes
 
 TERMS = 1 << 18
+GRAINS = 1 << 12  # groups of words that are compared with the items at once
 HITS = "doc_id long, item_id long, cosine double, overlap double, first_word long, words long"
 
 
@@ -75,17 +77,18 @@ def _hashes(text: str) -> np.ndarray:
 
 
 def latent_space(
-    docs: DataFrame, items: list[Item], weights: np.ndarray, rank: int = 64, passes: int = 2
+    docs: DataFrame, items: list[Item], weights: np.ndarray, passes: int = 2
 ) -> tuple[np.ndarray, np.ndarray]:
     """The items' terms and their rows of right singular vectors, by randomised subspace iteration.
 
     Each pass multiplies a narrow matrix by the Gram matrix of the items' TF-IDF rows, the items being spread over
-    the executors. What comes back are at most eight partial products, whose size the items' terms and the rank bound.
+    the executors. What comes back are at most eight partial products, whose size the items' terms and number bound.
+    The rank is the number of items and a few more, so that the space holds each item whole.
     """
     used = np.unique(np.concatenate([terms(item.words) for item in items]))
     rows = docs.sparkSession.createDataFrame([(item.words.tobytes(),) for item in items], "words binary")
     rows = rows.repartition(min(8, 1 + len(items) // 500))
-    basis = np.random.default_rng(11).standard_normal((used.size, min(rank, len(items), used.size))).astype(np.float32)
+    basis = np.random.default_rng(11).standard_normal((used.size, min(len(items) + 16, used.size))).astype(np.float32)
 
     def product(basis: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,51 +128,66 @@ def _masks(words: np.ndarray) -> dict[int, int]:
 
 
 def _retrieved(
-    items: list[Item],
-    weights: np.ndarray,
-    space: tuple[np.ndarray, np.ndarray],
-    least_cosine: float,
-    least_overlap: float,
+    items: list[Item], weights: np.ndarray, space: tuple[np.ndarray, np.ndarray], least_overlap: float
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    used, singular = space
-    vectors = (singular * weights[used, None]).astype(np.float32)  # other terms have no part in the latent space
-    known, place = np.zeros(TERMS, bool), np.zeros(TERMS, np.int32)
-    known[used], place[used] = True, np.arange(used.size)
-
     # Passages are as long as the items they are compared with: lengths grow by a quarter from class to class.
-    classes: dict[int, list[int]] = {}
-    for number, item in enumerate(items):
-        classes.setdefault(int(np.ceil(1.25 ** np.ceil(np.log(item.words.size) / np.log(1.25)))), []).append(number)
+    classes: dict[int, list[Item]] = {}
+    for item in items:
+        size = int(np.ceil(1.25 ** np.ceil(np.log(item.words.size) / np.log(1.25))))
+        classes.setdefault(size, []).append(item)
+    items = [item for members in classes.values() for item in members]
+    grain = max(1, min(classes) // 4)  # words that a passage takes or leaves together
 
-    def unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-    latent = unit(np.array([vectors[place[terms(item.words)]].sum(axis=0) for item in items]))
+    used, singular = space
+    # Terms of no item have no part in the latent space: they lead to the last row, which is zero.
+    vectors = np.append(singular * weights[used, None], np.zeros((1, singular.shape[1])), axis=0).astype(np.float32)
+    place = np.full(TERMS, used.size, np.int32)
+    place[used] = np.arange(used.size)
+    latent = np.array([vectors[place[terms(item.words)]].sum(axis=0) for item in items])
+    products = vectors @ latent.T  # what each word adds to a passage's product with each item
+
+    # Width and step of each class in grains, and its columns of the products.
+    passages, column = [], 0
+    least = np.empty(len(items), np.float32)
+    for size, members in classes.items():
+        width = -(-size // grain)
+        step = max(1, width // 4)
+        passages.append((size, width, step, slice(column, column + len(members))))
+        for item in members:
+            # The passage nearest to a copy misses at most half a step of it. The words it shares at least, be they
+            # the item's lightest, bound the product from below, whatever stands around the copy.
+            shared = int(np.ceil(least_overlap * item.words.size)) - -(-step * grain // 2)
+            least[column] = 0.99 * np.sort(np.square(weights[terms(item.words)]))[: max(1, shared)].sum()
+            column += 1
 
     def candidates(hashes: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        column = terms(hashes)
-        energy = np.square(weights)[column]
-        total = np.concatenate([[0], np.cumsum(energy)])
-        shared = np.concatenate([[0], np.cumsum(energy * known[column])])
-        for size, members in classes.items():
-            step = max(1, size // 4)
-            per_text = np.maximum(np.diff(firsts) - size + step - 1, 0) // step + (np.diff(firsts) > 0)
+        lengths = np.diff(firsts)
+        grains = np.concatenate([[0], np.cumsum(-(-lengths // grain))])
+        rows = np.full((grains[-1], grain), used.size, np.int32)
+        rows.ravel()[np.arange(hashes.size) + np.repeat(grains[:-1] * grain - firsts[:-1], lengths)] = place[terms(hashes)]
+        windows = []
+        for _, width, step, _ in passages:
+            per_text = np.maximum(np.diff(grains) - width + step - 1, 0) // step + (lengths > 0)
             text = np.repeat(np.arange(per_text.size), per_text)
             nth = np.arange(text.size) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-            start = firsts[text] + nth * step
-            end = np.minimum(start + size, firsts[text + 1])
-            # A cosine is at most the root of the share that the items' own terms have in a passage.
-            near = shared[end] - shared[start] >= least_cosine**2 * (total[end] - total[start])
-            text, start, end = text[near], start[near], end[near]
-            for low in range(0, text.size, 2048):
-                part = slice(low, low + 2048)
-                sizes = end[part] - start[part]
-                word = np.repeat(start[part] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                rows = vectors[place[column[word]]] * known[column[word], None]
-                passages = unit(np.add.reduceat(rows, np.cumsum(sizes) - sizes, axis=0))
-                cosine = passages @ latent[members].T
-                for i, j in zip(*np.nonzero(cosine >= least_cosine)):
-                    yield int(text[low + i]), members[j], int(start[low + i]), size, float(cosine[i, j])
+            start = grains[text] + nth * step
+            windows.append((text, start, np.minimum(start + width, grains[text + 1])))
+        widest = max(width for _, width, _, _ in passages)
+        for low in range(0, len(rows), GRAINS):
+            near = rows[low : low + GRAINS + widest]
+            sums = np.zeros((len(near) + 1, len(items)), np.float32)
+            for nth in range(grain):
+                sums[1:] += products[near[:, nth]]
+            np.cumsum(sums, axis=0, out=sums)
+            for (size, _, _, columns), (text, start, end) in zip(passages, windows):
+                part = slice(*np.searchsorted(start, [low, low + GRAINS]))
+                product = sums[end[part] - low, columns] - sums[start[part] - low, columns]
+                for i, j in zip(*np.nonzero(product >= least[columns])):
+                    at, number = part.start + i, columns.start + j
+                    passage = vectors[rows[start[at] : end[at]].ravel()].sum(axis=0)
+                    cosine = product[i, j] / (np.linalg.norm(passage) * np.linalg.norm(latent[number]))
+                    word = firsts[text[at]] + (start[at] - grains[text[at]]) * grain
+                    yield int(text[at]), int(number), int(word), size, float(cosine)
 
     masks = [(_masks(item.words), _masks(item.words[item.words.size - item.answer :])) for item in items]
 
@@ -201,7 +219,6 @@ def _retrieved(
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
-    least_cosine: float = 0.7,
     least_overlap: float = 0.8,
     items_at_once: int = 2_000,
 ) -> DataFrame:
@@ -226,7 +243,7 @@ def contaminated(
         if items:
             space = latent_space(docs, items, weights)
             found = found.unionByName(
-                texts.mapInArrow(_retrieved(items, weights, space, least_cosine, least_overlap), HITS)
+                texts.mapInArrow(_retrieved(items, weights, space, least_overlap), HITS)
             )
     return found
 

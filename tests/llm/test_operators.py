@@ -153,6 +153,18 @@ def test_reworded_benchmark_items_are_found(spark):
     assert sorted(map(tuple, found)) == [(1, 3), (2, 4)]
 
 
+def test_copies_between_rare_words_are_found(spark):
+    rng = random.Random(8)
+    common = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(60)]
+    items = {k: " ".join(rng.choices(common, k=40)) for k in range(20)}
+    rare = lambda: " ".join(f"{rng.getrandbits(64):x}" for _ in range(30))
+    texts = {k: f"{rare()} {text} {rare()}" for k, text in items.items()}
+    texts |= {k: " ".join(rng.choices(common, k=200)) for k in range(100, 300)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), benchmark).select("doc_id", "item_id").collect()
+    assert {(k, k) for k in items} <= set(map(tuple, found))
+
+
 def test_url_rules_and_learning(spark):
     urls = ["http://A.Net/x", "http://a.net", "https://b.example.net/en/1", None, "no scheme", "http://c.org/fr/?q=1#x", "http://x.example.com/de/2"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
