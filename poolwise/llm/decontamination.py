@@ -220,7 +220,7 @@ def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     least_overlap: float = 0.8,
-    items_at_once: int = 2_000,
+    items_at_once: int = 500,
 ) -> DataFrame:
     """Documents that hold a benchmark item: one row per document and item.
 

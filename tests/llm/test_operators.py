@@ -165,6 +165,19 @@ def test_copies_between_rare_words_are_found(spark):
     assert {(k, k) for k in items} <= set(map(tuple, found))
 
 
+def test_no_copy_is_lost_among_many_items(spark):
+    rng = random.Random(9)
+    common = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(1500)]
+    shares = [1 / (k + 5) for k in range(1500)]
+    prose = lambda n: rng.choices(common, shares, k=n)
+    items = {k: prose(rng.randint(15, 59)) for k in range(2000)}
+    copied = {k: [w if k % 2 or (i + 1) % 7 else "other" for i, w in enumerate(items[k])] for k in range(0, 2000, 5)}
+    texts = {k: " ".join(prose(80) + words + prose(80)) for k, words in copied.items()}
+    benchmark = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), benchmark).select("doc_id", "item_id").collect()
+    assert {(k, k) for k in copied} <= set(map(tuple, found))
+
+
 def test_url_rules_and_learning(spark):
     urls = ["http://A.Net/x", "http://a.net", "https://b.example.net/en/1", None, "no scheme", "http://c.org/fr/?q=1#x", "http://x.example.com/de/2"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
