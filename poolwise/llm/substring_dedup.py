@@ -3,7 +3,8 @@
 Every window of `length` bytes is represented by an anchor, the piece of ANCHOR bytes in it with the smallest hash.
 Equal windows have equal anchors, so neighbouring windows with one anchor travel together as a segment, and segments
 meet their likes by anchor. Each segment text is kept once, with its first occurrence. Where one anchor has several
-segment texts, their transform tells which windows they share.
+segment texts, their transform tells which windows they share. Where these texts are too long together for one transform,
+their windows meet by the hash of the whole window instead, each block sending only the first of equal ones.
 
 Documents are handled in blocks. A block asks for each anchor and segment once, so passages that very many documents
 repeat make no hot group.
@@ -23,11 +24,13 @@ from poolwise.llm.words import BASE, WORD_SIZE, mixed, powers, text_groups
 ANCHOR = 32
 BLOCK_BYTES = 8 << 20
 TRANSFORM_BYTES = 1 << 17
+ANCHOR_BYTES = 4 << 20  # of different segment texts with one anchor, up to which a transform compares them
 
 #: A run of windows with one anchor: hashes of the anchor and of the whole text, and its first occurrence.
 SEGMENT = np.dtype(
     [("anchor", "u8"), ("content", "u8"), ("doc", "i8"), ("row", "i4"), ("start", "i4"), ("windows", "i4")]
 )
+WINDOW = np.dtype([("content", "u8"), ("doc", "i8"), ("row", "i4"), ("start", "i4")])
 SPAN = np.dtype([("row", "i4"), ("start", "i4"), ("end", "i4")])
 MESSAGE = "bucket int, block int, kind string, data binary, text binary"
 RESULT = "doc_id long, n_bytes long, kept binary, spans array<struct<start:int,end:int>>"
@@ -100,6 +103,43 @@ def _spans(found: np.ndarray, length: int) -> np.ndarray:
     return spans
 
 
+def _windows(texts: pa.Array, found: np.ndarray, length: int) -> np.ndarray:
+    """All WINDOWs of a block's segments."""
+    parts = [np.empty(0, WINDOW)]
+    for first, last, data, bounds in text_groups(texts):
+        own = found[(found["row"] >= first) & (found["row"] < last)]
+        if own.size:
+            size = 1 << max(21, int(data.size).bit_length())
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(data * powers(size, BASE)[: data.size], dtype=np.uint64)])
+            counts = own["windows"].astype(np.int64)
+            part = np.empty(counts.sum(), WINDOW)
+            part["doc"], part["row"] = np.repeat(own["doc"], counts), np.repeat(own["row"], counts)
+            part["start"] = np.arange(part.size) + np.repeat(own["start"] - np.cumsum(counts) + counts, counts)
+            at = bounds[part["row"] - first] + part["start"]
+            part["content"] = mixed((sums[at + length] - sums[at]) * powers(size, pow(BASE, -1, WORD_SIZE))[at])
+            parts.append(part)
+    return np.concatenate(parts)
+
+
+def _first_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by content and place; and which of that order are the first of their content."""
+    order = np.lexsort((windows["start"], windows["row"], windows["doc"], windows["content"]))
+    content = windows["content"][order]
+    return order, np.append(True, content[1:] != content[:-1])[: order.size]
+
+
+def _window_spans(windows: np.ndarray, length: int) -> np.ndarray:
+    """Spans of one block's windows, neighbouring ones together."""
+    windows = windows[np.lexsort((windows["start"], windows["row"]))]
+    row, start = windows["row"], windows["start"]
+    new = np.append(True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1))[: windows.size]
+    first = np.flatnonzero(new)
+    spans = np.empty(first.size, SPAN)
+    spans["row"], spans["start"] = row[first], start[first]
+    spans["end"] = start[np.append(first[1:], windows.size)[: first.size] - 1] + length
+    return spans
+
+
 def _announce(buckets: int, length: int) -> Callable[[pa.Table], pa.Table]:
     """A block tells each bucket of anchors its segments, each text once; later ones in the block are repeats."""
 
@@ -140,9 +180,11 @@ def _compare(length: int) -> Callable[[pa.Table], pa.Table]:
             texts, place = found[first], block[first]
             _, inverse, count = np.unique(texts["anchor"], return_inverse=True, return_counts=True)
             shared = count[inverse] > 1
+            large = (np.bincount(inverse, texts["windows"] + float(length - 1)) > ANCHOR_BYTES)[inverse]
             for kind, data, where in (
                 ("span", _spans(found[~first], length), block[~first]),
-                ("ask", texts[shared], place[shared]),
+                ("ask", texts[shared & ~large], place[shared & ~large]),
+                ("ask windows", texts[shared & large], place[shared & large]),
             ):
                 by_block = np.argsort(where, kind="stable")
                 data, where = data[by_block], where[by_block]
@@ -155,7 +197,7 @@ def _compare(length: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _answer(buckets: int, length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A block sends the texts it was asked for, and passes on what is known to be repeated."""
+    """A block sends the texts and windows it was asked for, and passes on what is known to be repeated."""
 
     def run(block: pa.Table, messages: pa.Table) -> pa.Table:
         rows = [(number % buckets, number, "span", data, b"") for number, data, _ in _received(messages, "span", SPAN)]
@@ -174,6 +216,18 @@ def _answer(buckets: int, length: int) -> Callable[[pa.Table, pa.Table], pa.Tabl
                         row, text = place, texts[place].as_py().encode()
                     pieces.append(text[start : start + windows + length - 1])
                 rows.append((int(bucket[low]), number, "text", part, b"".join(pieces)))
+        asked = [data for _, data, _ in _received(messages, "ask windows", SEGMENT)]
+        if asked:
+            number = block["block"][0].as_py()
+            windows = _windows(ordered_block(block)[1], np.concatenate(asked), length)
+            order, first = _first_windows(windows)
+            rows.append((number % buckets, number, "span", _window_spans(windows[order[~first]], length), b""))
+            windows = windows[order[first]]
+            bucket = (windows["content"] % np.uint64(buckets)).astype(np.int64)
+            windows = windows[np.argsort(bucket, kind="stable")]
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
+            for target in np.flatnonzero(np.diff(bounds)).tolist():
+                rows.append((target, number, "window", windows[bounds[target] : bounds[target + 1]], b""))
         return _messages(rows)
 
     return run
@@ -257,7 +311,7 @@ def _by_anchor(found: np.ndarray, text: np.ndarray, length: int) -> Iterator[tup
 
 
 def _transform(length: int) -> Callable[[pa.Table], pa.Table]:
-    """A bucket of anchors finds the windows that its different segment texts share."""
+    """A bucket finds the windows that its different segment texts share, and those that came by their own hash."""
 
     def run(messages: pa.Table) -> pa.Table:
         rows = [(0, block, "span", data, b"") for block, data, _ in _received(messages, "span", SPAN)]
@@ -284,6 +338,14 @@ def _transform(length: int) -> Callable[[pa.Table], pa.Table]:
             span, place = np.concatenate(spans), np.concatenate(places)
             for number in np.unique(place).tolist():
                 rows.append((0, number, "span", span[place == number], b""))
+        received = list(_received(messages, "window", WINDOW))
+        if received:
+            windows = np.concatenate([data for _, data, _ in received])
+            block = np.repeat([block for block, _, _ in received], [data.size for _, data, _ in received])
+            order, first = _first_windows(windows)
+            windows, block = windows[order[~first]], block[order[~first]]
+            for number in np.unique(block).tolist():
+                rows.append((0, number, "span", _window_spans(windows[block == number], length), b""))
         return _messages(rows)
 
     return run

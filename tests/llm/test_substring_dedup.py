@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from poolwise.llm import substring_dedup
 from poolwise.llm.substring_dedup import remove_repeated_passages
 
@@ -22,8 +26,10 @@ def by_hand(texts: dict[int, str | None], length: int) -> dict[int, bytes]:
     return kept
 
 
-def test_matches_search_through_all_windows(spark, monkeypatch):
+@pytest.mark.parametrize("anchor_bytes", [substring_dedup.ANCHOR_BYTES, 1_000, 0])
+def test_matches_search_through_all_windows(spark, monkeypatch, anchor_bytes):
     monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(substring_dedup, "ANCHOR_BYTES", anchor_bytes)
     rng = random.Random(5)
     noise = lambda n: "".join(rng.choice("abcé ") for _ in range(n))
     passage, longer = noise(130), noise(400)
@@ -55,5 +61,22 @@ def test_matches_search_through_all_windows(spark, monkeypatch):
         assert sum(end - start for start, end in row["spans"]) == len(whole) - len(row["kept"])
 
 
+def test_passage_in_very_many_surroundings_is_not_sent_to_one_transform(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "ANCHOR_BYTES", 1 << 20, raising=False)
+    rng = random.Random(7)
+    passage = "".join(rng.choices("abcdefgh ", k=110))
+    texts = [f"{rng.getrandbits(200):050x}{passage}{rng.getrandbits(200):050x}" for _ in range(20_000)]
+    block = pa.table({"doc_id": range(len(texts)), "text": texts, "block": pa.array([0] * len(texts), pa.int32())})
+    asked = substring_dedup._compare(100)(substring_dedup._announce(1, 100)(block))
+    sent = substring_dedup._answer(1, 100)(block, asked)
+    segments = [data for _, data, _ in substring_dedup._received(sent, "text", substring_dedup.SEGMENT)]
+    found = np.concatenate([np.empty(0, substring_dedup.SEGMENT), *segments])
+    _, anchor = np.unique(found["anchor"], return_inverse=True)
+    assert np.bincount(anchor, found["windows"] + 99.0, minlength=1).max() <= 1 << 20
+    spans = substring_dedup._transform(100)(sent)
+    kept = substring_dedup._remove(block, spans)["kept"].to_pylist()
+    assert kept[0].decode() == texts[0] and all(passage.encode() not in text for text in kept[1:])
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
