@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import tempfile
 
 import pyarrow as pa
@@ -24,10 +25,16 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share (spark.checkpoint.dir); a single machine without one gets a new folder."""
+    """The folder that all executors share (spark.checkpoint.dir).
+
+    A session whose tasks all run in this process gets a new folder if none is set; a cluster must name one.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="corpus-"))
+        place = spark.conf.get("spark.checkpoint.dir", None)
+        if not place and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(place or tempfile.mkdtemp(prefix="corpus-"))
     return context.getCheckpointDir()
 
 
@@ -37,6 +44,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def small(frame: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """The frame, computed once, and sent to all executors in joins if it has at most `most_rows` rows."""
+    frame = checkpointed(frame)
+    return F.broadcast(frame) if frame.count() <= most_rows else frame
+
+
 def parts_for(docs: DataFrame, bytes_per_part: int, column: str = "text") -> int:
     """How many parts of about `bytes_per_part` a text column makes, at least one."""
     total = docs.agg(F.sum(F.octet_length(column))).first()[0] or 0

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from poolwise.llm.decontamination import contaminated
 from poolwise.llm.exact_dedup import exact_copies
 from poolwise.llm.frames import read_table
+from poolwise.llm.infill import framed, infill_digests, infilled
 from poolwise.llm.language_model import score_documents
 from poolwise.llm.packing import pack_documents
 from poolwise.llm.quality import judge_quality
 from poolwise.llm.secret_scan import secrets_in_documents
 from poolwise.llm.simhash import near_copies
+from poolwise.llm.source_audit import source_divergence
 from poolwise.llm.substring_dedup import remove_repeated_passages
 from poolwise.llm.url_filter import judge_urls
+from poolwise.llm.vector_search import integer_vector, most_similar
 
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +69,20 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable each document is from all others."""
     return score_documents(read_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by inner product of whole numbers."""
+    table = read_table(spark, folder, "embeddings")
+    vectors = table.select("vec_id", integer_vector(F.col("embedding")).alias("vector"))
+    return most_similar(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which words each prefers."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as fill-in-the-middle training texts, by digest, with digests of what they restore to."""
+    return infill_digests(infilled(framed(read_table(spark, folder, "documents"))))
