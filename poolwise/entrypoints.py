@@ -336,7 +336,7 @@ def capture_audit_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     wh = open_workspace(spark, folder, "capture-audit", ("clockout_log",))
     batch = exports.for_dates(exports.conform_shift_lines(t.shift_csv), [run_date_of(t)])
-    return jobs.capture_audit(wh, batch, jobs.utc_now())
+    return wh.rows_of("clockout_log", jobs.capture_audit(wh, batch, jobs.utc_now()))
 
 
 def append_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,6 +445,22 @@ def daily_run_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_all_sources(wh, t.shift_csv, t.tip_csv, t.sheet_grid, jobs.utc_now(), fail_on_check=False)
 
 
+def repair_changed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload, audit and pay out just the venue-dates whose raw tables no longer match their sources."""
+    t = _t(spark, folder)
+    wh = open_workspace(spark, folder, "repair")
+    jobs.build_payout_mart(wh)
+    return jobs.repair_changed_dates(wh, t.shift_csv, t.tip_csv, t.sheet_grid, jobs.utc_now())
+
+
+def check_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All fifteen data checks per business date, kept so that later runs recheck only what changed."""
+    wh = open_workspace(spark, folder, "check-history")
+    jobs.build_payout_mart(wh)
+    jobs.recheck_changed_dates(wh)
+    return wh.table("check_history").drop("state")
+
+
 def load_roster_files(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the employees of every venue with those of its roster file."""
     t = _t(spark, folder)

@@ -61,14 +61,16 @@ def audit_snapshots(
     One row per qualifying shift, per shift and not per day. The batch time fills
     both snapshot_timestamp and loaded_at. The id defaults to a random UUID per
     row; Spark seeds it per partition, so a retried task regenerates the same ids.
+    `audit_id` can compute another one from all columns of `shifts`.
     """
     when = batch_time if isinstance(batch_time, Column) else ntz_literal(batch_time)
     rows = shifts.select(
         "venue_id", strip_unicode("employee_name").alias("employee_name"), "shift_date",
         "clock_in", "clock_out", "hours_worked", "is_mid_shift_clockout",
+        *([] if audit_id is None else [audit_id.alias("audit_id")]),
     ).where(early_reason(settings).isNotNull())
     return rows.select(
-        (F.uuid() if audit_id is None else audit_id).alias("audit_id"),
+        (F.uuid() if audit_id is None else F.col("audit_id")).alias("audit_id"),
         "venue_id", "employee_name", "shift_date",
         when.alias("snapshot_timestamp"),
         "clock_in", "clock_out",
@@ -78,6 +80,15 @@ def audit_snapshots(
     )
 
 
+def named_uuid(name: Column) -> Column:
+    """A UUID that follows from a name: the same name always gets the same one."""
+    digest = F.md5(name)
+    return F.concat_ws(
+        "-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.concat(F.lit("3"), F.substring(digest, 14, 3)),
+        F.substring(digest, 17, 4), F.substring(digest, 21, 12),
+    )
+
+
 def event_id() -> Column:
     """A name-based UUID of the audit event: the same event always gets the same id."""
     parts = [
@@ -88,11 +99,7 @@ def event_id() -> Column:
         F.coalesce(F.col("clock_out").cast("string"), F.lit("-")),
         F.col("hours_at_snapshot").cast("string"),
     ]
-    digest = F.md5(F.concat_ws("\u001f", *parts))
-    return F.concat_ws(
-        "-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.concat(F.lit("3"), F.substring(digest, 14, 3)),
-        F.substring(digest, 17, 4), F.substring(digest, 21, 12),
-    )
+    return named_uuid(F.concat_ws("\u001f", *parts))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Column:

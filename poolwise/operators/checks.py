@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Not-null checks: relation and its columns, in the published order.
@@ -164,6 +164,78 @@ def check_suite(relations: dict[str, DataFrame], pools: DataFrame, tolerance: De
     return out
 
 
+def _checks_of(name: str) -> list[tuple[str, str, str]]:
+    """(check, columns, profile column that counts its failures) of a relation's checks."""
+    rows = [("not_null", column, f"_null_{column}") for column in dict(NOT_NULL_CHECKS)[name]]
+    if name in dict(UNIQUE_CHECKS):
+        rows.append(("unique", ",".join(dict(UNIQUE_CHECKS)[name]), "_repeated"))
+    if name == "employee_payouts":
+        rows += [("grain", ",".join(GRAIN_KEYS), "_repeated"), ("reconciliation", "total_payout", "_missed")]
+    return rows
+
+
+SUITE = tuple((check, name, columns) for name, _ in NOT_NULL_CHECKS for check, columns, _ in _checks_of(name))
+
+
+def _daily_profile(relation: DataFrame, name: str, missed: DataFrame | None = None) -> DataFrame:
+    """The relation's checks per business date, from one pass over its rows.
+
+    Rows are counted by venue and key, then by venue, then by date. A key that spans venues is a failure once, and
+    counts as failing in each of them.
+    """
+    columns = dict(NOT_NULL_CHECKS)[name]
+    key = GRAIN_KEYS if name == "employee_payouts" else dict(UNIQUE_CHECKS).get(name, ())
+    by_key = ["shift_date", "venue_id", *(k for k in key if k not in ("shift_date", "venue_id"))]
+    rows = relation.groupBy(*by_key).agg(
+        F.count("*").alias("_rows"), *(F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns)
+    )
+    repeated, first = F.lit(False), F.lit(True)
+    if key:
+        same_key = Window.partitionBy("shift_date", *(k for k in key if k != "shift_date"))
+        repeated = F.sum("_rows").over(same_key) > 1
+        if name != "employee_payouts":  # a key with a missing part is no key
+            for part in key:
+                repeated = repeated & F.col(part).isNotNull()
+        first = F.min("venue_id").over(same_key).eqNullSafe(F.col("venue_id"))
+    rows = rows.withColumns({"_again": repeated, "_counted": first})
+    venues = rows.groupBy("shift_date", "venue_id").agg(
+        F.sum("_rows").alias("_rows"),
+        *(F.sum(f"_null_{c}").alias(f"_null_{c}") for c in columns),
+        F.count_if(F.col("_again") & F.col("_counted")).alias("_repeated"), F.max("_again").alias("_fails"),
+    )
+    venues = venues.withColumn("_missed", F.lit(0))
+    if missed is not None:
+        counted = missed.groupBy("shift_date", "venue_id").agg(F.count("*").alias("_missed")).toDF("_day", "_venue", "_missed")
+        same_day = (F.col("shift_date") == F.col("_day")) & (F.col("venue_id") == F.col("_venue"))
+        venues = venues.drop("_missed").join(counted, same_day, "left").drop("_day", "_venue")
+    checks = _checks_of(name)
+    results = F.array(*(
+        F.struct(
+            F.lit(check).alias("check"), F.lit(name).alias("relation"), F.lit(shown).alias("columns"),
+            F.coalesce(F.sum(c), F.lit(0)).alias("failures"),
+            F.count_if(F.col("_fails") if c == "_repeated" else F.col(c) > 0).alias("failing_venues"),
+        )
+        for check, shown, c in checks
+    ))
+    days = venues.groupBy("shift_date").agg(F.sum("_rows").alias("rows_checked"), results.alias("results"))
+    return days.select("shift_date", "rows_checked", F.inline("results")).select(
+        "check", "relation", "columns", "shift_date", "rows_checked", "failures", "failing_venues"
+    )
+
+
+def checks_by_date(relations: dict[str, DataFrame], pools: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
+    """All fifteen checks on every business date alone: rows checked, failures and how many venues fail.
+
+    Over all dates, a check's failures add up to those of `check_suite`, as no key spans dates.
+    """
+    missed = check_reconciliation(pools, relations["employee_payouts"], tolerance)
+    out = None
+    for name, _ in NOT_NULL_CHECKS:
+        part = _daily_profile(relations[name], name, missed if name == "employee_payouts" else None)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def raise_on_failures(suite_rows: list) -> None:
     """Fail a run when any check row has failures above 0."""
     failed = [r for r in suite_rows if r["failures"] > 0]

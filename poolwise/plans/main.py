@@ -1,14 +1,19 @@
 """Command-line entry for scheduled runs, e.g. with spark-submit.
 
-    spark-submit -m poolwise.plans.main daily    --warehouse ROOT --shift-lines P --tip-lines P [--date D]
-    spark-submit -m poolwise.plans.main backfill --warehouse ROOT --shift-lines P --tip-lines P --dates D1,D2
-    spark-submit -m poolwise.plans.main load     --warehouse ROOT --shift-lines P --tip-lines P --date D
+    spark-submit -m poolwise.plans.main daily    --warehouse ROOT SOURCES [--date D]
+    spark-submit -m poolwise.plans.main backfill --warehouse ROOT SOURCES --dates D1,D2
+    spark-submit -m poolwise.plans.main load     --warehouse ROOT SOURCES [--date D]
+    spark-submit -m poolwise.plans.main audit    --warehouse ROOT SOURCES [--date D]
+    spark-submit -m poolwise.plans.main repair   --warehouse ROOT SOURCES
+    spark-submit -m poolwise.plans.main counts   SOURCES [--date D]
+    spark-submit -m poolwise.plans.main roster   --warehouse ROOT --roster P
     spark-submit -m poolwise.plans.main build-mart --warehouse ROOT
     spark-submit -m poolwise.plans.main checks   --warehouse ROOT [--tolerance 0.02]
 
-Export lines are read from a Parquet export-line table, or from CSV files when the
-path ends in `.csv` (a glob such as `exports/venue=*/shifts_*.csv`). The process
-exits with status 1 when a data check fails.
+SOURCES are --shift-lines P --tip-lines P for export files, --sheets P for spreadsheet exports, or all three; a venue with
+a spreadsheet is read from there. Export lines and rosters are read from a Parquet table, or from CSV files when the path
+ends in `.csv` (a glob such as `exports/venue=*/shifts_*.csv`); sheets are a Parquet table of their rows. The date is
+yesterday unless given. The process exits with status 1 when a data check fails.
 """
 
 from __future__ import annotations
@@ -23,45 +28,60 @@ from pyspark.sql import DataFrame, SparkSession
 from poolwise.operators.checks import DataCheckFailed, raise_on_failures
 from poolwise.plans import jobs
 from poolwise.plans.warehouse import Warehouse
-from poolwise.schemas import SHIFT_LINES, TIP_LINES
+from poolwise.schemas import ROSTER, SHEET_GRID, SHIFT_LINES, TIP_LINES
 from poolwise.sources.exports import read_export_files
 
+SCHEMAS = {"shifts": SHIFT_LINES, "tips": TIP_LINES, "roster": ROSTER, "sheets": SHEET_GRID}
+WITH_SOURCES = ("daily", "backfill", "load", "audit", "repair", "counts")
 
-def _lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
+
+def _rows(spark: SparkSession, path: str | None, kind: str) -> DataFrame | None:
+    """The table or files at a path; without one, nothing, or no export lines."""
+    if path is None:
+        return None if kind == "sheets" else spark.createDataFrame([], SCHEMAS[kind])
     if path.endswith(".csv"):
         return read_export_files(spark, path, kind)
-    schema = SHIFT_LINES if kind == "shifts" else TIP_LINES
-    return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+    return spark.read.parquet(path).select(*SCHEMAS[kind].fieldNames())
 
 
-def _date(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)
+def _dates(text: str) -> list[dt.date]:
+    return [dt.date.fromisoformat(day) for day in text.split(",") if day]
 
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="poolwise", description="Tip-pool payroll jobs")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("daily", "backfill", "load"):
+    for name in (*WITH_SOURCES, "roster", "build-mart", "checks"):
         c = sub.add_parser(name)
-        c.add_argument("--warehouse", required=True)
-        c.add_argument("--shift-lines", required=True)
-        c.add_argument("--tip-lines", required=True)
+        if name != "counts":
+            c.add_argument("--warehouse", required=True)
+        if name in WITH_SOURCES:
+            for source in ("--shift-lines", "--tip-lines", "--sheets"):
+                c.add_argument(source)
+        if name == "roster":
+            c.add_argument("--roster", required=True)
         if name == "backfill":
-            c.add_argument("--dates", required=True, type=lambda s: [_date(x) for x in s.split(",") if x])
-        else:
-            c.add_argument("--date", type=_date, default=None)
+            c.add_argument("--dates", required=True, type=_dates)
+        c.add_argument("--date", type=dt.date.fromisoformat, default=None)
         c.add_argument("--batch-time", type=dt.datetime.fromisoformat, default=None)
         c.add_argument("--tolerance", type=Decimal, default=Decimal("0.02"))
-    for name in ("build-mart", "checks"):
-        c = sub.add_parser(name)
-        c.add_argument("--warehouse", required=True)
-        c.add_argument("--tolerance", type=Decimal, default=Decimal("0.02"))
     return p
 
 
 def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     """Run one command; returns its result rows (counts or check rows)."""
-    args = parser().parse_args(argv)
+    p = parser()
+    args = p.parse_args(argv)
+    day = args.date or (dt.date.today() - dt.timedelta(days=1))
+    when = args.batch_time or jobs.utc_now()
+    sources = ()
+    if args.command in WITH_SOURCES:
+        if not (args.shift_lines or args.tip_lines or args.sheets):
+            p.error("name at least one source")
+        sources = (_rows(spark, args.shift_lines, "shifts"), _rows(spark, args.tip_lines, "tips"))
+        sheets = _rows(spark, args.sheets, "sheets")
+    if args.command == "counts":
+        return jobs.extract_counts(*sources, day, sheets)
     wh = Warehouse.open(spark, args.warehouse)
     if args.command == "build-mart":
         return jobs.build_payout_mart(wh)
@@ -69,15 +89,17 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
         rows = jobs.run_checks(wh, args.tolerance).collect()
         raise_on_failures(rows)
         return spark.createDataFrame(rows)
-    shift_lines = _lines(spark, args.shift_lines, "shifts")
-    tip_lines = _lines(spark, args.tip_lines, "tips")
-    when = args.batch_time or jobs.utc_now()
+    if args.command == "roster":
+        return jobs.load_roster(wh, _rows(spark, args.roster, "roster"), day)
     if args.command == "daily":
-        return jobs.daily_run(wh, shift_lines, tip_lines, args.date, when, args.tolerance, resume=True)
+        return jobs.daily_run(wh, *sources, day, when, args.tolerance, resume=True, sheets=sheets)
     if args.command == "backfill":
-        return jobs.backfill(wh, shift_lines, tip_lines, args.dates, when)
-    day = args.date or (dt.date.today() - dt.timedelta(days=1))
-    return jobs.load_and_audit(wh, shift_lines, tip_lines, day, when)
+        return jobs.backfill(wh, *sources, args.dates, when, sheets=sheets)
+    if args.command == "repair":
+        return jobs.repair_changed_dates(wh, *sources, sheets, when)
+    if args.command == "audit":
+        return wh.rows_of("clockout_log", jobs.capture_audit(wh, jobs.extract_batch(wh, [day], *sources, sheets).shifts, when))
+    return jobs.load_and_audit(wh, *sources, day, when, sheets=sheets)
 
 
 def main(argv: list[str] | None = None) -> int:

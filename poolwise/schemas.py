@@ -130,6 +130,18 @@ PAYOUTS = _struct(
     ("total_payout", MONEY),
 )
 
+# Results of the data checks for one business date, and the state of the raw rows that they looked at.
+CHECK_HISTORY = _struct(
+    ("check", T.StringType()),
+    ("relation", T.StringType()),
+    ("columns", T.StringType()),
+    ("shift_date", T.DateType()),
+    ("rows_checked", T.LongType()),
+    ("failures", T.LongType()),
+    ("failing_venues", T.LongType()),
+    ("state", T.StringType()),
+)
+
 # The raw relations every job reads, by table name.
 RAW_TABLES = {
     "shift_entries": SHIFTS,

@@ -1,60 +1,48 @@
 """Continuous early clock-out capture from arriving shift export lines.
 
-Export line files landing in a folder are read as a stream. Each micro-batch is
-conformed, its early clock-outs become audit rows stamped with the batch's
-processing time, and refused lines go to a quarantine. Every micro-batch writes
-to its own `batch=<id>` folder in overwrite mode, so a batch replayed after a
-failure replaces its earlier output: with the checkpoint, each line is logged
-exactly once however often the job stops and restarts.
+Each micro-batch is conformed, and its early clock-outs are appended to the audit log, stamped with the batch's processing
+time. Refused lines go to the quarantine. An audit row's id follows from where its line arrived, so a line is logged once
+however often the job stops, and also if it starts over with a new checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from poolwise.operators.audit import AUDIT_COLUMNS, audit_snapshots
+from poolwise.operators.audit import audit_snapshots, named_uuid
 from poolwise.plans.jobs import utc_now
-from poolwise.schemas import AUDIT_LOG, SHIFT_LINES
+from poolwise.plans.warehouse import Warehouse
+from poolwise.schemas import SHIFT_LINES
 from poolwise.settings import DEFAULT_SETTINGS, PoolSettings
 from poolwise.sources.exports import conform_shift_lines, rejected_shift_lines
+from poolwise.streaming.arrivals import arriving, start
 
 
 def start_audit_capture(
-    spark: SparkSession,
+    wh: Warehouse,
     landing: str,
-    audit_folder: str,
-    quarantine_folder: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     run_until_drained: bool = True,
     settings: PoolSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
-    """Start capturing audit rows from export line files (Parquet) arriving in `landing`.
-
-    With `run_until_drained` the query processes everything available and stops
-    (an availableNow trigger); otherwise it keeps polling for new files.
-    """
-    reader = spark.readStream.schema(SHIFT_LINES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(landing)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds two writes; keep it for the second instead of reading the files again.
-        batch = batch.persist()
-        try:
-            snapshots = audit_snapshots(conform_shift_lines(batch), utc_now(), settings=settings)
-            snapshots.write.mode("overwrite").parquet(f"{audit_folder}/batch={batch_id}")
-            rejected_shift_lines(batch).write.mode("overwrite").parquet(f"{quarantine_folder}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if run_until_drained else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_captured(spark: SparkSession, audit_folder: str) -> DataFrame:
-    """The audit rows captured so far, in the audit log's column order."""
-    return spark.read.schema(AUDIT_LOG).parquet(audit_folder).select(*AUDIT_COLUMNS)
+    """Start logging early clock-outs from export line files (Parquet) arriving in `landing`."""
+    place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+    lines = arriving(wh.spark, landing, SHIFT_LINES, files_per_batch).select("*", place.alias("place"))
+
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        now = utc_now()
+        typed = conform_shift_lines(batch.withColumn("file_name", F.col("place")))
+        snapshots = audit_snapshots(typed, now, named_uuid(F.col("file_name")), settings)
+        # Only the dates of the batch are read from the log.
+        dates = [row[0] for row in snapshots.select("shift_date").distinct().collect()]
+        logged = wh.table("clockout_log").where(F.col("shift_date").isin(dates)).select("audit_id")
+        wh.append("clockout_log", snapshots.join(logged, "audit_id", "left_anti"))
+
+        refused = rejected_shift_lines(batch).withColumns({"source": F.lit("shift_csv"), "run_date": F.lit(now.date())})
+        known = wh.table("quarantine").where("source = 'shift_csv'").select("file_name", "line_no")
+        wh.load("quarantine", refused.join(known, ["file_name", "line_no"], "left_anti"), part="shift_csv")
+
+    return start(lines, log_batch, checkpoint, run_until_drained)

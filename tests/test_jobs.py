@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.rows import shift, shifts_df, takings, takings_df
 D1, D2, D3 = dt.date(2025, 3, 1), dt.date(2025, 3, 2), dt.date(2025, 3, 3)
 T1 = dt.datetime(2025, 3, 4, 2, 0, 0)
 T2 = dt.datetime(2025, 3, 5, 2, 0, 0)
+T3 = dt.datetime(2025, 3, 6, 2, 0, 0)
 
 
 def _warehouse(spark):
@@ -99,7 +101,7 @@ def test_audit_append_is_not_idempotent_but_event_append_is(spark):
     wh = _warehouse(spark)
     from poolwise.sources.exports import conform_shift_lines, for_dates
     batch = for_dates(conform_shift_lines(lines), [D2])
-    first = jobs.capture_audit(wh, batch, T1).collect()
+    first = wh.rows_of("clockout_log", jobs.capture_audit(wh, batch, T1)).collect()
     jobs.capture_audit(wh, batch, T2)
     log = wh.table("clockout_log").collect()
     assert len(first) == 2 and len(log) == 4 and len({r.audit_id for r in log}) == 4
@@ -110,19 +112,45 @@ def test_audit_append_is_not_idempotent_but_event_append_is(spark):
     assert len(events) == 1 and events[0].snapshot_timestamp == T1
 
 
-def test_daily_run_resume_does_not_repeat_the_audit(spark):
+def test_daily_run_resume_does_only_what_is_open(spark):
     lines, tips = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, TIP_EXPORT)
     wh = _warehouse(spark)
-    jobs.record_step(wh, D3, T1, "started")
-    batch = jobs.extract_batch(wh, [D3], lines, tips)
-    jobs.capture_audit(wh, batch.shifts, T1)
+    jobs.load_and_audit_batch(wh, jobs.extract_batch(wh, [D3], lines, tips), T1)
     audited = wh.table("clockout_log").count()
-    rows = jobs.daily_run(wh, lines, tips, D3, fail_on_check=False, resume=True).collect()
-    assert wh.table("clockout_log").count() == audited
+    rows = jobs.daily_run(wh, lines, tips, D3, T2, fail_on_check=False, resume=True).collect()
+    assert wh.table("clockout_log").count() == audited == 1
+    assert {r.loaded_at for r in wh.table("shift_entries").collect() if (r.venue_id, r.shift_date) == (1, D3)} == {T1}
     assert len(rows) == 15
     assert wh.table("payout_mart").count() > 0
-    steps = {r.step for r in wh.table("run_log").collect() if r.batch_time == T1}
-    assert steps == {"started", "load", "audit", "mart", "checks"}
+    assert {r.step for r in wh.table("run_log").collect()} == {"started", "mart", "checks"}
+
+
+def test_a_load_that_stopped_before_its_entry_does_not_count(spark, monkeypatch):
+    wh = _warehouse(spark)
+    lines, tips = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, TIP_EXPORT)
+    before = _rows(wh.table("shift_entries"))
+    batch = jobs.extract_batch(wh, [D2], lines, tips)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(wh, "_enter", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        for write in (jobs.replace_shift_dates, lambda *a: jobs.capture_audit(wh, batch.shifts, T1)):
+            with pytest.raises(InterruptedError):
+                write(wh, batch, T1)
+    assert _rows(wh.table("shift_entries")) == before and wh.table("clockout_log").isEmpty()
+    jobs.daily_run(wh, lines, tips, D2, T2, fail_on_check=False, resume=True)
+    assert wh.table("clockout_log").count() == 2
+
+
+def test_loads_of_one_date_at_the_same_time_lose_nothing(spark):
+    wh = _warehouse(spark)
+    batches = [
+        jobs.extract_batch(wh, [D2], _shift_lines(spark, [(venue, *SHIFT_EXPORT[0][1:])]), _tip_lines(spark, [(venue, *TIP_EXPORT[0][1:])]))
+        for venue in (1, 2)
+    ]
+    files = set(wh.spark.table(wh.name("shift_entries_loads")).inputFiles())
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda batch: jobs.replace_shift_dates(wh, batch, T1), batches))
+    assert sorted((r.venue_id, r.employee_name) for r in wh.table("shift_entries").collect() if r.shift_date == D2) == [(1, "New"), (2, "New")]
+    assert files < set(wh.spark.table(wh.name("shift_entries_loads")).inputFiles())
 
 
 def test_daily_run_fails_on_checks_after_publishing(spark):
@@ -133,7 +161,7 @@ def test_daily_run_fails_on_checks_after_publishing(spark):
     assert wh.table("payout_mart").count() > 0
 
 
-def test_retry_after_failed_checks_repeats_only_the_checks(spark):
+def test_retry_after_failed_checks_loads_only_corrected_files(spark):
     wh = _warehouse(spark)
     lines = _shift_lines(spark, SHIFT_EXPORT)
     repeated = _tip_lines(spark, [(1, "2025-03-02", "200", "10", None), (1, "2025-03-02", "300", "10", None)])
@@ -142,6 +170,69 @@ def test_retry_after_failed_checks_repeats_only_the_checks(spark):
     assert any(r.failures for r in first) and audited > 0
     jobs.daily_run(wh, lines, repeated, D2, T2, fail_on_check=False, resume=True)
     assert wh.table("clockout_log").count() == audited
+    assert {r.step for r in wh.table("run_log").collect() if r.batch_time == T2} == {"started"}
+
+    corrected = _tip_lines(spark, [(1, "2025-03-02", "300", "10", None)])
+    passed = jobs.daily_run(wh, lines, corrected, D2, T3, resume=True).collect()
+    assert not any(r.failures for r in passed)
+    assert [(str(r.gross_sales), r.loaded_at) for r in wh.table("daily_takings").collect() if (r.venue_id, r.shift_date) == (1, D2)] == [("300.00", T3)]
+
+
+def test_loads_keep_the_quarantine_of_other_sources(spark):
+    wh = _warehouse(spark)
+    lines, tips = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, [*TIP_EXPORT, (1, "n/a", "1", None, None)])
+    kept = lambda: sorted((r.source, r.venue_id) for r in wh.table("quarantine").collect())
+    jobs.extract_batch(wh, [D2], lines, tips)
+    assert kept() == [("shift_csv", 1), ("tip_csv", 1)]
+    jobs.extract_batch(wh, [D2], sheets=_sheets(spark))
+    assert kept() == [("sheet_grid", 2), ("shift_csv", 1), ("tip_csv", 1)]
+    jobs.extract_batch(wh, [D2], shift_lines=_shift_lines(spark, SHIFT_EXPORT[:1]))
+    assert kept() == [("sheet_grid", 2), ("tip_csv", 1)]
+
+
+def test_repair_changes_only_what_differs(spark):
+    wh = _warehouse(spark)
+    lines, tips, sheets = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, TIP_EXPORT), _sheets(spark)
+    jobs.build_payout_mart(wh)
+    jobs.backfill(wh, lines, tips, [D3], T1)
+    repaired = jobs.repair_changed_dates(wh, lines, tips, sheets, T2)
+    # Both venues had 21 to pay on that date; the files bring sales of 200 and 100, with 10 of cash tips at venue 1.
+    assert sorted(tuple(map(str, r)) for r in repaired.collect()) == [
+        ("1", "2025-03-02", "2", "1", "2", "21.00", "48.00"), ("2", "2025-03-02", "1", "1", "1", "21.00", "19.00"),
+    ]
+    times = {(r.venue_id, r.shift_date): r.loaded_at for r in wh.table("shift_entries").collect()}
+    assert times == {(1, D1): None, (2, D1): None, (1, D2): T2, (2, D2): T2, (1, D3): T1, (2, D3): None}
+    mart = {(r.venue_id, r.shift_date, r.employee_name) for r in wh.table("payout_mart").collect()}
+    assert (1, D2, "New") in mart and (2, D2, "Ola") in mart and (1, D1, "Old") in mart and (1, D3, "Old") in mart
+    assert jobs.repair_changed_dates(wh, lines, tips, sheets, T3).isEmpty()
+
+
+def test_checks_look_again_only_at_changed_dates(spark):
+    from poolwise.operators.checks import check_suite
+    from poolwise.operators.staging import tip_pool
+
+    wh = _warehouse(spark)
+    jobs.build_payout_mart(wh)
+    assert jobs.recheck_changed_dates(wh) == [D1, D2, D3] and jobs.recheck_changed_dates(wh) == []
+    twice = _tip_lines(spark, [(1, "2025-03-02", "200", "10", None), (1, "2025-03-02", "300", "10", None)])
+    jobs.load_and_audit(wh, _shift_lines(spark, SHIFT_EXPORT), twice, D2, T1)
+    jobs.build_payout_mart(wh)
+    before = {tuple(r) for r in wh.table("check_history").collect() if r.shift_date != D2}
+    assert jobs.recheck_changed_dates(wh) == [D2]
+    after = wh.table("check_history").collect()
+    assert {tuple(r) for r in after if r.shift_date != D2} == before
+    failed = {(r.check, r.rows_checked, r.failures, r.failing_venues) for r in after if r.failures}
+    assert failed == {("unique", 3, 1, 1), ("grain", 4, 1, 1), ("reconciliation", 4, 2, 1)}
+    suite = check_suite(jobs.staged_relations(wh), tip_pool(wh.table("daily_takings")))
+    assert _rows(jobs.run_checks(wh)) == _rows(suite)
+
+
+def test_extract_counts_per_venue(spark):
+    shifts = _shift_lines(spark, [*SHIFT_EXPORT, (3, "n/a", "Nobody", "2025-03-02 10:00", None, None, None)])
+    counts = jobs.extract_counts(shifts, _tip_lines(spark, [*TIP_EXPORT, (4, "2025-03-01", "5", None, None)]), D2)
+    assert sorted(map(tuple, counts.collect())) == [(1, 2, 1), (3, 0, 0), (4, 0, 0)]
+    both = jobs.extract_counts(shifts, _tip_lines(spark, TIP_EXPORT), D2, _sheets(spark))
+    assert sorted(map(tuple, both.collect())) == [(1, 2, 1), (2, 1, 1), (3, 0, 0)]
 
 
 def test_refresh_dates_equals_full_rebuild(spark):
@@ -174,16 +265,6 @@ def test_sheet_load_blocks_venues_with_bad_rows(spark):
     assert on_d2 == [(1, "Nia"), (2, "Keep"), (2, "Old")]
 
 
-def test_half_written_audit_rows_are_completed(spark):
-    wh = _warehouse(spark)
-    lines, tips = _shift_lines(spark, SHIFT_EXPORT), _tip_lines(spark, TIP_EXPORT)
-    jobs.record_step(wh, D2, T1, "started")
-    batch = jobs.extract_batch(wh, [D2], lines, tips)
-    wh.append("clockout_log", jobs.audit_snapshots(batch.shifts, T1).limit(1))
-    jobs.daily_run(wh, lines, tips, D2, fail_on_check=False, resume=True)
-    assert wh.table("clockout_log").count() == 2
-
-
 def _sheets(spark):
     from poolwise.schemas import SHEET_GRID
 

@@ -9,11 +9,12 @@ import uuid
 from collections import Counter
 
 from poolwise.operators import audit, payouts
-from poolwise.plans.warehouse import shared_root
-from poolwise.schemas import SHIFT_LINES
+from poolwise.plans.warehouse import Warehouse, shared_root
+from poolwise.schemas import SHIFT_LINES, TIP_LINES
 from poolwise.sources.exports import conform_shift_lines
-from poolwise.streaming.audit_capture import read_captured, start_audit_capture
-from poolwise.streaming.payout_mart import read_mart, start_payout_mart
+from poolwise.streaming.audit_capture import start_audit_capture
+from poolwise.streaming.continuous_run import start_continuous_run
+from poolwise.streaming.payout_mart import start_payout_mart
 from tests.rows import SHIFT_ROWS, TAKINGS_ROWS, shift, shifts_df, takings, takings_df
 
 
@@ -34,34 +35,35 @@ def _event(r):
 
 def test_audit_capture_resumes_without_relogging(spark):
     root = shared_root(spark, "tests", "stream-" + uuid.uuid4().hex)
+    wh = Warehouse.open(spark, f"{root}/warehouse")
     _lines(spark, 2, FIRST).write.parquet(f"{root}/landing/a1")
 
-    def run():
-        q = start_audit_capture(spark, f"{root}/landing/*", f"{root}/audit", f"{root}/quarantine", f"{root}/ck", files_per_batch=1)
-        q.awaitTermination()
+    def run(checkpoint="ck"):
+        start_audit_capture(wh, f"{root}/landing/*", f"{root}/{checkpoint}", files_per_batch=1).awaitTermination()
 
     run()
-    assert read_captured(spark, f"{root}/audit").count() == 2
+    assert wh.table("clockout_log").count() == 2
     _lines(spark, 10, SECOND).write.parquet(f"{root}/landing/a2")
     run()
     run()
-    got = read_captured(spark, f"{root}/audit").collect()
+    run("another checkpoint")
+    got = wh.table("clockout_log").collect()
     all_lines = _lines(spark, 2, FIRST).unionByName(_lines(spark, 10, SECOND))
     expected = audit.audit_snapshots(conform_shift_lines(all_lines), __import__("datetime").datetime(2025, 1, 1)).collect()
     assert Counter(map(_event, got)) == Counter(map(_event, expected))
     assert len({r.audit_id for r in got}) == len(got)
     assert all(r.snapshot_timestamp == r.loaded_at for r in got)
-    assert spark.read.parquet(f"{root}/quarantine").count() == 1
+    assert [(r.source, r.line_no, r.bad_fields) for r in wh.table("quarantine").collect()] == [("shift_csv", 4, ["shift_date"])]
 
 
 def test_payout_mart_stays_equal_to_batch_with_late_rows(spark):
     root = shared_root(spark, "tests", "stream-" + uuid.uuid4().hex)
+    wh = Warehouse.open(spark, f"{root}/warehouse")
     shifts_df(spark, SHIFT_ROWS[:6]).write.parquet(f"{root}/shifts/a1")
     takings_df(spark, TAKINGS_ROWS[:2]).write.parquet(f"{root}/takings/a1")
 
     def run():
-        q = start_payout_mart(spark, f"{root}/shifts/*", f"{root}/takings/*", f"{root}/state", f"{root}/mart", f"{root}/ck", files_per_batch=1)
-        q.awaitTermination()
+        start_payout_mart(wh, f"{root}/shifts/*", f"{root}/takings/*", f"{root}/ck", files_per_batch=1).awaitTermination()
 
     run()
     late_shifts = SHIFT_ROWS[6:] + [shift("2025-09-12", "Late", "18:00:00", 2)]
@@ -72,5 +74,25 @@ def test_payout_mart_stays_equal_to_batch_with_late_rows(spark):
     expected = payouts.employee_payouts(
         shifts_df(spark, SHIFT_ROWS + late_shifts[-1:]), takings_df(spark, TAKINGS_ROWS + late_takings[-1:])
     )
-    got = read_mart(spark, f"{root}/mart")
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in expected.collect())
+    assert Counter(tuple(r) for r in wh.table("payout_mart").collect()) == Counter(tuple(r) for r in expected.collect())
+
+
+def test_continuous_run_loads_each_line_once(spark):
+    root = shared_root(spark, "tests", "stream-" + uuid.uuid4().hex)
+    wh = Warehouse.open(spark, f"{root}/warehouse")
+    tips = [("venue=3/t.csv", 3, 2, "2025-05-01", "100", "10", None), ("venue=3/t.csv", 3, 3, "2025-05-02", "x", None, None)]
+
+    def run():
+        start_continuous_run(wh, f"{root}/shifts/*", f"{root}/tips/*", f"{root}/ck", files_per_batch=1).awaitTermination()
+        return [Counter(map(tuple, wh.table(t).collect())) for t in ("shift_entries", "daily_takings", "clockout_log", "payout_mart")]
+
+    _lines(spark, 2, FIRST).write.parquet(f"{root}/shifts/a1")
+    spark.createDataFrame(tips, TIP_LINES).write.parquet(f"{root}/tips/a1")
+    run()
+    _lines(spark, 10, SECOND).write.parquet(f"{root}/shifts/a2")
+    held = run()
+    expected = payouts.employee_payouts(wh.table("shift_entries"), wh.table("daily_takings"))
+    assert held[3] == Counter(map(tuple, expected.collect())) and [sum(rows.values()) for rows in held] == [4, 1, 3, 2]
+    assert wh.table("quarantine").count() == 2
+    _lines(spark, 2, FIRST).write.parquet(f"{root}/shifts/again")  # a file picked up twice
+    assert run() == held
