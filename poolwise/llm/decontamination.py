@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolwise.llm.frames import id_and_text, without_ids
+from poolwise.llm.frames import id_and_text, keyed_texts, without_rows
 from poolwise.llm.words import text_groups, word_hashes
 
 TERMS = 1 << 18
@@ -249,5 +249,5 @@ def contaminated(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark item."""
-    return without_ids(docs, contaminated(docs, benchmark).select("doc_id"))
+    """The documents, with all their columns, that hold no benchmark item; each row is judged by its own text."""
+    return without_rows(docs, contaminated(keyed_texts(docs), benchmark).select("doc_id"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolwise.llm.frames import checkpointed, id_and_text, without_ids
+from poolwise.llm.frames import checkpointed, id_and_text
 
 
 def content_hash(text: Column) -> Column:
@@ -53,5 +53,19 @@ def exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The documents, with all their columns, that `exact_copies` keeps."""
-    return without_ids(docs, exact_copies(docs, keep).where(~F.col("kept")).select("doc_id"))
+    """One row of each group of equal texts, with all its columns: the one with the smallest or the largest id.
+
+    Rows are grouped by hash and text, so equal hashes alone never join them, and copies are merged before the shuffle.
+    A row without an id stays only if no row of its group has one, and repeated rows are copies like any other. A missing
+    text counts as empty.
+    """
+    id_known = F.col("doc_id").isNotNull()
+    chosen, order = (F.min_by, ~id_known) if keep == "smallest" else (F.max_by, id_known)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    others = F.struct(F.col("text").isNull().alias("no_text"), F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
+    rows = docs.select(
+        content_hash(text).alias("hash"), text.alias("text"), F.struct(order, F.col("doc_id")).alias("order"), others.alias("row")
+    )
+    kept = rows.groupBy("hash", "text").agg(chosen("row", "order").alias("row"))
+    original = F.when(~F.col("row.no_text"), F.col("text")).alias("text")
+    return kept.select(*(original if c == "text" else F.col("row.rest")[c].alias(c) for c in docs.columns))

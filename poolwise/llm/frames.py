@@ -7,7 +7,7 @@ import re
 import tempfile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -74,7 +74,20 @@ def ordered_block(block: pa.Table) -> tuple[pa.Array, pa.Array]:
     return block["doc_id"].combine_chunks(), block["text"].combine_chunks()
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Rows of `docs`, all columns kept, whose id is not in the one-column frame `ids`."""
-    gone = ids.toDF("__gone_id")
-    return docs.join(gone, docs[id_column].cast("long") == gone["__gone_id"], "left_anti")
+def row_key() -> Column:
+    """64 bits of a row's doc_id and text, which tell rows apart also where ids are missing or repeated."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text with each row's key in place of its id, for operators whose results decide on rows."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of `docs`, all columns kept, whose key is not in the one-column frame `keys`.
+
+    Rows that are equal in id and text share a key. Other rows share one about once in 2**64 pairs.
+    """
+    gone = keys.toDF("__gone_key")
+    return docs.join(gone, row_key() == gone["__gone_key"], "left_anti")

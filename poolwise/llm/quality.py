@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolwise.llm.frames import checkpointed, id_and_text, without_ids
+from poolwise.llm.frames import checkpointed, id_and_text
 
 #: Kinds of bytes that statistics count: capitals, small letters (with all non-ASCII), digits, white space, sentence
 #: signs and other signs.
@@ -116,15 +117,18 @@ def fit_classes(measured: DataFrame, labels: DataFrame, shrinkage: float = 0.1)
     }
 
 
+def class_scores(classes: dict[int, Gaussian], x: np.ndarray) -> np.ndarray:
+    """How likely class 1 is (0 to 1) for each row of statistics."""
+    if len(classes) < 2:
+        return np.full(len(x), 0.0 if 0 in classes else 1.0)
+    gap = classes[1].log_density(x) - classes[0].log_density(x)
+    return 1 / (1 + np.exp(-np.clip(gap, -500, 500)))
+
+
 def _scored(classes: dict[int, Gaussian]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch["statistics"].flatten().to_numpy().reshape(-1, STATISTICS)
-            if len(classes) == 2:
-                gap = classes[1].log_density(x) - classes[0].log_density(x)
-                scores = 1 / (1 + np.exp(-np.clip(gap, -500, 500)))
-            else:
-                scores = np.full(len(x), 0.0 if 0 in classes else 1.0)
+            scores = class_scores(classes, batch["statistics"].flatten().to_numpy().reshape(-1, STATISTICS))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], names=["doc_id", "score"])
 
     return score
@@ -146,17 +150,31 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
+def _learnt_from(labels: DataFrame) -> DataFrame:
+    """The labels of documents that are not held out."""
+    return labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Scores with a decision: doc_id, held_out, score and predicted (1 from `threshold` on).
 
     `labels` has doc_id and quality; those of held-out documents are not used.
     """
-    learnt = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    return score_quality(docs, learnt).select(
+    return score_quality(docs, _learnt_from(labels)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
 
 
 def drop_poor_texts(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents, with all their columns, whose quality is not rejected."""
-    return without_ids(docs, judge_quality(docs, labels, threshold).where("predicted = 0").select("doc_id"))
+    """The documents, with all their columns, whose quality is not rejected.
+
+    Each row is judged where it stands, by its text alone, so ids only matter for the labels and nothing is shuffled.
+    """
+    classes = fit_classes(measure(docs), _learnt_from(labels))
+
+    @F.pandas_udf("boolean")
+    def is_good(texts: pd.Series) -> pd.Series:
+        parts = [document_statistics(texts[first : first + 1000].tolist()) for first in range(0, len(texts), 1000)]
+        return pd.Series(np.concatenate([np.empty(0), *(class_scores(classes, part) for part in parts)]) >= threshold)
+
+    return docs.where(is_good(F.coalesce(F.col("text").cast("string"), F.lit(""))))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolwise.llm.components import connected_components
-from poolwise.llm.frames import checkpointed, id_and_text, without_ids
+from poolwise.llm.frames import checkpointed, id_and_text, keyed_texts, without_rows
 
 SEED = 42
 LEAF = 256
@@ -182,6 +182,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their component."""
-    copies = near_copies(docs, shingle_words, max_bits).where("doc_id <> component_id")
-    return without_ids(docs, copies.select("doc_id"))
+    """One document of each component, with all its columns.
+
+    Rows are told apart by id and text, so missing and repeated ids do no harm. Rows that are equal in both share a
+    decision; exact deduplication keeps one of them.
+    """
+    copies = near_copies(keyed_texts(docs), shingle_words, max_bits).where("doc_id <> component_id")
+    return without_rows(docs, copies.select("doc_id"))
