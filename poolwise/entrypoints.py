@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolwise.operators import audit, backfill, checks, diagnostics, payouts, payroll, reports, staging
+from poolwise.operators import audit, backfill, checks, diagnostics, payouts, payroll, reports, staffing, staging
 from poolwise.plans import jobs, layers
 from poolwise.plans.warehouse import Warehouse, shared_root
 from poolwise.sources import exports, grid, roster
@@ -129,6 +129,12 @@ def audit_with_payouts(spark: SparkSession, folder: str) -> DataFrame:
     return audit.audit_with_payouts(t.clockout_log, _payouts(t))
 
 
+def reconcile_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Early clock-outs that only the shifts or only the audit log know."""
+    t = _t(spark, folder)
+    return audit.reconcile_log(t.shift_entries, t.clockout_log)
+
+
 # Checks.
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,6 +222,11 @@ def unrostered_shift_workers(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports.
 
+def hourly_staffing(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff on the clock in every venue and hour, to plan rosters."""
+    return staffing.hourly_staffing(_t(spark, folder).shift_entries)
+
+
 def venue_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return reports.venue_daily_summary(_payouts(t), staging.tip_pool(t.daily_takings))
@@ -426,6 +437,19 @@ def pay_period_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return payroll.pay_period_settlement(t.shift_entries, t.daily_takings, t.pay_periods)
 
 
+def pay_period_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """What still needs clearing up before each pay period closes."""
+    t = _t(spark, folder)
+    return payroll.pay_period_readiness(t.shift_entries, t.daily_takings, t.pay_periods)
+
+
+def payout_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each daily payout, written as a table that can be read as of any date."""
+    t = _t(spark, folder)
+    wh = open_workspace(spark, folder, "payout-history", ())
+    return jobs.write_payout_history(wh, t.shift_entries, t.daily_takings)
+
+
 def role_weight_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly gains and losses under each venue's own role weights."""
     t = _t(spark, folder)

@@ -66,6 +66,22 @@ def _micros_of_day(ts: Column) -> Column:
     )
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Full clock hours from the start of 1970 to a TIMESTAMP_NTZ value."""
+    return F.unix_date(F.to_date(_col(ts))).cast("long") * 24 + F.hour(_col(ts))
+
+
+def hour_start(number: Column | str) -> Column:
+    """The TIMESTAMP_NTZ at which an hour of `hour_number` starts."""
+    day = F.date_from_unix_date(F.floor(_col(number) / 24).cast("int"))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.pmod(_col(number), F.lit(24)).cast("int"))
+
+
+def micros_of_hour(ts: Column | str) -> Column:
+    """Microseconds since the last full clock hour."""
+    return F.pmod(_micros_of_day(_col(ts)), F.lit(MICROS_PER_HOUR))
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Microseconds from start to end of TIMESTAMP_NTZ values; negative when end is earlier.
 

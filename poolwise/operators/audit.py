@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolwise.functions.arithmetic import audit_hours as elapsed_audit_hours
@@ -162,3 +162,30 @@ def audit_with_payouts(log: DataFrame, payouts: DataFrame) -> DataFrame:
         "venue_id", "shift_date", "employee_name", "clock_in", "clock_out", "hours_at_snapshot",
         "day_hours", "total_payout",
     )
+
+
+def reconcile_log(shifts: DataFrame, log: DataFrame, settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Early clock-outs that were never logged ('unlogged'), and logged ones that no shift supports ('unsupported').
+
+    Repeats on either side count once. `corrected` tells whether the other side knows a shift with the same start in
+    another form. Both sides meet in one aggregate, so each table is read once.
+    """
+    start = ["venue_id", "employee_name", "shift_date", "clock_in"]
+    event = [*start, "clock_out", "hours"]
+    worked = shifts.select(
+        *start, "clock_out", audit_hours().alias("hours"), early_reason(settings).isNotNull().alias("early"),
+        F.lit(True).alias("worked"), F.lit(False).alias("logged"),
+    )
+    logged = log.select(
+        *start, "clock_out", F.col("hours_at_snapshot").alias("hours"), F.lit(False).alias("early"),
+        F.lit(False).alias("worked"), F.lit(True).alias("logged"),
+    )
+    sides = [F.bool_or(side).alias(side) for side in ("early", "worked", "logged")]
+    events = stage_events(worked.unionByName(logged)).groupBy(*event).agg(*sides)
+    same_start = Window.partitionBy(*start)
+    known = events.withColumns({name: F.bool_or(side).over(same_start) for name, side in (("in_shifts", "worked"), ("in_log", "logged"))})
+    return known.where(F.col("early") != F.col("logged")).select(
+        *event,
+        F.when(F.col("early"), F.lit("unlogged")).otherwise(F.lit("unsupported")).alias("status"),
+        F.when(F.col("early"), F.col("in_log")).otherwise(F.col("in_shifts")).alias("corrected"),
+    )

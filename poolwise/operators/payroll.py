@@ -1,17 +1,29 @@
-"""Payroll documents over the payout mart: the register of each pay period and the daily pay statement."""
+"""Payroll documents: registers, statements, settlements, the close check of each pay period and the history of payouts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolwise.functions.arithmetic import WIDE, cents_to_money, month_start, prorate, round_ratio
 from poolwise.functions.text import strip_unicode
+from poolwise.operators.diagnostics import (
+    duplicate_shift_rows, duplicate_takings_days, open_shifts, orphan_dates, overlapping_shifts,
+)
 from poolwise.operators.payouts import DAY_KEYS, EMPLOYEE_DAY_KEYS, employee_daily_hours, employee_payouts, payouts_by_version
 from poolwise.operators.staging import payable_hours, stage_shifts, tip_pool
 from poolwise.sources.roster import roster_entries
 
 SHARES = ("auto_gratuity_share", "cash_share", "credit_share", "total_payout")
+# What must be cleared up before a pay period can close.
+OPEN_POINTS = (
+    "days_without_pool", "days_without_hours", "repeated_takings_days", "repeated_shifts", "overlapping_staff_days",
+    "unpaid_open_shifts",
+)
+# Stands for the load date of rows without one, which have always been known.
+ALWAYS = "0001-01-01"
 
 
 def _sum(name: str, scale: int = 2) -> Column:
@@ -95,6 +107,81 @@ def payout_dashboard(payouts: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
+def _payouts_over_time(shifts: DataFrame, takings: DataFrame, known: str) -> DataFrame:
+    """Payouts of every employee-day at each date on which its venue-day got new rows, as `version`.
+
+    `known` names the column with the date from which a row counts. A row takes part in its venue-day's versions from
+    that date on, so the cost follows the number of late loads and not the number of dates.
+    """
+    versions = shifts.select(*DAY_KEYS, known).union(takings.select(*DAY_KEYS, known)).distinct()
+    versions = versions.withColumnRenamed(known, "version")
+
+    def in_versions(rows: DataFrame) -> DataFrame:
+        part_of = rows.join(versions, list(DAY_KEYS)).where(F.col(known) <= F.col("version"))
+        return part_of.drop("loaded_at", known).withColumnRenamed("version", "loaded_at")
+
+    return payouts_by_version(in_versions(shifts), in_versions(takings))
+
+
+def payout_history(shifts: DataFrame, takings: DataFrame) -> DataFrame:
+    """Every payout that an employee-day ever had, with the first and last date on which it was known.
+
+    known_from is NULL where rows without a load time suffice for the payout, and known_to is NULL for the current one.
+    Loads that leave a payout as it was make no new version.
+    """
+    always = F.lit(ALWAYS).cast("date")
+    known = F.coalesce(F.to_date("loaded_at"), always)
+    totals = _payouts_over_time(shifts.withColumn("known", known), takings.withColumn("known", known), "known")
+    day = Window.partitionBy(*DAY_KEYS, "employee_name").orderBy("version")
+    before = totals.withColumns({"first": F.lag("version").over(day).isNull(), "before": F.lag("total_payout").over(day)})
+    changed = before.where(F.col("first") | ~F.col("total_payout").eqNullSafe(F.col("before")))
+    return changed.select(
+        *DAY_KEYS, "employee_name", F.row_number().over(day).cast("long").alias("version"),
+        F.nullif("version", always).alias("known_from"), F.date_sub(F.lead("version").over(day), 1).alias("known_to"),
+        "total_payout", (F.col("total_payout") - F.col("before")).cast("decimal(20,2)").alias("change"),
+    )
+
+
+def payouts_known_on(history: DataFrame, day: dt.date) -> DataFrame:
+    """The payouts of a history as they stood at the end of a date."""
+    begun = F.col("known_from").isNull() | (F.col("known_from") <= F.lit(day))
+    return history.where(begun & (F.col("known_to").isNull() | (F.col("known_to") >= F.lit(day))))
+
+
+def pay_period_readiness(shifts: DataFrame, takings: DataFrame, periods: DataFrame) -> DataFrame:
+    """What still needs clearing up before each pay period closes, what it pays, and the pools that nobody would get.
+
+    Findings are summed per venue-day before they meet the periods, so a period joins at most one row for each of its
+    days. Periods without any findings are ready.
+    """
+    orphans = orphan_dates(shifts, takings)
+    no_hours = F.col("kind") == "pool_without_hours"
+    findings = [
+        orphans.select(
+            *DAY_KEYS, F.when(no_hours, 0).otherwise(1).alias("days_without_pool"),
+            F.when(no_hours, 1).otherwise(0).alias("days_without_hours"), F.when(no_hours, F.col("total_tip_pool")).alias("unpaid_pool"),
+        ),
+        duplicate_takings_days(takings).select(*DAY_KEYS, F.lit(1).alias("repeated_takings_days")),
+        duplicate_shift_rows(shifts).select(*DAY_KEYS, (F.col("copies") - 1).alias("repeated_shifts")),
+        overlapping_shifts(shifts).select(*DAY_KEYS, F.lit(1).alias("overlapping_staff_days")),
+        open_shifts(shifts).where(~F.col("paid")).select(*DAY_KEYS, F.lit(1).alias("unpaid_open_shifts")),
+        employee_payouts(shifts, takings).select(*DAY_KEYS, F.col("total_payout").alias("payable")),
+    ]
+    together = findings[0]
+    for found in findings[1:]:
+        together = together.unionByName(found, allowMissingColumns=True)
+    measures = [*OPEN_POINTS, "payable", "unpaid_pool"]
+    days = together.groupBy(*DAY_KEYS).agg(*(F.sum(name).alias(name) for name in measures)).alias("d")
+    within = (F.col("p.venue_id") == F.col("d.venue_id")) & F.col("shift_date").between(F.col("period_start"), F.col("period_end"))
+    sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in measures}
+    closing = periods.alias("p").join(days, within, "left").groupBy("p.venue_id", "period_start", "period_end").agg(
+        *(sums[name].cast("long").alias(name) for name in OPEN_POINTS),
+        *(sums[name].cast("decimal(20,2)").alias(name) for name in ("payable", "unpaid_pool")),
+    )
+    ready = F.greatest(*OPEN_POINTS) == 0
+    return closing.select("venue_id", "period_start", "period_end", *OPEN_POINTS, ready.alias("ready"), "payable", "unpaid_pool")
+
+
 def pay_period_settlement(shifts: DataFrame, takings: DataFrame, periods: DataFrame, grace_days: int = 2) -> DataFrame:
     """What payroll owes each employee at every period close, with corrections to periods already settled.
 
@@ -116,14 +203,7 @@ def pay_period_settlement(shifts: DataFrame, takings: DataFrame, periods: DataFr
     # greatest() passes over a missing load time.
     known = F.greatest(F.col("shift_date"), F.date_sub(F.to_date("loaded_at"), grace_days))
     known_shifts, known_takings = first_close(shifts, known), first_close(takings, known)
-    versions = known_shifts.select(*DAY_KEYS, "close").union(known_takings.select(*DAY_KEYS, "close")).distinct()
-    versions = versions.withColumnRenamed("close", "version")
-
-    def in_versions(rows: DataFrame) -> DataFrame:
-        part_of = rows.join(versions, list(DAY_KEYS)).where(F.col("close") <= F.col("version"))
-        return part_of.drop("loaded_at", "close").withColumnRenamed("version", "loaded_at")
-
-    totals = payouts_by_version(in_versions(known_shifts), in_versions(known_takings))
+    totals = _payouts_over_time(known_shifts, known_takings, "close")
     history = Window.partitionBy(*DAY_KEYS, "employee_name").orderBy("version")
     change = F.col("total_payout") - F.coalesce(F.lag("total_payout").over(history), F.lit(0))
     settled = first_close(totals.withColumn("change", change), F.col("shift_date"))

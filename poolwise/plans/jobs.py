@@ -21,6 +21,7 @@ from poolwise.operators.audit import audit_snapshots, new_events
 from poolwise.operators.backfill import backfill_candidates
 from poolwise.operators.checks import DEFAULT_TOLERANCE, SUITE, DataCheckFailed, checks_by_date, raise_on_failures
 from poolwise.operators.payouts import employee_payouts
+from poolwise.operators.payroll import payout_history
 from poolwise.operators.staging import stage_audit_log, stage_shifts, stage_tips, tip_pool
 from poolwise.plans.layers import publish_views
 from poolwise.plans.warehouse import RUN_LOG, Warehouse, fingerprint
@@ -329,6 +330,12 @@ def build_payout_mart(wh: Warehouse, settings: PoolSettings = DEFAULT_SETTINGS)
     return wh.table("payout_mart")
 
 
+def write_payout_history(wh: Warehouse, shifts: DataFrame, takings: DataFrame) -> DataFrame:
+    """Keep every version of each daily payout in a table; `payroll.payouts_known_on` reads it as of any date."""
+    wh.rebuild("payout_history", payout_history(shifts, takings))
+    return wh.table("payout_history")
+
+
 def refresh_mart_dates(wh: Warehouse, dates: list[dt.date], settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Rebuild the mart's rows for `dates` only (every venue of them); other dates stay as published."""
     dates = sorted(set(dates))

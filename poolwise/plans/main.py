@@ -8,6 +8,7 @@
     spark-submit -m poolwise.plans.main counts   SOURCES [--date D]
     spark-submit -m poolwise.plans.main roster   --warehouse ROOT --roster P
     spark-submit -m poolwise.plans.main build-mart --warehouse ROOT
+    spark-submit -m poolwise.plans.main history  --warehouse ROOT
     spark-submit -m poolwise.plans.main checks   --warehouse ROOT [--tolerance 0.02]
 
 SOURCES are --shift-lines P --tip-lines P for export files, --sheets P for spreadsheet exports, or all three; a venue with
@@ -51,7 +52,7 @@ def _dates(text: str) -> list[dt.date]:
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="poolwise", description="Tip-pool payroll jobs")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in (*WITH_SOURCES, "roster", "build-mart", "checks"):
+    for name in (*WITH_SOURCES, "roster", "build-mart", "history", "checks"):
         c = sub.add_parser(name)
         if name != "counts":
             c.add_argument("--warehouse", required=True)
@@ -85,6 +86,8 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     wh = Warehouse.open(spark, args.warehouse)
     if args.command == "build-mart":
         return jobs.build_payout_mart(wh)
+    if args.command == "history":
+        return jobs.write_payout_history(wh, wh.table("shift_entries"), wh.table("daily_takings"))
     if args.command == "checks":
         rows = jobs.run_checks(wh, args.tolerance).collect()
         raise_on_failures(rows)

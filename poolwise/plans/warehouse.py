@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from poolwise.schemas import AUDIT_LOG, CHECK_HISTORY, EMPLOYEES, PAYOUTS, SHIFTS, TAKINGS
+from poolwise.schemas import AUDIT_LOG, CHECK_HISTORY, EMPLOYEES, PAYOUT_HISTORY, PAYOUTS, SHIFTS, TAKINGS
 
 QUARANTINE = T.StructType([
     T.StructField("source", T.StringType()),
@@ -62,6 +62,7 @@ TABLES = {
     "clockout_log": (AUDIT_LOG, "shift_date"),
     "quarantine": (QUARANTINE, "run_date"),
     "payout_mart": (PAYOUTS, "shift_date"),
+    "payout_history": (PAYOUT_HISTORY, "shift_date"),
     "check_history": (CHECK_HISTORY, "shift_date"),
     "run_log": (RUN_LOG, "run_date"),
     "load_log": (LOAD_LOG, "relation"),

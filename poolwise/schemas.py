@@ -130,6 +130,18 @@ PAYOUTS = _struct(
     ("total_payout", MONEY),
 )
 
+# Every payout that an employee-day ever had, and the dates on which it was the known one.
+PAYOUT_HISTORY = _struct(
+    ("venue_id", T.LongType()),
+    ("shift_date", T.DateType()),
+    ("employee_name", T.StringType()),
+    ("version", T.LongType()),
+    ("known_from", T.DateType()),
+    ("known_to", T.DateType()),
+    ("total_payout", T.DecimalType(20, 2)),
+    ("change", T.DecimalType(20, 2)),
+)
+
 # Results of the data checks for one business date, and the state of the raw rows that they looked at.
 CHECK_HISTORY = _struct(
     ("check", T.StringType()),

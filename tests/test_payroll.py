@@ -9,7 +9,7 @@ from poolwise.operators import payroll
 from poolwise.operators.payouts import employee_payouts
 from poolwise.operators.staging import tip_pool
 from poolwise.schemas import PAY_PERIODS
-from tests.rows import SHIFT_ROWS, TAKINGS_ROWS, VENUE, shifts_df, takings_df
+from tests.rows import SHIFT_ROWS, TAKINGS_ROWS, VENUE, shift, shifts_df, takings, takings_df
 
 
 def _mart(spark):
@@ -46,3 +46,35 @@ def test_dashboard_levels(spark):
     total, sunday = rows[None, None, None], rows[VENUE, None, 7]
     assert (total.staff, total.venue_days, total.hours, total.pool, total.paid) == (4, 4, 55, 1095, Decimal("1094.99"))
     assert (sunday.staff, sunday.venue_days, sunday.pool, sunday.paid) == (3, 1, 250, Decimal("249.99"))
+
+
+def test_history_can_be_read_as_of_any_date(spark):
+    """A pool of 100 that one person has alone, until a colleague's shift and then more tips are entered late."""
+    loaded = lambda day: dt.datetime(2025, 9, day, 23, 59)
+    shifts = [shift("2025-09-01", "Noor", "09:00:00", 4), shift("2025-09-01", "Ines", "09:00:00", 4, loaded=loaded(5))]
+    pools = [takings("2025-09-01", 0, 100, 0, loaded=loaded(2)), takings("2025-09-01", 0, 20, 0, loaded=loaded(9))]
+    history = payroll.payout_history(shifts_df(spark, shifts), takings_df(spark, pools)).cache()
+
+    def known(day):
+        return {r.employee_name: int(r.total_payout) for r in payroll.payouts_known_on(history, dt.date(2025, 9, day)).collect()}
+
+    assert [known(day) for day in (1, 2, 4, 5, 8, 9)] == [
+        {}, {"Noor": 100}, {"Noor": 100}, {"Noor": 50, "Ines": 50}, {"Noor": 50, "Ines": 50}, {"Noor": 60, "Ines": 60},
+    ]
+    noor = history.where("employee_name = 'Noor'").orderBy("version").collect()
+    assert [(r.version, r.known_from.day, r.known_to and r.known_to.day, r.change) for r in noor] == [
+        (1, 2, 4, None), (2, 5, 8, -50), (3, 9, None, 10),
+    ]
+
+
+def test_periods_are_ready_once_nothing_is_open(spark):
+    day = lambda d: dt.date(2025, 9, d)
+    periods = spark.createDataFrame([(VENUE, day(12), day(14)), (VENUE, day(15), day(30)), (99, day(1), day(30))], PAY_PERIODS)
+    shifts = [*SHIFT_ROWS, SHIFT_ROWS[-1], shift("2025-09-16", "Noor", "09:00:00")]
+    pools = [*TAKINGS_ROWS, takings("2025-09-20", 0, 70, 5)]
+    rows = {(r.venue_id, r.period_start.day): r for r in payroll.pay_period_readiness(shifts_df(spark, shifts), takings_df(spark, pools), periods).collect()}
+    assert [rows[key].ready for key in ((VENUE, 12), (VENUE, 15), (99, 1))] == [True, False, True]
+    late = rows[VENUE, 15]
+    assert (late.repeated_shifts, late.overlapping_staff_days, late.unpaid_open_shifts, late.days_without_hours) == (1, 1, 1, 1)
+    assert (late.days_without_pool, late.unpaid_pool, late.payable) == (0, 75, 21)
+    assert (rows[99, 1].payable, rows[99, 1].unpaid_pool) == (0, 0)
