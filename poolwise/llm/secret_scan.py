@@ -1,17 +1,20 @@
 """Secret scanning over all versions of all files, each distinct content being scanned once per rule set.
 
-Every version is addressed by the hash of its content (its blob). A ledger of (blob, rule_version) pairs says what
-has been scanned, so a run reads only new pairs, and findings are joined back to every path with that content.
+Every version is addressed by the hash of its content (its blob). A ledger on shared storage keeps the findings of every
+(blob, rule_version) pair, so a run scans only new pairs, and findings are joined back to every path with that content.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolwise.llm.frames import shared_folder
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -40,6 +43,7 @@ RULES = (
 )
 
 FINDINGS = "array<struct<start:int,rule:int,end:int,kind:string>>"
+LEDGER = f"blob binary, findings {FINDINGS}, rule_version string"
 
 
 def rule_version(rules: tuple[SecretRule, ...]) -> str:
@@ -98,13 +102,28 @@ def scan_new_blobs(
     )
 
 
-def findings_by_path(versions: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every version (path) with the findings of its content; `findings` may join several runs of one rule set.
+def scan_into_ledger(versions: DataFrame, place: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger in the folder `place` lacks, enter it there and return the whole ledger.
 
-    A content without a row in `findings` gets an empty list. Repeated versions give repeated rows.
+    The folder is made if it does not exist. Each entry is complete by itself, so a scan that stops half-way goes on from
+    there next time. Scans that run at the same time may enter a blob twice, which changes no findings.
+    """
+    spark = versions.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").partitionBy("rule_version").parquet(place)
+    seen = spark.read.schema(LEDGER).parquet(place)
+    scan_new_blobs(versions, seen, rules).write.mode("append").partitionBy("rule_version").parquet(place)
+    return spark.read.schema(LEDGER).parquet(place)
+
+
+def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """Every version (path) with what the given rules found in its content, by a ledger of any number of rule sets.
+
+    A content without findings gets an empty list. Repeated versions give repeated rows. Only contents with findings
+    take part in the join, so frequent harmless ones, such as the empty text, cannot crowd a task.
     """
     addressed = versions.select("path", blob_id(F.col("content")).alias("blob"))
-    return addressed.join(findings.select("blob", "findings"), "blob", "left").select(
+    found = ledger.where((F.col("rule_version") == rule_version(rules)) & (F.size("findings") > 0))
+    return addressed.join(found.select("blob", "findings").dropDuplicates(["blob"]), "blob", "left").select(
         "path", "blob", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings")
     )
 
@@ -117,10 +136,15 @@ def span_list(findings: Column) -> Column:
     )
 
 
-def secrets_in_documents(docs: DataFrame) -> DataFrame:
-    """Secrets of every document: counts per base kind, a digest of the base spans, and all spans as text."""
+def secrets_in_documents(docs: DataFrame, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: counts per base kind, a digest of the base spans, and all spans as text.
+
+    `ledger` is the folder in which scans are remembered; without one, a new ledger is started in the shared folder. A
+    missing text counts as empty. Rows without an id and repeated rows stay, and an empty table gives none.
+    """
     versions = docs.select(F.col("doc_id").alias("path"), F.col("text").cast("string").alias("content"))
-    found = findings_by_path(versions, scan_new_blobs(versions))
+    place = ledger or f"{shared_folder(docs.sparkSession)}/secret-ledger-{uuid.uuid4().hex}"
+    found = findings_by_path(versions, scan_into_ledger(versions, place))
     base = F.filter("findings", lambda x: x["rule"] < len(BASE_RULES))
     kinds = F.transform("findings", lambda x: x["kind"])
     counts = [
