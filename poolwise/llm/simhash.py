@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints, paired exactly through vantage-point trees.
 
 Fingerprints within `max_bits` of each other must agree in two of max_bits + 2 blocks of bits, so each pair of blocks
-splits the fingerprints into shards that can be searched alone. Within a shard, a vantage-point tree divides the
+splits the fingerprints into shards that can be searched alone. Dense shards are split further, by bits that near
+fingerprints must also share. Within a shard, a vantage-point tree divides the
 fingerprints by their Hamming distance from a chosen one. The triangle inequality leaves only those near the dividing
 radius to be searched on both sides.
 """
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolwise.llm.components import connected_components
-from poolwise.llm.frames import checkpointed, id_and_text, keyed_texts, without_rows
+from poolwise.llm.frames import checkpointed, id_and_text, keyed_texts, small, without_rows
 
 SEED = 42
 LEAF = 256
+#: Fingerprints above which a shard is split over several tasks.
+DENSE = 4096
 
 
 def fingerprint(text: str, shingle_words: int = 4) -> int:
@@ -142,11 +145,32 @@ def _searched(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def near_fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+def _split_dense(shards: DataFrame, max_bits: int, most: int) -> DataFrame:
+    """Deal shards of more than `most` fingerprints out to smaller ones, in which all near pairs still meet.
+
+    The 64 bits fall into max_bits + 1 classes, so near fingerprints agree in all bits of at least one class. A second
+    round splits what is still dense by other classes. Hashed keys that collide only cause needless comparisons.
+    """
+    classes = max_bits + 1
+    for step in (1, classes):
+        dense = small(shards.groupBy("key").count().where(F.col("count") > most).select("key", F.lit(True).alias("dense")))
+        if dense.isEmpty():
+            break
+        masks = [sum(1 << bit for bit in range(64) if bit // step % classes == number) for number in range(classes)]
+        signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+        finer = F.array(
+            *(F.xxhash64("key", F.lit(number), F.col("bits").bitwiseAND(F.lit(mask).cast("long"))) for number, mask in enumerate(signed))
+        )
+        keys = F.when(F.col("dense"), finer).otherwise(F.array("key"))
+        shards = shards.join(dense, "key", "left").select(F.explode(keys).alias("key"), "bits", "node")
+    return shards
+
+
+def near_fingerprint_links(prints: DataFrame, max_bits: int = 4, most: int = DENSE) -> DataFrame:
     """Links (node, root) between nodes whose distinct fingerprints differ in at most `max_bits` bits.
 
     `prints` has node and bits. The links connect the nodes exactly as all near pairs would, without listing every
-    pair of a dense group.
+    pair of a dense group. Shards of more than `most` fingerprints are split over several tasks.
     """
     blocks = max_bits + 2
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
@@ -161,7 +185,7 @@ def near_fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             for number, (i, j) in enumerate(combinations(range(blocks), 2))
         )
     )
-    shards = prints.select(F.explode(keys).alias("key"), "bits", "node")
+    shards = _split_dense(prints.select(F.explode(keys).alias("key"), "bits", "node"), max_bits, most)
     return shards.repartition("key").sortWithinPartitions("key").mapInArrow(_searched(max_bits), "node long, root long")
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from poolwise.llm import chat_format, decontamination, exact_dedup, packing, quality, secret_scan, simhash, url_filter
@@ -70,7 +73,8 @@ def components(prints: np.ndarray, most: int) -> list[int]:
         labels = lower
 
 
-def test_fingerprint_components_match_all_pairs(spark):
+@pytest.mark.parametrize("most", [simhash.DENSE, 40])
+def test_fingerprint_components_match_all_pairs(spark, most):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (40, 60, 3), dtype=np.uint64)
@@ -78,11 +82,33 @@ def test_fingerprint_components_match_all_pairs(spark):
     prints = np.unique(np.concatenate([(centres[:, None] ^ np.bitwise_xor.reduce(flips, axis=2)).ravel(), dense]))
     rng.shuffle(prints)
     rows = [(i, int(value)) for i, value in enumerate(prints.view(np.int64))]
-    links = simhash.near_fingerprint_links(spark.createDataFrame(rows, "node long, bits long"), 4)
+    links = simhash.near_fingerprint_links(spark.createDataFrame(rows, "node long, bits long"), 4, most)
     roots = dict(map(tuple, simhash.connected_components(links).collect()))
     assert [roots.get(i, i) for i in range(prints.size)] == components(prints, 4)
 
 
+def test_fingerprint_bits_follow_the_majority_of_shingles():
+    text = "Ab\tcd \n ef gh\x0bij ab cd ef gh É\u00a0x"
+    words = re.findall(r"[^\x20\x09-\x0D]+", text.replace("A", "a"))
+    for size in (1, 4, 50):
+        shingles = [" ".join(words[i : i + size]) for i in range(max(1, len(words) - size + 1))]
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+        expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, size) == expected
+    assert simhash.fingerprint(" \n") == 0
+
+
+def test_a_dense_shard_of_many_fingerprints_is_split(spark):
+    """100,000 fingerprints that agree in their first 22 bits, and a near one for every thousandth."""
+    rng = np.random.default_rng(6)
+    prints = np.unique(rng.integers(0, 1 << 42, 100_000, dtype=np.uint64))
+    near = prints[::1000] ^ np.uint64(0b1011 << 20)
+    rows = pa.table({"node": np.arange(prints.size + near.size), "bits": np.concatenate([prints, near]).view(np.int64)})
+    links = simhash.near_fingerprint_links(spark.createDataFrame(rows), 4)
+    roots = dict(map(tuple, simhash.connected_components(links).collect()))
+    assert all(roots[prints.size + n] <= n * 1000 for n in range(near.size))
+
+
 def test_vantage_tree_connects_what_all_pairs_connect():
     rng = np.random.default_rng(4)
     base = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
