@@ -408,7 +408,8 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 def _exported(frame: DataFrame, label: str, *partitions: str) -> DataFrame:
     """Write a result to its own shared folder for other tools, split by columns, and read it back."""
     place = shared_root(frame.sparkSession, "poolwise-exports", f"{label}-{uuid.uuid4().hex[:12]}")
-    writer = frame.repartition(*partitions) if partitions else frame
+    # Rebalanced rather than repartitioned, so that a large partition is written by several tasks.
+    writer = frame.hint("rebalance", *partitions) if partitions else frame
     writer.write.partitionBy(*partitions).parquet(place)
     return frame.sparkSession.read.schema(frame.schema).parquet(place).select(*frame.columns)
 

@@ -123,33 +123,36 @@ def exact_remainder_split(shifts: DataFrame, takings: DataFrame, settings: PoolS
 
     Each employee first gets the floor of the exact quota P x hours / total in
     cents; the cents left over go one each to the largest fractional parts, ties to
-    the smaller name. Identical pool rows are split once and the result repeated,
-    so the ranking window holds one venue-day's employees exactly once.
+    the smaller name. People with the same hours have the same quota, so quotas are
+    worked out and ordered once per distinct hours of a venue-day. Only people with
+    equal fractions are ranked by name. Identical pool rows are split once and the
+    result repeated.
     """
     hours = employee_daily_hours(stage_shifts(shifts))
-    pools = tip_pool(takings, settings).groupBy(*DAY_KEYS, *POOL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    paired = hours.join(_venue_days(hours, pools), list(DAY_KEYS), "inner")
+    pools = tip_pool(takings, settings).groupBy(*DAY_KEYS, "total_tip_pool").agg(F.count(F.lit(1)).alias("copies"))
+    # Counting shifts as well keeps this side's plan equal to the employee-day side, so that both share one shuffle.
+    levels = hours.groupBy(*DAY_KEYS, "hours_worked").agg(F.count(F.lit(1)).alias("people"), F.sum("shift_count").alias("_shifts"))
+    levels = levels.where(F.col("_shifts") > 0).drop("_shifts")
+    staff = levels.groupBy(*DAY_KEYS).agg(F.sum(F.col("hours_worked") * F.col("people")).cast("decimal(20,4)").alias("total_hours_all_staff"))
     cents = (F.col("total_tip_pool") * 100).cast(WIDE)
-    w = (F.col("hours_worked") * 10000).cast(WIDE)
     big_w = (F.col("total_hours_all_staff") * 10000).cast(WIDE)
-    product = (cents * w).cast(WIDE)
-    floor_cents = _floor_div(product, big_w)
-    remainder = (product - floor_cents.cast(WIDE) * big_w).cast(WIDE)
-    group = Window.partitionBy(*DAY_KEYS, *POOL_COLUMNS)
-    order = group.orderBy(F.col("remainder").desc(), F.col("employee_name").asc())
-    split = (
-        paired.select(
-            *DAY_KEYS, *POOL_COLUMNS, "copies", "employee_name", "hours_worked",
-            F.col("total_hours_all_staff").cast("decimal(20,4)").alias("total_hours_all_staff"),
-            cents.cast("long").alias("pool_cents"),
-            floor_cents.alias("floor_cents"),
-            remainder.alias("remainder"),
-        )
-        .withColumn("leftover", F.col("pool_cents") - F.sum("floor_cents").over(group))
-        .withColumn("place", F.row_number().over(order))
+    product = (cents * (F.col("hours_worked") * 10000).cast(WIDE)).cast(WIDE)
+    quotas = levels.join(staff.join(pools, list(DAY_KEYS)), list(DAY_KEYS)).withColumn("floor_cents", _floor_div(product, big_w))
+    quotas = quotas.withColumn("remainder", (product - F.col("floor_cents").cast(WIDE) * big_w).cast(WIDE))
+    pool = [*DAY_KEYS, "total_tip_pool"]
+    group = Window.partitionBy(*pool)
+    # The running count includes everyone with the same fraction.
+    upto = F.sum("people").over(group.orderBy(F.col("remainder").desc()))
+    places = cents.cast("long") - F.sum(F.col("floor_cents") * F.col("people")).over(group)
+    quotas = quotas.withColumns({"upto": upto, "places": places, "tied": F.sum("people").over(Window.partitionBy(*pool, "remainder"))})
+    split = hours.drop("shift_count").join(
+        quotas.select(*pool, "hours_worked", "total_hours_all_staff", "copies", "floor_cents", "remainder",
+                      (F.col("places") - F.col("upto") + F.col("tied")).alias("places")),
+        [*DAY_KEYS, "hours_worked"],
     )
-    paid = F.col("floor_cents") + F.when(F.col("place") <= F.col("leftover"), F.lit(1)).otherwise(F.lit(0))
-    return split.select(
+    place = F.row_number().over(Window.partitionBy(*pool, "remainder").orderBy("employee_name"))
+    paid = F.col("floor_cents") + (F.col("place") <= F.col("places")).cast("long")
+    return split.withColumn("place", place).select(
         "venue_id", "shift_date", "employee_name", "hours_worked", "total_hours_all_staff",
         "total_tip_pool", cents_to_money(paid).alias("total_payout"),
         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("_copy"),

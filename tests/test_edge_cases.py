@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from poolwise.operators import audit, checks, payouts, staging
 from tests.rows import shift, shifts_df, takings, takings_df
@@ -146,3 +147,19 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert staged.hours_worked == Decimal("6.25")
     assert logged.audit_hours == Decimal("6.25")
+
+
+def test_leftover_cents_of_a_very_large_staff(spark):
+    """100,000 people with one of two hours: the pool comes out exactly, and the first names get the cents left over."""
+    people = spark.range(100_000).select(
+        F.lit(dt.date(2025, 5, 1)).alias("shift_date"), F.lit(7).alias("venue_id"), F.format_string("P%06d", "id").alias("employee_name"),
+        F.lit("2025-05-01 08:00:00").cast("timestamp_ntz").alias("clock_in"), F.lit(None).cast("timestamp_ntz").alias("clock_out"),
+        F.when(F.col("id") < 50_000, 8).otherwise(4).cast("decimal(10,4)").alias("hours_worked"),
+        F.lit(False).alias("is_mid_shift_clockout"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+    )
+    tips = takings_df(spark, [takings("2025-05-01", 0, "6000.10", 0)])
+    paid = payouts.exact_remainder_split(people, tips).groupBy("hours_worked", "total_payout").agg(F.count("*"), F.max("employee_name"))
+    # Quotas are 8.00013 and 4.00007 cents, which leaves 10 cents for the longer hours.
+    assert sorted(tuple(map(str, row)) for row in paid.collect()) == [
+        ("4.0000", "0.04", "50000", "P099999"), ("8.0000", "0.08", "49990", "P049999"), ("8.0000", "0.09", "10", "P000009"),
+    ]
