@@ -3,7 +3,8 @@
 Benchmark items and document passages are TF-IDF vectors. A randomised singular value decomposition of the items
 gives a latent space that holds every item, where passages are compared with all items. A passage is a candidate if its
 product with an item reaches what a copy must add to it, so no words around a copy can hide it. Candidates are then
-checked word by word: the item's words must appear in order, and so must those of its answer.
+checked word by word: the item's words must appear in order, and so must those of its answer. Items of
+a few words are too short for that; they are found where their words stand in a row.
 """
 
 from __future__ import annotations
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolwise.llm.frames import id_and_text, keyed_texts, without_rows
+from poolwise.llm.language_model import n_grams
 from poolwise.llm.words import text_groups, word_hashes
 
 TERMS = 1 << 18
 GRAINS = 1 << 12  # groups of words that are compared with the items at once
+LEAST_WORDS = 5  # of an item that is also found where it was reworded
 HITS = "doc_id long, item_id long, cosine double, overlap double, first_word long, words long"
 
 
@@ -58,15 +61,15 @@ class Item:
     answer: int
 
 
-def benchmark_items(rows: list[tuple[int, str, str | None]], least_words: int = 5) -> list[Item]:
-    """Items with at least `least_words` words. Without an answer of its own, an item's last sentence counts as it."""
+def benchmark_items(rows: list[tuple[int, str, str | None]]) -> list[Item]:
+    """Items that have words. Without an answer of its own, an item's last sentence counts as it."""
     items = []
     for item_id, text, answer in rows:
         sentences = [part for part in text.replace("\n", ". ").split(". ") if part.strip()]
         last = answer if answer is not None else sentences[-1] if len(sentences) > 1 else ""
         whole = text if answer is None else f"{text}\n{answer}"
         hashes, tail = (_hashes(part) for part in (whole, last))
-        if hashes.size >= least_words:
+        if hashes.size:
             items.append(Item(item_id, hashes, tail.size))
     return items
 
@@ -210,12 +213,46 @@ def _retrieved(
                         doc_id = batch["doc_id"][first + text].as_py()
                         hits.append((doc_id, item.item_id, cosine, overlap, int(low - firsts[text]), int(high - low)))
             if hits:
-                names = [field.split()[0] for field in HITS.split(", ")]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*hits)], names=names)
+                yield _hit_batch(hits)
 
     return retrieve
 
 
+def _word_for_word(items: list[Item]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds short items where their words stand in a row; a text's first such place is reported."""
+    by_size: dict[int, dict[int, list[int]]] = {}
+    for item in items:
+        size = item.words.size
+        whole = int(n_grams(item.words, np.zeros(size, np.int64), size)[-1][-1])
+        by_size.setdefault(size, {}).setdefault(whole, []).append(item.item_id)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = []
+            for first, _, data, bounds in text_groups(batch["text"]):
+                hashes, firsts = word_hashes(data, bounds)
+                owner = np.repeat(np.arange(firsts.size - 1), np.diff(firsts))
+                grams = n_grams(hashes, owner, max(by_size))
+                for size, wanted in by_size.items():
+                    ends = np.flatnonzero(np.isin(grams[size - 1], np.array(list(wanted), np.uint64)))
+                    places: dict[tuple[int, int], int] = {}
+                    for text, gram, end in zip(owner[ends].tolist(), grams[size - 1][ends].tolist(), ends.tolist()):
+                        places.setdefault((text, gram), end)
+                    for (text, gram), end in places.items():
+                        doc_id, word = batch["doc_id"][first + text].as_py(), int(end - size + 1 - firsts[text])
+                        hits += [(doc_id, item_id, 1.0, 1.0, word, size) for item_id in wanted[gram]]
+            if hits:
+                yield _hit_batch(hits)
+
+    return find
+
+
+def _hit_batch(hits: list[tuple]) -> pa.RecordBatch:
+    names = [field.split()[0] for field in HITS.split(", ")]
+    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*hits), types)], names=names)
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -228,7 +265,7 @@ def contaminated(
     document's words that was compared. `benchmark` has item_id and text, and may have answer. All documents are
     searched for blocks of at most `items_at_once` items, so what executors hold of the benchmark is bounded.
 
-    Items of fewer than five words identify nothing and are left out, as are those without text. Missing texts hold
+    Items of fewer than five words are found only word for word. Items without words are left out. Missing texts hold
     no items. Repeated documents and items give repeated rows, and an empty table gives none.
     """
     texts = id_and_text(docs)
@@ -240,7 +277,9 @@ def contaminated(
     for block in range(blocks):
         members = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         items = benchmark_items([tuple(row) for row in members.collect()])
-        if items:
+        if short := [item for item in items if item.words.size < LEAST_WORDS]:
+            found = found.unionByName(texts.mapInArrow(_word_for_word(short), HITS))
+        if items := [item for item in items if item.words.size >= LEAST_WORDS]:
             space = latent_space(docs, items, weights)
             found = found.unionByName(
                 texts.mapInArrow(_retrieved(items, weights, space, least_overlap), HITS)
@@ -249,5 +288,9 @@ def contaminated(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark item; each row is judged by its own text."""
-    return without_rows(docs, contaminated(keyed_texts(docs), benchmark).select("doc_id"))
+    """The documents, with all their columns, that hold no benchmark item; each row is judged by its own text.
+
+    Items of fewer than five words drop nothing: a text that happens to use such a phrase has not leaked the benchmark.
+    """
+    leaks = contaminated(keyed_texts(docs), benchmark).where(F.col("words") >= LEAST_WORDS)
+    return without_rows(docs, leaks.select("doc_id"))

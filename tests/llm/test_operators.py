@@ -179,6 +179,19 @@ def test_reworded_benchmark_items_are_found(spark):
     assert sorted(map(tuple, found)) == [(1, 3), (2, 4)]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = {1: "Blue whales sing", 2: "Oslo", 3: "what is two plus", 4: "blue, whales: sing!", 5: "?!", 6: None}
+    texts = {
+        10: "At night blue whales  SING. Blue whales sing.", 11: "blue whales", 12: "sing in oslo", 13: "whales sing blue",
+        14: "what is two", 15: "plus", 16: None, None: "So what is two plus two?",
+    }
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = documents(spark, texts)
+    found = decontamination.contaminated(docs, benchmark).select("doc_id", "item_id", "first_word", "words").collect()
+    assert set(map(tuple, found)) == {(10, 1, 2, 3), (10, 4, 2, 3), (12, 2, 2, 1), (None, 3, 1, 4)} and len(found) == 4
+    assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts)
+
+
 def test_copies_between_rare_words_are_found(spark):
     rng = random.Random(8)
     common = ["".join(rng.choices("abcdefghij", k=4)) for _ in range(60)]
