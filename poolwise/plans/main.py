@@ -10,11 +10,12 @@
     spark-submit -m poolwise.plans.main build-mart --warehouse ROOT
     spark-submit -m poolwise.plans.main history  --warehouse ROOT
     spark-submit -m poolwise.plans.main checks   --warehouse ROOT [--tolerance 0.02]
+    spark-submit -m poolwise.plans.main statement --warehouse ROOT --venue N --employee NAME --month 2025-03
 
 SOURCES are --shift-lines P --tip-lines P for export files, --sheets P for spreadsheet exports, or all three; a venue with
 a spreadsheet is read from there. Export lines and rosters are read from a Parquet table, or from CSV files when the path
 ends in `.csv` (a glob such as `exports/venue=*/shifts_*.csv`); sheets are a Parquet table of their rows. The date is
-yesterday unless given. The process exits with status 1 when a data check fails.
+yesterday unless given. A statement lists one person's pay by day, also for days that earned nothing. The process exits with status 1 when a data check fails.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ import sys
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolwise.operators.checks import DataCheckFailed, raise_on_failures
+from poolwise.operators.payroll import payout_statement
 from poolwise.plans import jobs
 from poolwise.plans.warehouse import Warehouse
 from poolwise.schemas import ROSTER, SHEET_GRID, SHIFT_LINES, TIP_LINES
@@ -49,10 +52,14 @@ def _dates(text: str) -> list[dt.date]:
     return [dt.date.fromisoformat(day) for day in text.split(",") if day]
 
 
+def _month(text: str) -> dt.date:
+    return dt.date.fromisoformat(f"{text}-01")
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="poolwise", description="Tip-pool payroll jobs")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in (*WITH_SOURCES, "roster", "build-mart", "history", "checks"):
+    for name in (*WITH_SOURCES, "roster", "build-mart", "history", "checks", "statement"):
         c = sub.add_parser(name)
         if name != "counts":
             c.add_argument("--warehouse", required=True)
@@ -63,6 +70,10 @@ def parser() -> argparse.ArgumentParser:
             c.add_argument("--roster", required=True)
         if name == "backfill":
             c.add_argument("--dates", required=True, type=_dates)
+        if name == "statement":
+            c.add_argument("--venue", required=True, type=int)
+            c.add_argument("--employee", required=True)
+            c.add_argument("--month", required=True, type=_month)
         c.add_argument("--date", type=dt.date.fromisoformat, default=None)
         c.add_argument("--batch-time", type=dt.datetime.fromisoformat, default=None)
         c.add_argument("--tolerance", type=Decimal, default=Decimal("0.02"))
@@ -88,6 +99,11 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
         return jobs.build_payout_mart(wh)
     if args.command == "history":
         return jobs.write_payout_history(wh, wh.table("shift_entries"), wh.table("daily_takings"))
+    if args.command == "statement":
+        days = payout_statement(wh.table("shift_entries"), wh.table("daily_takings"))
+        in_month = F.col("shift_date").between(F.lit(args.month), F.last_day(F.lit(args.month)))
+        one_person = (F.col("venue_id") == args.venue) & (F.col("employee_name") == args.employee)
+        return days.where(in_month & one_person).orderBy("shift_date")
     if args.command == "checks":
         rows = jobs.run_checks(wh, args.tolerance).collect()
         raise_on_failures(rows)

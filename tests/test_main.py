@@ -43,6 +43,12 @@ def test_every_command_takes_either_source(spark):
     assert result("load", *place, *files, *day) == [(1, 1, 1, 1)]
     assert [r[3] for r in result("daily", *place, *files, *sheets, *day)] == [0] * 15
     assert {(r[1], r[2]) for r in result("build-mart", *place)} == {(1, "Ana"), (2, "Ola")}
+    statement = run(spark, ["statement", *place, "--venue", "1", "--employee", "Ana", "--month", "2025-03"]).collect()
+    assert [(r["shift_date"], r["hours_worked"], r["total_tip_pool"], r["total_payout"]) for r in statement] == [
+        (dt.date(2025, 3, 2), 3, 24, 24)
+    ]
+    assert result("statement", *place, "--venue", "2", "--employee", "Ana", "--month", "2025-03") == []
+    assert result("statement", *place, "--venue", "1", "--employee", "Ana", "--month", "2025-02") == []
     assert [r[2] for r in result("audit", *place, *files, *sheets, *day)] == ["Ana"]
     assert result("backfill", *place, *sheets, "--dates", "2025-03-01,2025-03-02") == [
         (2, dt.date(2025, 3, 1), 0, 0, 0), (2, dt.date(2025, 3, 2), 1, 1, 0)
