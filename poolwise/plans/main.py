@@ -100,10 +100,10 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     if args.command == "history":
         return jobs.write_payout_history(wh, wh.table("shift_entries"), wh.table("daily_takings"))
     if args.command == "statement":
-        days = payout_statement(wh.table("shift_entries"), wh.table("daily_takings"))
-        in_month = F.col("shift_date").between(F.lit(args.month), F.last_day(F.lit(args.month)))
-        one_person = (F.col("venue_id") == args.venue) & (F.col("employee_name") == args.employee)
-        return days.where(in_month & one_person).orderBy("shift_date")
+        # Pay depends on nothing outside the venue and day, so every scan can skip the rest.
+        days = (F.col("venue_id") == args.venue) & F.col("shift_date").between(F.lit(args.month), F.last_day(F.lit(args.month)))
+        statement = payout_statement(wh.table("shift_entries").where(days), wh.table("daily_takings").where(days))
+        return statement.where(F.col("employee_name") == args.employee).orderBy("shift_date")
     if args.command == "checks":
         rows = jobs.run_checks(wh, args.tolerance).collect()
         raise_on_failures(rows)
