@@ -405,19 +405,28 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # Payroll documents.
 
-def _exported(frame: DataFrame, label: str, *partitions: str) -> DataFrame:
-    """Write a result to its own shared folder for other tools, split by columns, and read it back."""
+def _exported(frame: DataFrame, label: str, folder: str | None = None, *order: str) -> DataFrame:
+    """Write a result to its own shared folder for other tools, and read it back.
+
+    It can be split into a folder for each value of one column. Rows are then sorted by `order` in their files, so that a
+    filter on these columns reads only a part of a file.
+    """
     place = shared_root(frame.sparkSession, "poolwise-exports", f"{label}-{uuid.uuid4().hex[:12]}")
-    # Rebalanced rather than repartitioned, so that a large partition is written by several tasks.
-    writer = frame.hint("rebalance", *partitions) if partitions else frame
-    writer.write.partitionBy(*partitions).parquet(place)
+    if folder is None:
+        frame.write.parquet(place)
+    else:
+        # Rebalanced rather than repartitioned, so that a large folder is written by several tasks.
+        frame.hint("rebalance", folder).sortWithinPartitions(folder, *order).write.partitionBy(folder).parquet(place)
     return frame.sparkSession.read.schema(frame.schema).parquet(place).select(*frame.columns)
 
 
 def venue_payout_register(spark: SparkSession, folder: str) -> DataFrame:
-    """The payroll register, exported by venue and pay period."""
+    """The payroll register, exported with a folder for each start of a pay period, and sorted by venue.
+
+    Folders follow the calendar and not the number of venues, which would need one for each venue and period.
+    """
     t = _t(spark, folder)
-    return _exported(payroll.payout_register(_payouts(t), t.pay_periods), "register", "venue_id", "period_start")
+    return _exported(payroll.payout_register(_payouts(t), t.pay_periods), "register", "period_start", "venue_id")
 
 
 def payout_statement(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,8 @@ def payout_register(payouts: DataFrame, periods: DataFrame) -> DataFrame:
     Days outside every period are left out, and periods without payouts give no rows. `days` is bounded by the length
     of a period, so gathering it is safe for any number of venues.
     """
-    matched = payouts.join(periods, "venue_id").where(F.col("shift_date").between(F.col("period_start"), F.col("period_end")))
+    dates = F.explode(F.sequence("period_start", "period_end")).alias("shift_date")
+    matched = payouts.join(periods.where("period_start <= period_end").select("*", dates), list(DAY_KEYS))
     by_day = F.array_sort(F.collect_list(F.struct("shift_date", "total_tip_pool", "hours_worked", "total_payout")))
     days = F.transform(
         by_day,

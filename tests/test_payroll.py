@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from poolwise import entrypoints
 from poolwise.operators import payroll
 from poolwise.operators.payouts import employee_payouts
 from poolwise.operators.staging import tip_pool
@@ -78,3 +79,10 @@ def test_periods_are_ready_once_nothing_is_open(spark):
     assert (late.repeated_shifts, late.overlapping_staff_days, late.unpaid_open_shifts, late.days_without_hours) == (1, 1, 1, 1)
     assert (late.days_without_pool, late.unpaid_pool, late.payable) == (0, 75, 21)
     assert (rows[99, 1].payable, rows[99, 1].unpaid_pool) == (0, 0)
+
+
+def test_register_needs_no_folder_for_each_venue(spark, small_folder):
+    register = entrypoints.venue_payout_register(spark, small_folder)
+    folders = {file.rpartition("/")[0] for file in register.inputFiles()}
+    assert len(folders) == register.select("period_start").distinct().count()
+    assert register.select("venue_id", "period_start").distinct().count() > len(folders)
