@@ -12,8 +12,8 @@ from poolwise.functions.text import strip_unicode
 from poolwise.operators.diagnostics import (
     duplicate_shift_rows, duplicate_takings_days, open_shifts, orphan_dates, overlapping_shifts,
 )
-from poolwise.operators.payouts import DAY_KEYS, EMPLOYEE_DAY_KEYS, employee_daily_hours, employee_payouts, payouts_by_version
-from poolwise.operators.staging import payable_hours, stage_shifts, tip_pool
+from poolwise.operators.payouts import DAY_KEYS, EMPLOYEE_DAY_KEYS, employee_daily_hours, employee_payouts
+from poolwise.operators.staging import payable_hours, stage_shifts, stage_tips, tip_pool
 from poolwise.sources.roster import roster_entries
 
 SHARES = ("auto_gratuity_share", "cash_share", "credit_share", "total_payout")
@@ -108,20 +108,41 @@ def payout_dashboard(payouts: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def _payouts_over_time(shifts: DataFrame, takings: DataFrame, known: str) -> DataFrame:
-    """Payouts of every employee-day at each date on which its venue-day got new rows, as `version`.
+def _payouts_over_time(shifts: DataFrame, takings: DataFrame) -> DataFrame:
+    """Every payout that an employee-day ever had, with the `version` from which on it held and the payout `before` it.
 
-    `known` names the column with the date from which a row counts. A row takes part in its venue-day's versions from
-    that date on, so the cost follows the number of late loads and not the number of dates.
+    Both tables are staged, and their `version` says from when on a row counts. People of a venue-day with the same hours
+    get the same payout, so each version of a day is split once per distinct hours and not once per person. Only then do
+    people take the payouts of the time in which they had these hours. Versions that leave a payout as it was give no row.
     """
-    versions = shifts.select(*DAY_KEYS, known).union(takings.select(*DAY_KEYS, known)).distinct()
-    versions = versions.withColumnRenamed(known, "version")
-
-    def in_versions(rows: DataFrame) -> DataFrame:
-        part_of = rows.join(versions, list(DAY_KEYS)).where(F.col(known) <= F.col("version"))
-        return part_of.drop("loaded_at", known).withColumnRenamed("version", "loaded_at")
+    person = [*DAY_KEYS, "employee_name"]
+    by_version = Window.partitionBy(*person).orderBy("version")
+    # One shuffle by employee-day serves all three uses.
+    added = shifts.select(*person, "version", "hours_worked").repartition(*person).groupBy(*person, "version").agg(_sum("hours_worked", 4))
+    held = added.select(
+        *person, F.sum("hours_worked").over(by_version).cast("decimal(20,4)").alias("hours"),
+        F.col("version").alias("since"), F.lead("version").over(by_version).alias("until"),
+    )
+    pools = takings.groupBy(*DAY_KEYS, "version", "total_tip_pool").agg(F.count("*").alias("copies"))
+    no_hours = F.lit(0).cast("decimal(20,4)").alias("hours_worked")
+    versions = added.groupBy(*DAY_KEYS, "version").agg(_sum("hours_worked", 4)).union(pools.select(*DAY_KEYS, "version", no_hours))
+    all_hours = F.sum("hours_worked").over(Window.partitionBy(*DAY_KEYS).orderBy("version")).cast("decimal(20,4)")
+    days = versions.groupBy(*DAY_KEYS, "version").agg(_sum("hours_worked", 4)).select(*DAY_KEYS, "version", all_hours.alias("all_hours"))
+    known_pools = days.join(pools.withColumnRenamed("version", "entered"), list(DAY_KEYS)).where("entered <= version and all_hours > 0")
+
+    level = [*DAY_KEYS, "hours"]
+    split = held.groupBy(*level).agg(F.min("since").alias("first")).join(known_pools, list(DAY_KEYS)).where("version >= first")
+    paid = split.groupBy(*level, "version").agg(
+        F.sum(prorate("total_tip_pool", "hours", "all_hours") * F.col("copies")).cast("decimal(20,2)").alias("total_payout")
+    )
+    by_level = Window.partitionBy(*level).orderBy("version")
+    changed = paid.withColumn("last", F.lag("total_payout").over(by_level)).where(~F.col("total_payout").eqNullSafe(F.col("last")))
+    rates = changed.select(*level, "version", F.lead("version").over(by_level).alias("replaced"), "total_payout")
 
-    return payouts_by_version(in_versions(shifts), in_versions(takings))
+    at_once = (F.col("until").isNull() | (F.col("version") < F.col("until"))) & (F.col("replaced").isNull() | (F.col("replaced") > F.col("since")))
+    totals = held.join(rates, level).where(at_once).select(*person, F.greatest("since", "version").alias("version"), "total_payout")
+    before = totals.withColumn("before", F.lag("total_payout").over(by_version))
+    return before.where(~F.col("total_payout").eqNullSafe(F.col("before")))
 
 
 def payout_history(shifts: DataFrame, takings: DataFrame) -> DataFrame:
@@ -132,10 +153,8 @@ def payout_history(shifts: DataFrame, takings: DataFrame) -> DataFrame:
     """
     always = F.lit(ALWAYS).cast("date")
     known = F.coalesce(F.to_date("loaded_at"), always)
-    totals = _payouts_over_time(shifts.withColumn("known", known), takings.withColumn("known", known), "known")
+    changed = _payouts_over_time(stage_shifts(shifts).withColumn("version", known), stage_tips(takings).withColumn("version", known))
     day = Window.partitionBy(*DAY_KEYS, "employee_name").orderBy("version")
-    before = totals.withColumns({"first": F.lag("version").over(day).isNull(), "before": F.lag("total_payout").over(day)})
-    changed = before.where(F.col("first") | ~F.col("total_payout").eqNullSafe(F.col("before")))
     return changed.select(
         *DAY_KEYS, "employee_name", F.row_number().over(day).cast("long").alias("version"),
         F.nullif("version", always).alias("known_from"), F.date_sub(F.lead("version").over(day), 1).alias("known_to"),
@@ -192,22 +211,24 @@ def pay_period_settlement(shifts: DataFrame, takings: DataFrame, periods: DataFr
     """
     by_close = Window.partitionBy("venue_id").orderBy("period_end")
     closes = periods.select("venue_id", "period_end").distinct().select(
-        F.col("venue_id").alias("close_venue"), F.col("period_end").alias("close"),
-        F.lag("period_end").over(by_close).alias("close_before"),
+        "venue_id", F.col("period_end").alias("close"), F.lag("period_end").over(by_close).alias("close_before")
     )
-
-    def first_close(rows: DataFrame, day: Column) -> DataFrame:
-        """The rows with the first close of their venue on or after `day`."""
-        in_time = (day <= F.col("close")) & (F.col("close_before").isNull() | (day > F.col("close_before")))
-        return rows.join(closes, (F.col("venue_id") == F.col("close_venue")) & in_time).drop("close_venue", "close_before")
-
     # greatest() passes over a missing load time.
     known = F.greatest(F.col("shift_date"), F.date_sub(F.to_date("loaded_at"), grace_days))
-    known_shifts, known_takings = first_close(shifts, known), first_close(takings, known)
-    totals = _payouts_over_time(known_shifts, known_takings, "close")
-    history = Window.partitionBy(*DAY_KEYS, "employee_name").orderBy("version")
-    change = F.col("total_payout") - F.coalesce(F.lag("total_payout").over(history), F.lit(0))
-    settled = first_close(totals.withColumn("change", change), F.col("shift_date"))
+    # The closes are looked up once for each date of a venue, so large venues cost no more than small ones.
+    dates = F.explode(F.array("shift_date", known)).alias("date")
+    in_time = (F.col("date") <= F.col("close")) & (F.col("close_before").isNull() | (F.col("date") > F.col("close_before")))
+    first_close = shifts.select("venue_id", dates).union(takings.select("venue_id", dates)).distinct().join(closes, "venue_id").where(
+        in_time
+    ).drop("close_before")
+
+    def with_close(rows: DataFrame, date: Column, name: str) -> DataFrame:
+        """The rows with the first close of their venue on or after a date."""
+        return rows.withColumn("date", date).join(first_close, ["venue_id", "date"]).drop("date").withColumnRenamed("close", name)
+
+    totals = _payouts_over_time(with_close(stage_shifts(shifts), known, "version"), with_close(stage_tips(takings), known, "version"))
+    change = F.col("total_payout") - F.coalesce("before", F.lit(0))
+    settled = with_close(totals.withColumn("change", change), F.col("shift_date"), "close")
     in_period = F.col("version") == F.col("close")
 
     def amount(when: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from poolwise import entrypoints
@@ -86,3 +87,22 @@ def test_register_needs_no_folder_for_each_venue(spark, small_folder):
     folders = {file.rpartition("/")[0] for file in register.inputFiles()}
     assert len(folders) == register.select("period_start").distinct().count()
     assert register.select("venue_id", "period_start").distinct().count() > len(folders)
+
+
+def test_late_shifts_of_a_large_day_are_split_once_per_distinct_hours(spark):
+    """300 people with four different hours, whose shifts come in over 20 days: most versions change nobody's cents."""
+    rng = random.Random(3)
+    loaded = lambda: dt.datetime(2025, 9, rng.randint(1, 20), 12)
+    shifts = [shift("2025-09-01", f"E{i}", "09:00:00", rng.choice([2, 4, 6.5, 8]), loaded=loaded()) for i in range(300)]
+    shifts += [shift("2025-09-01", f"E{i}", "19:00:00", 2, loaded=loaded()) for i in range(20)]
+    pools = [takings("2025-09-01", 0, 50, 0, loaded=loaded()), takings("2025-09-01", 0, 7, 3, loaded=loaded())]
+    history = payroll.payout_history(shifts_df(spark, shifts), takings_df(spark, pools)).cache()
+    for day in (1, 8, 20):
+        seen = lambda rows: [row for row in rows if row[-1].day <= day]
+        expected = employee_payouts(shifts_df(spark, seen(shifts)), takings_df(spark, seen(pools))).groupBy("employee_name").sum("total_payout")
+        known = payroll.payouts_known_on(history, dt.date(2025, 9, day)).select("employee_name", "total_payout")
+        assert sorted(map(tuple, known.collect())) == sorted(map(tuple, expected.collect()))
+    # The people meet the versions of the day only after these have been split.
+    plan = payroll.payout_history(shifts_df(spark, shifts), takings_df(spark, pools))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert joins and "hours" in joins[0]
