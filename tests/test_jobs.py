@@ -345,3 +345,16 @@ def test_backfill_candidates_count_differing_copies(spark):
     ]
     jobs.backfill(wh, lines, tips, [D2], T1, sheets=sheets)
     assert candidates() == []
+
+
+def test_the_log_of_a_large_load_is_written_by_several_tasks(spark):
+    wh = Warehouse.open(spark, shared_root(spark, "tests", uuid.uuid4().hex))
+    rows = takings_df(spark, [takings("2025-03-01", 1, 1, 1, venue=venue) for venue in range(500)])
+    # Stands for a load of many venues, whose entries adaptive execution leaves in several parts.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        wh.append("daily_takings", rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    log = wh.table("load_log")
+    assert log.count() == 500 and len(log.inputFiles()) > 1
