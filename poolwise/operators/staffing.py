@@ -7,40 +7,52 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from poolwise.functions.arithmetic import MICROS_PER_HOUR, hour_number, hour_start, micros_of_hour, round_ratio
+from poolwise.functions.arithmetic import (
+    MICROS_PER_DAY, MICROS_PER_HOUR, hour_number, hour_start, int_div, micros_of_hour, round_ratio,
+)
 from poolwise.functions.text import strip_unicode
 
 
+def _number(time: Column | str, unit: int) -> Column:
+    """The whole unit of time (a day or an hour) that holds a count of microseconds."""
+    time = F.col(time) if isinstance(time, str) else time
+    return int_div(time - F.pmod(time, F.lit(unit)), F.lit(unit))
+
+
 def hourly_staffing(shifts: DataFrame) -> DataFrame:
     """Staff on the clock in every venue and clock hour: how many in all, at most at once, and for how long.
 
-    Shifts are cut at full hours. Within an hour, each employee's pieces lose what earlier ones cover, so overlapping
-    and repeated shifts count once. A sweep over the distinct times of an hour then finds its peak. Windows hold distinct
-    times of one hour only, however many rows it has. Shifts without a later clock-out count for nothing.
+    Shifts are cut at midnight and shuffled once, by venue and day; everything else happens within a venue's day. There,
+    each employee's pieces lose what earlier ones cover, so overlapping and repeated shifts count once. What is left is cut
+    at full hours, and a sweep over the distinct times of an hour finds its peak. Shifts without a later clock-out count for
+    nothing.
     """
-    hour = ["venue_id", "hour"]
+    day, hour = ["venue_id", "day"], ["venue_id", "day", "hour"]
+
+    def micros(time: str) -> Column:
+        return hour_number(time) * MICROS_PER_HOUR + micros_of_hour(time)
+
+    def pieces(rows: DataFrame, name: str, unit: int) -> DataFrame:
+        """Rows cut into one piece for each unit of time that they touch; `name` is its number."""
+        cut = rows.select("*", F.explode(F.sequence(_number("start", unit), _number(F.col("stop") - 1, unit))).alias(name))
+        begin = F.col(name) * unit
+        return cut.withColumns({"start": F.greatest("start", begin), "stop": F.least("stop", begin + unit)})
+
     clocked = shifts.where(F.col("clock_out") > F.col("clock_in")).select(
-        "venue_id", strip_unicode("employee_name").alias("employee_name"),
-        hour_number("clock_in").alias("first"), micros_of_hour("clock_in").alias("start"),
-        hour_number("clock_out").alias("last"), micros_of_hour("clock_out").alias("stop"),
+        "venue_id", strip_unicode("employee_name").alias("employee_name"), micros("clock_in").alias("start"), micros("clock_out").alias("stop")
     )
-    pieces = clocked.select("*", F.explode(F.sequence("first", "last")).alias("hour")).select(
-        *hour, "employee_name",
-        F.when(F.col("hour") == F.col("first"), F.col("start")).otherwise(0).alias("start"),
-        F.when(F.col("hour") == F.col("last"), F.col("stop")).otherwise(MICROS_PER_HOUR).alias("stop"),
-    ).where("stop > start")
-    longest = pieces.groupBy(*hour, "employee_name", "start").agg(F.max("stop").alias("stop"))
-    earlier = Window.partitionBy(*hour, "employee_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    apart = longest.withColumn("covered", F.max("stop").over(earlier)).select(
-        *hour, F.greatest("start", "covered").alias("start"), "stop", F.col("covered").isNull().cast("int").alias("arrived")
-    ).where("stop > start")
+    by_day = pieces(clocked, "day", MICROS_PER_DAY).repartition(*day)
+    earlier = Window.partitionBy(*day, "employee_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    apart = by_day.withColumn("covered", F.max("stop").over(earlier)).withColumn("start", F.greatest("start", "covered")).where("stop > start")
+    # Someone who was there earlier in the hour has been counted.
+    arrived = (F.col("covered").isNull() | (F.col("covered") <= F.col("hour") * MICROS_PER_HOUR)).cast("int")
 
     def change(at: str, step: int, arrived: Column, time: Column) -> Column:
         return F.struct(F.col(at).alias("at"), F.lit(step).alias("step"), arrived.alias("arrived"), time.alias("time"))
 
     none = F.lit(0)
-    changes = apart.select(*hour, F.inline(F.array(
-        change("start", 1, F.col("arrived"), F.col("stop") - F.col("start")), change("stop", -1, none, none.cast("long"))
+    changes = pieces(apart, "hour", MICROS_PER_HOUR).select(*hour, F.inline(F.array(
+        change("start", 1, arrived, F.col("stop") - F.col("start")), change("stop", -1, none, none.cast("long"))
     )))
     times = changes.groupBy(*hour, "at").agg(*(F.sum(name).alias(name) for name in ("step", "arrived", "time")))
     present = F.sum("step").over(Window.partitionBy(*hour).orderBy("at"))

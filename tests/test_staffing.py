@@ -41,3 +41,13 @@ def test_one_shift_after_another_is_one_person(spark):
     rows = [(DAY, 1, "Ines", a, b, None, False, None) for a, b in zip(times, times[1:])]
     assert [tuple(r)[2:] for r in hourly_staffing(shifts_df(spark, rows)).collect()] == [(1, 1, Decimal("0.7500"))]
     assert hourly_staffing(shifts_df(spark, [])).count() == 0
+
+
+def test_overlaps_across_midnight_count_once_and_shifts_are_shuffled_once(spark):
+    late, early = dt.datetime(2025, 4, 1, 23, 30), dt.datetime(2025, 4, 2, 0, 15)
+    rows = [(DAY, 1, "Ines", late, early, None, False, None)] * 3 + [(DAY, 1, "Ines", late, early + dt.timedelta(hours=1), None, False, None)]
+    levels = hourly_staffing(shifts_df(spark, rows))
+    assert {r.hour.hour: (r.staff, r.peak_staff, r.staff_hours) for r in levels.collect()} == {
+        23: (1, 1, Decimal("0.5000")), 0: (1, 1, Decimal(1)), 1: (1, 1, Decimal("0.2500")),
+    }
+    assert levels._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange hashpartitioning") == 1
