@@ -106,3 +106,15 @@ def test_late_shifts_of_a_large_day_are_split_once_per_distinct_hours(spark):
     plan = payroll.payout_history(shifts_df(spark, shifts), takings_df(spark, pools))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     assert joins and "hours" in joins[0]
+
+
+def test_a_late_shift_corrects_the_settled_period_at_the_next_close(spark):
+    day = lambda d: dt.date(2025, 9, d)
+    periods = spark.createDataFrame([(VENUE, day(1), day(7)), (VENUE, day(8), day(14))], PAY_PERIODS)
+    late = dt.datetime(2025, 9, 12)
+    shifts = [shift("2025-09-01", "Noor", "09:00:00", 4), shift("2025-09-01", "Ines", "09:00:00", 4, loaded=late), shift("2025-09-10", "Noor", "09:00:00", 4)]
+    pools = [takings("2025-09-01", 0, 100, 0), takings("2025-09-10", 0, 30, 0)]
+    due = payroll.pay_period_settlement(shifts_df(spark, shifts), takings_df(spark, pools), periods).collect()
+    assert {(r.period_end.day, r.employee_name): (r.current_payout, r.adjustment, r.amount_due) for r in due} == {
+        (7, "Noor"): (100, 0, 100), (14, "Noor"): (30, -50, -20), (14, "Ines"): (0, 50, 50),
+    }
