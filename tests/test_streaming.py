@@ -12,6 +12,7 @@ from poolwise.operators import audit, payouts
 from poolwise.plans.warehouse import Warehouse, shared_root
 from poolwise.schemas import SHIFT_LINES, TIP_LINES
 from poolwise.sources.exports import conform_shift_lines
+from poolwise.streaming.arrivals import add_once
 from poolwise.streaming.audit_capture import start_audit_capture
 from poolwise.streaming.continuous_run import start_continuous_run
 from poolwise.streaming.payout_mart import start_payout_mart
@@ -96,3 +97,18 @@ def test_continuous_run_loads_each_line_once(spark):
     assert wh.table("quarantine").count() == 2
     _lines(spark, 2, FIRST).write.parquet(f"{root}/shifts/again")  # a file picked up twice
     assert run() == held
+
+
+def _folders(rows):
+    return {file.rpartition("/")[0] for file in rows.inputFiles()}
+
+
+def test_rows_of_many_dates_arrive_in_one_folder(spark):
+    wh = Warehouse.open(spark, shared_root(spark, "tests", "stream-" + uuid.uuid4().hex))
+    rows = takings_df(spark, [takings(f"2025-03-{day:02}", 100, 1, 1) for day in range(1, 31)])
+    for source in ("first", "second", "second"):
+        add_once(wh, "daily_takings", rows, source)
+    assert len(_folders(wh.spark.table(wh.name("daily_takings_scattered")))) == 2
+    assert Counter(map(tuple, wh.table("daily_takings").collect())) == Counter(map(tuple, rows.union(rows).collect()))
+    reopened = Warehouse.open(spark, wh.root, "reopened_" + uuid.uuid4().hex[:8])
+    assert reopened.table("daily_takings").where("shift_date = date'2025-03-07'").count() == 2
