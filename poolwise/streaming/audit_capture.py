@@ -35,14 +35,14 @@ def start_audit_capture(
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         now = utc_now()
         typed = conform_shift_lines(batch.withColumn("file_name", F.col("place")))
-        snapshots = audit_snapshots(typed, now, named_uuid(F.col("file_name")), settings)
+        snapshots = wh.stage(audit_snapshots(typed, now, named_uuid(F.col("file_name")), settings), "snapshots")
         # Only the dates of the batch are read from the log.
         dates = [row[0] for row in snapshots.select("shift_date").distinct().collect()]
         logged = wh.table("clockout_log").where(F.col("shift_date").isin(dates)).select("audit_id")
-        wh.append("clockout_log", snapshots.join(logged, "audit_id", "left_anti"))
+        wh.load("clockout_log", snapshots.join(logged, "audit_id", "left_anti"), scattered=True)
 
         refused = rejected_shift_lines(batch).withColumns({"source": F.lit("shift_csv"), "run_date": F.lit(now.date())})
         known = wh.table("quarantine").where("source = 'shift_csv'").select("file_name", "line_no")
-        wh.load("quarantine", refused.join(known, ["file_name", "line_no"], "left_anti"), part="shift_csv")
+        wh.load("quarantine", refused.join(known, ["file_name", "line_no"], "left_anti"), part="shift_csv", scattered=True)
 
     return start(lines, log_batch, checkpoint, run_until_drained)

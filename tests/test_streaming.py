@@ -112,3 +112,13 @@ def test_rows_of_many_dates_arrive_in_one_folder(spark):
     assert Counter(map(tuple, wh.table("daily_takings").collect())) == Counter(map(tuple, rows.union(rows).collect()))
     reopened = Warehouse.open(spark, wh.root, "reopened_" + uuid.uuid4().hex[:8])
     assert reopened.table("daily_takings").where("shift_date = date'2025-03-07'").count() == 2
+
+
+def test_audit_rows_of_many_dates_arrive_in_one_folder(spark):
+    root = shared_root(spark, "tests", "stream-" + uuid.uuid4().hex)
+    wh = Warehouse.open(spark, f"{root}/warehouse")
+    days = [f"2025-03-{day:02}" for day in range(1, 31)]
+    _lines(spark, 2, [(day, "Ana", f"{day} 10:00", f"{day} 14:00", None, "y") for day in days]).write.parquet(f"{root}/landing/a1")
+    start_audit_capture(wh, f"{root}/landing/*", f"{root}/ck").awaitTermination()
+    assert wh.table("clockout_log").count() == 30
+    assert len(_folders(wh.spark.table(wh.name("clockout_log_scattered")))) == 1
