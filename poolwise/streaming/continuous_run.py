@@ -43,4 +43,4 @@ def start_continuous_run(
         add_once(wh, "quarantine", refused.withColumn("run_date", F.lit(now.date())), source)
         add_and_pay(wh, shift_rows(typed["shifts"], now), takings_rows(typed["takings"], now), source, settings)
 
-    return start(lines, apply_batch, checkpoint, run_until_drained)
+    return start(lines, apply_batch, checkpoint, run_until_drained, keep=True)
