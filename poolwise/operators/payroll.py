@@ -108,22 +108,34 @@ def payout_dashboard(payouts: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def _payouts_over_time(shifts: DataFrame, takings: DataFrame) -> DataFrame:
+def _last_of_version(rows: DataFrame, version: str, following: str) -> DataFrame:
+    """One row for each version, of rows in order of their version that also have the version of the row after them.
+
+    The rows are sorted for their running totals anyway. Dropping repeats there takes far less memory than grouping them
+    first, which holds nearly every row in a hash table.
+    """
+    return rows.where(F.col(following).isNull() | (F.col(following) != F.col(version)))
+
+
+def _payouts_over_time(shifts: DataFrame, takings: DataFrame, about_day: tuple[str, ...] = ()) -> DataFrame:
     """Every payout that an employee-day ever had, with the `version` from which on it held and the payout `before` it.
 
     Both tables are staged, and their `version` says from when on a row counts. People of a venue-day with the same hours
     get the same payout, so each version of a day is split once per distinct hours and not once per person. Only then do
     people take the payouts of the time in which they had these hours. Versions that leave a payout as it was give no row.
+    The result keeps the columns `about_day` of the takings, which must be the same for all rows of a venue-day.
     """
     person = [*DAY_KEYS, "employee_name"]
     by_version = Window.partitionBy(*person).orderBy("version")
     # One shuffle by employee-day serves all three uses.
-    added = shifts.select(*person, "version", "hours_worked").repartition(*person).groupBy(*person, "version").agg(_sum("hours_worked", 4))
-    held = added.select(
-        *person, F.sum("hours_worked").over(by_version).cast("decimal(20,4)").alias("hours"),
-        F.col("version").alias("since"), F.lead("version").over(by_version).alias("until"),
+    added = shifts.select(*person, "version", "hours_worked").repartition(*person)
+    held = _last_of_version(
+        added.select(
+            *person, F.sum("hours_worked").over(by_version).cast("decimal(20,4)").alias("hours"),
+            F.col("version").alias("since"), F.lead("version").over(by_version).alias("until"),
+        ), "since", "until",
     )
-    pools = takings.groupBy(*DAY_KEYS, "version", "total_tip_pool").agg(F.count("*").alias("copies"))
+    pools = takings.groupBy(*DAY_KEYS, *about_day, "version", "total_tip_pool").agg(F.count("*").alias("copies"))
     no_hours = F.lit(0).cast("decimal(20,4)").alias("hours_worked")
     versions = added.groupBy(*DAY_KEYS, "version").agg(_sum("hours_worked", 4)).union(pools.select(*DAY_KEYS, "version", no_hours))
     all_hours = F.sum("hours_worked").over(Window.partitionBy(*DAY_KEYS).orderBy("version")).cast("decimal(20,4)")
@@ -132,15 +144,23 @@ def _payouts_over_time(shifts: DataFrame, takings: DataFrame) -> DataFrame:
 
     level = [*DAY_KEYS, "hours"]
     split = held.groupBy(*level).agg(F.min("since").alias("first")).join(known_pools, list(DAY_KEYS)).where("version >= first")
-    paid = split.groupBy(*level, "version").agg(
-        F.sum(prorate("total_tip_pool", "hours", "all_hours") * F.col("copies")).cast("decimal(20,2)").alias("total_payout")
-    )
+    share = prorate("total_tip_pool", "hours", "all_hours") * F.col("copies")
+    shares = split.select(*level, *about_day, "version", share.alias("share"))
     by_level = Window.partitionBy(*level).orderBy("version")
+    same_version = by_level.rangeBetween(Window.currentRow, Window.currentRow)
+    paid = _last_of_version(
+        shares.select(
+            *level, *about_day, "version", F.sum("share").over(same_version).cast("decimal(20,2)").alias("total_payout"),
+            F.lead("version").over(by_level).alias("next"),
+        ), "version", "next",
+    ).drop("next")
     changed = paid.withColumn("last", F.lag("total_payout").over(by_level)).where(~F.col("total_payout").eqNullSafe(F.col("last")))
-    rates = changed.select(*level, "version", F.lead("version").over(by_level).alias("replaced"), "total_payout")
+    rates = changed.select(*level, *about_day, "version", F.lead("version").over(by_level).alias("replaced"), "total_payout")
 
     at_once = (F.col("until").isNull() | (F.col("version") < F.col("until"))) & (F.col("replaced").isNull() | (F.col("replaced") > F.col("since")))
-    totals = held.join(rates, level).where(at_once).select(*person, F.greatest("since", "version").alias("version"), "total_payout")
+    totals = held.join(rates, level).where(at_once).select(
+        *person, *about_day, F.greatest("since", "version").alias("version"), "total_payout"
+    )
     before = totals.withColumn("before", F.lag("total_payout").over(by_version))
     return before.where(~F.col("total_payout").eqNullSafe(F.col("before")))
 
@@ -226,9 +246,10 @@ def pay_period_settlement(shifts: DataFrame, takings: DataFrame, periods: DataFr
         """The rows with the first close of their venue on or after a date."""
         return rows.withColumn("date", date).join(first_close, ["venue_id", "date"]).drop("date").withColumnRenamed("close", name)
 
-    totals = _payouts_over_time(with_close(stage_shifts(shifts), known, "version"), with_close(stage_tips(takings), known, "version"))
-    change = F.col("total_payout") - F.coalesce("before", F.lit(0))
-    settled = with_close(totals.withColumn("change", change), F.col("shift_date"), "close")
+    # The period of a date is looked up for its few pools, and not for each payout.
+    pools = with_close(with_close(stage_tips(takings), known, "version"), F.col("shift_date"), "close")
+    totals = _payouts_over_time(with_close(stage_shifts(shifts), known, "version"), pools, ("close",))
+    settled = totals.withColumn("change", F.col("total_payout") - F.coalesce("before", F.lit(0)))
     in_period = F.col("version") == F.col("close")
 
     def amount(when: Column) -> Column:

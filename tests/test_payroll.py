@@ -118,3 +118,16 @@ def test_a_late_shift_corrects_the_settled_period_at_the_next_close(spark):
     assert {(r.period_end.day, r.employee_name): (r.current_payout, r.adjustment, r.amount_due) for r in due} == {
         (7, "Noor"): (100, 0, 100), (14, "Noor"): (30, -50, -20), (14, "Ines"): (0, 50, 50),
     }
+
+
+def test_settlement_adds_up_shifts_and_pools_without_grouping_employee_days(spark):
+    """Employee-days are by far the most rows, so hash tables of them would take most of a task's memory."""
+    day = lambda d: dt.date(2025, 9, d)
+    periods = spark.createDataFrame([(VENUE, day(1), day(7))], PAY_PERIODS)
+    shifts = [shift("2025-09-01", "Noor", "09:00:00", 2), shift("2025-09-01", "Noor", "15:00:00", 4), shift("2025-09-01", "Ines", "09:00:00", 3)]
+    pools = [takings("2025-09-01", 0, 90, 0), takings("2025-09-01", 0, 90, 0), takings("2025-09-01", 0, 30, 0)]
+    due = payroll.pay_period_settlement(shifts_df(spark, shifts), takings_df(spark, pools), periods)
+    assert {r.employee_name: r.amount_due for r in due.collect()} == {"Noor": 140, "Ines": 70}
+    plan = due._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.partition("Aggregate [")[2].partition("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not [keys for keys in grouped if "shift_date" in keys and "employee_name" in keys]
