@@ -83,9 +83,18 @@ def split_pools(hours: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def employee_payouts(shifts: DataFrame, takings: DataFrame, settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The payout mart from the raw shift and takings tables."""
+def employee_payouts(
+    shifts: DataFrame, takings: DataFrame, settings: PoolSettings = DEFAULT_SETTINGS, by_day: bool = False
+) -> DataFrame:
+    """The payout mart from the raw shift and takings tables.
+
+    `by_day` says that the shifts come out of a join by venue and date, as those of a warehouse do. Spark would then add
+    up hours and split pools in the tasks of that join, and do the join once for the hours and once for their totals.
+    A shuffle of the hours keeps these steps in tasks of their own, and serves both uses.
+    """
     hours = employee_daily_hours(stage_shifts(shifts))
+    if by_day:
+        hours = hours.repartition(*EMPLOYEE_DAY_KEYS)
     return split_pools(hours, tip_pool(takings, settings)).select(*PAYOUT_COLUMNS)
 
 

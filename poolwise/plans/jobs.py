@@ -299,7 +299,7 @@ def repair_changed_dates(
     days = wh.stage(wanted.join(held.withColumnRenamed("shift_date", "day"), ["venue_id", "day"], "left_semi"), "repaired")
 
     def paid(name: str) -> DataFrame:
-        rows = employee_payouts(*(_only(wh.table(t).where(F.col("shift_date").isin(dates)), days) for t in ("shift_entries", "daily_takings")), settings)
+        rows = employee_payouts(*(_only(wh.table(t).where(F.col("shift_date").isin(dates)), days) for t in ("shift_entries", "daily_takings")), settings, by_day=True)
         return rows.groupBy("venue_id", "shift_date").agg(F.sum("total_payout").cast("decimal(20,2)").alias(name))
 
     before = wh.stage(paid("paid_before"), "paid_before")
@@ -326,7 +326,7 @@ def staged_relations(wh: Warehouse, settings: PoolSettings = DEFAULT_SETTINGS) -
 def build_payout_mart(wh: Warehouse, settings: PoolSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Publish the views and rebuild the payout mart in full from the raw tables."""
     publish_views(wh, settings)
-    wh.rebuild("payout_mart", employee_payouts(wh.table("shift_entries"), wh.table("daily_takings"), settings))
+    wh.rebuild("payout_mart", employee_payouts(wh.table("shift_entries"), wh.table("daily_takings"), settings, by_day=True))
     return wh.table("payout_mart")
 
 
@@ -340,7 +340,7 @@ def refresh_mart_dates(wh: Warehouse, dates: list[dt.date], settings: PoolSettin
     """Rebuild the mart's rows for `dates` only (every venue of them); other dates stay as published."""
     dates = sorted(set(dates))
     on_dates = F.col("shift_date").isin(dates)
-    fresh = employee_payouts(wh.table("shift_entries").where(on_dates), wh.table("daily_takings").where(on_dates), settings)
+    fresh = employee_payouts(wh.table("shift_entries").where(on_dates), wh.table("daily_takings").where(on_dates), settings, by_day=True)
     wh.replace_dates("payout_mart", fresh, dates)
     return wh.table("payout_mart")
 
@@ -349,7 +349,7 @@ def refresh_mart_days(wh: Warehouse, days: DataFrame, settings: PoolSettings = D
     """Rebuild the mart's rows of some venues and days (venue_id, day); everything else stays as published."""
     dates = [row[0] for row in days.select("day").distinct().orderBy("day").collect()]
     on_dates = F.col("shift_date").isin(dates)
-    fresh = employee_payouts(*(_only(wh.table(t).where(on_dates), days) for t in ("shift_entries", "daily_takings")), settings)
+    fresh = employee_payouts(*(_only(wh.table(t).where(on_dates), days) for t in ("shift_entries", "daily_takings")), settings, by_day=True)
     others = wh.table("payout_mart").where(on_dates).join(
         days.select("venue_id", F.col("day").alias("shift_date")), ["venue_id", "shift_date"], "left_anti"
     )

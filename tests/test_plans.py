@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from poolwise import entrypoints
+from poolwise.plans import jobs
 from poolwise.plans.warehouse import Warehouse, shared_root
 from tests.rows import shift, shifts_df
 
@@ -67,3 +68,20 @@ def test_venue_filters_and_needed_columns_reach_the_export_scan(spark, small_fol
     tables = Tables(spark, small_folder)
     plan = _plan(stated_dates(tables.shift_csv, tables.tip_csv))
     assert "ReadSchema: struct<shift_date:string,employee_name:string,clock_in:string>" in plan, plan
+
+
+def test_rebuilding_the_mart_joins_each_table_with_the_load_log_once(spark, monkeypatch):
+    wh = Warehouse.open(spark, shared_root(spark, "tests", uuid.uuid4().hex))
+    plans = []
+    monkeypatch.setattr(wh, "rebuild", lambda table, df: plans.append(_plan(df)))
+    # Sort-merge joins, as large tables get them.
+    large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in large}
+    for key, value in large.items():
+        spark.conf.set(key, value)
+    try:
+        jobs.build_payout_mart(wh)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plans[0].count("array_contains(_loads") == 2, plans[0]
